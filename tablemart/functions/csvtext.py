@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: either a quoted field (doubled quotes allowed inside)
-# or a run of non-comma characters, each preceded by the start of the line or
-# a comma.  Written as an unrolled loop so long quoted fields do not recurse.
-CSV_FIELD_PATTERN = r'(?:^|,)("[^"]*(?:""[^"]*)*"|[^,]*)'
+# One field per match: a comma, then either a quoted field (doubled quotes
+# allowed inside) or a run of non-comma characters.  The line is matched with
+# a comma put in front, so every field, even an empty first one, has its own
+# non-empty match.  The quoted branch is an unrolled loop, so long quoted
+# fields do not make the regex engine recurse.
+CSV_FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -27,7 +29,7 @@ def _col(c: Column | str) -> Column:
 
 def split_csv_fields(line: Column | str) -> Column:
     """ARRAY<STRING> of the raw fields of a CSV line, quotes still in place."""
-    return F.regexp_extract_all(_col(line), F.lit(CSV_FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD_PATTERN), 1)
 
 
 def unquote_field(field: Column) -> Column:

@@ -6,7 +6,8 @@ a group holding a large share of the rows never lands whole in one task.
 Group keys are exact values: case, spaces and accents matter, and NULL and
 the empty string are separate groups.  Sums and averages skip NULLs, are NULL
 for a group with no value, and are NaN when a NaN is included.  Money is
-rounded half up to cents after aggregation.
+rounded half up to cents after aggregation, from exact decimal sums, so a
+result never depends on how the rows were partitioned.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemart.functions.dates import is_iso_date, parse_iso_date
-from tablemart.functions.money import round_money
+from tablemart.functions.money import money_mean, money_total
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -30,8 +31,8 @@ def category_stats(enriched: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("product_count"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
-            round_money(F.avg("price")).alias("avg_price"),
-            round_money(F.sum("total_sale_amount")).alias("total_revenue"),
+            money_mean("price").alias("avg_price"),
+            money_total("total_sale_amount").alias("total_revenue"),
         )
         .orderBy(F.asc_nulls_first("category"))
     )
@@ -43,8 +44,8 @@ def region_stats(enriched: DataFrame) -> DataFrame:
         enriched.groupBy("region")
         .agg(
             F.count(F.lit(1)).alias("sale_count"),
-            round_money(F.sum("total_sale_amount")).alias("total_revenue"),
-            round_money(F.avg("total_sale_amount")).alias("avg_sale_amount"),
+            money_total("total_sale_amount").alias("total_revenue"),
+            money_mean("total_sale_amount").alias("avg_sale_amount"),
         )
         .orderBy(F.asc_nulls_first("region"))
     )
@@ -56,7 +57,7 @@ def category_region_stats(enriched: DataFrame) -> DataFrame:
         enriched.groupBy("category", "region")
         .agg(
             F.count(F.lit(1)).alias("sale_count"),
-            round_money(F.sum("total_sale_amount")).alias("total_revenue"),
+            money_total("total_sale_amount").alias("total_revenue"),
         )
         .orderBy(F.asc_nulls_first("category"), F.asc_nulls_first("region"))
     )
@@ -74,7 +75,7 @@ def price_band_counts(enriched: DataFrame) -> DataFrame:
     """Per price band: rows and revenue."""
     return enriched.groupBy("price_category").agg(
         F.count(F.lit(1)).alias("row_count"),
-        round_money(F.sum("total_sale_amount")).alias("total_revenue"),
+        money_total("total_sale_amount").alias("total_revenue"),
     )
 
 
@@ -83,7 +84,7 @@ def region_price_band_stats(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("region", "price_category").agg(
         F.count(F.lit(1)).alias("sale_count"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        round_money(F.sum("total_sale_amount")).alias("total_revenue"),
+        money_total("total_sale_amount").alias("total_revenue"),
     )
 
 
@@ -99,7 +100,7 @@ def monthly_category_revenue(enriched: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("sale_count"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
-            round_money(F.sum("total_sale_amount")).alias("total_revenue"),
+            money_total("total_sale_amount").alias("total_revenue"),
         )
     )
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemart.functions.money import round_money
+from tablemart.functions.money import money_total, round_money
 
 
 def _order(desc_col: str, ties: Sequence[str]) -> list[Column]:
@@ -46,9 +46,19 @@ def top_sales_in_category(enriched: DataFrame, category: str = "Electronics", k:
 
 
 def rounded_product_revenue(product_rev: DataFrame) -> DataFrame:
+    """Product revenue with ``total_revenue`` rounded half up to cents."""
     return product_rev.withColumn("total_revenue", round_money("total_revenue"))
 
 
+def rounded_revenue_by_product(enriched: DataFrame) -> DataFrame:
+    """Per (product_name, category): revenue as an exact decimal sum rounded
+    to cents, and units."""
+    return enriched.groupBy("product_name", "category").agg(
+        money_total("total_sale_amount").alias("total_revenue"),
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+    )
+
+
 def top_products_by_revenue(product_rev: DataFrame, k: int = 5) -> DataFrame:
     """The k (product, category) pairs with the most rounded revenue."""
     return top_k(rounded_product_revenue(product_rev), "total_revenue", ["product_name", "category"], k).select(

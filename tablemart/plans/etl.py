@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemart import schemas
-from tablemart.functions.money import round_money
+from tablemart.functions.money import money_mean_from_parts, money_sum_parts, money_total_from_parts
 from tablemart.operators import catalog
 from tablemart.operators.enrich import enrich_sales, published_detail
 from tablemart.sources.files import read_json, write_files
@@ -38,56 +38,66 @@ def etl_outputs(output: str) -> EtlOutputs:
 
 
 def pair_totals(enriched: DataFrame) -> DataFrame:
-    """Mergeable partial statistics per (category, region)."""
+    """Mergeable partial statistics per (category, region).
+
+    Money parts are exact decimal sums plus NaN/infinity flags (see
+    :func:`tablemart.functions.money.money_sum_parts`), so rolling them up
+    gives exactly what a direct aggregation would.
+    """
+    price = money_sum_parts("price")
+    amount = money_sum_parts("total_sale_amount")
     return enriched.groupBy(*DETAIL_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("quantity").alias("qty"),
-        F.sum("price").alias("price_sum"),
-        F.count("price").alias("price_n"),
-        F.sum("total_sale_amount").alias("amount_sum"),
-        F.count("total_sale_amount").alias("amount_n"),
+        *[c.alias(f"price_{k}") for k, c in price.items()],
+        *[c.alias(f"amount_{k}") for k, c in amount.items()],
     )
 
 
-def _avg(sum_col: str, n_col: str):
-    return F.when(F.col(n_col) > 0, F.col(sum_col) / F.col(n_col))
+def _merged(prefix: str) -> list:
+    return [
+        F.sum(f"{prefix}_dec_sum").alias(f"{prefix}_dec_sum"),
+        F.sum(f"{prefix}_n").alias(f"{prefix}_n"),
+        F.max(f"{prefix}_special").alias(f"{prefix}_special"),
+        F.sum(f"{prefix}_dbl_sum").alias(f"{prefix}_dbl_sum"),
+    ]
+
+
+def _total(prefix: str):
+    return money_total_from_parts(F.col(f"{prefix}_dec_sum"), F.col(f"{prefix}_special"), F.col(f"{prefix}_dbl_sum"))
+
+
+def _mean(prefix: str):
+    return money_mean_from_parts(
+        F.col(f"{prefix}_dec_sum"), F.col(f"{prefix}_n"), F.col(f"{prefix}_special"), F.col(f"{prefix}_dbl_sum")
+    )
 
 
 def summaries_from_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Roll the pair totals up into the category, region and pair summaries."""
     by_cat = (
         pairs.groupBy("category")
-        .agg(
-            F.sum("rows").alias("product_count"),
-            F.sum("qty").cast("bigint").alias("total_quantity"),
-            F.sum("price_sum").alias("price_sum"),
-            F.sum("price_n").alias("price_n"),
-            F.sum("amount_sum").alias("amount_sum"),
-        )
+        .agg(F.sum("rows").alias("rows"), F.sum("qty").alias("qty"), *_merged("price"), *_merged("amount"))
         .select(
             "category",
-            F.col("product_count").cast("bigint"),
-            "total_quantity",
-            round_money(_avg("price_sum", "price_n")).alias("avg_price"),
-            round_money("amount_sum").alias("total_revenue"),
+            F.col("rows").cast("bigint").alias("product_count"),
+            F.col("qty").cast("bigint").alias("total_quantity"),
+            _mean("price").alias("avg_price"),
+            _total("amount").alias("total_revenue"),
         )
     )
     by_region = (
         pairs.groupBy("region")
-        .agg(
-            F.sum("rows").alias("sale_count"),
-            F.sum("amount_sum").alias("amount_sum"),
-            F.sum("amount_n").alias("amount_n"),
-        )
+        .agg(F.sum("rows").alias("rows"), *_merged("amount"))
         .select(
             "region",
-            F.col("sale_count").cast("bigint"),
-            round_money("amount_sum").alias("total_revenue"),
-            round_money(_avg("amount_sum", "amount_n")).alias("avg_sale_amount"),
+            F.col("rows").cast("bigint").alias("sale_count"),
+            _total("amount").alias("total_revenue"),
+            _mean("amount").alias("avg_sale_amount"),
         )
     )
     by_pair = pairs.select(
-        "category", "region", F.col("rows").cast("bigint").alias("sale_count"), round_money("amount_sum").alias("total_revenue")
+        "category", "region", F.col("rows").cast("bigint").alias("sale_count"), _total("amount").alias("total_revenue")
     )
     return by_cat, by_region, by_pair
 

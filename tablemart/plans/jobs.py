@@ -120,11 +120,11 @@ def top_sales_in_category(spark: SparkSession, data_dir: str, category: str = "E
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topk.top_products_by_revenue(reports.product_revenue(enriched_sales(spark, data_dir)))
+    return topk.top_products_by_revenue(topk.rounded_revenue_by_product(enriched_sales(spark, data_dir)))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return topk.top_products_per_category(reports.product_revenue(enriched_sales(spark, data_dir)))
+    return topk.top_products_per_category(topk.rounded_revenue_by_product(enriched_sales(spark, data_dir)))
 
 
 def top_sales_per_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # CSV options under which every string survives a write and read unchanged:
-# NULL is written as an unquoted empty field and '' as a quoted one, quotes are
-# doubled, and leading or trailing spaces are kept.
+# NULL is written as an unquoted empty field and '' as a quoted one (""),
+# quotes are doubled, and leading or trailing spaces are kept.
 CSV_ROUND_TRIP_OPTIONS = {
     "sep": ",",
     "quote": '"',
@@ -23,6 +23,10 @@ CSV_ROUND_TRIP_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nanValue": "NaN",
 }
+# On read, the parser reports an unquoted empty field as the null marker and a
+# quoted empty field as ''.  A marker that never occurs in text keeps the two
+# apart: the first becomes NULL, the second stays ''.
+CSV_READ_NULL_MARKER = "\u0000"
 
 SAVE_MODES = {"overwrite", "append", "error", "errorifexists", "ignore"}
 
@@ -57,7 +61,13 @@ def read_csv(
     PERMISSIVE mode keeps every line: bad fields become NULL, short rows are
     padded and extra fields dropped.
     """
-    opts = {**CSV_ROUND_TRIP_OPTIONS, "header": str(header).lower(), "mode": mode, **(options or {})}
+    opts = {
+        **CSV_ROUND_TRIP_OPTIONS,
+        "nullValue": CSV_READ_NULL_MARKER,
+        "header": str(header).lower(),
+        "mode": mode,
+        **(options or {}),
+    }
     return spark.read.schema(schema).options(**opts).csv(path)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tablemart import schemas
-from tablemart.functions.money import round_money
+from tablemart.functions.money import money_sum_parts, money_total_from_parts
 from tablemart.operators.enrich import enrich_sales, published_detail
 from tablemart.sources import landed
 
@@ -58,10 +58,10 @@ def start_sales_etl_stream(
 
 
 def pair_totals_stream(rows: DataFrame) -> DataFrame:
-    """Running sale count and unrounded revenue per (category, region)."""
-    amount = F.col("price") * F.col("quantity").cast("double")
+    """Running sale count and mergeable revenue parts per (category, region)."""
+    amount = money_sum_parts(F.col("price") * F.col("quantity").cast("double"))
     return rows.groupBy("category", "region").agg(
-        F.count(F.lit(1)).alias("sale_count"), F.sum(amount).alias("revenue")
+        F.count(F.lit(1)).alias("sale_count"), *[c.alias(f"revenue_{k}") for k, c in amount.items()]
     )
 
 
@@ -85,7 +85,12 @@ def start_pair_totals_stream(
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         out = batch.select(
-            "category", "region", F.col("sale_count").cast("bigint"), round_money("revenue").alias("total_revenue")
+            "category",
+            "region",
+            F.col("sale_count").cast("bigint"),
+            money_total_from_parts(
+                F.col("revenue_dec_sum"), F.col("revenue_special"), F.col("revenue_dbl_sum")
+            ).alias("total_revenue"),
         )
         out.write.mode("overwrite").parquet(totals)
 
