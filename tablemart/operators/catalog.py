@@ -75,7 +75,7 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(qualified(database, table))
 
 
 def drop_table(spark: SparkSession, database: str, table: str, purge_data: bool = False) -> None:
@@ -229,16 +229,16 @@ def table_properties(spark: SparkSession, database: str, table: str) -> dict[str
 
 
 def partition_columns(spark: SparkSession, database: str, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table, database) if c.isPartition]
+    return [c.name for c in spark.catalog.listColumns(qualified(database, table)) if c.isPartition]
 
 
 def data_columns(spark: SparkSession, database: str, table: str) -> list[str]:
-    return [c.name for c in spark.catalog.listColumns(table, database) if not c.isPartition]
+    return [c.name for c in spark.catalog.listColumns(qualified(database, table)) if not c.isPartition]
 
 
 def describe_columns(spark: SparkSession, database: str, table: str) -> list[dict]:
     """Columns in table order, each once: name, lower-case type, partition flag."""
-    cols = spark.catalog.listColumns(table, database)
+    cols = spark.catalog.listColumns(qualified(database, table))
     return [
         {"position": i + 1, "column_name": c.name, "data_type": c.dataType.lower(), "is_partition": bool(c.isPartition)}
         for i, c in enumerate(cols)

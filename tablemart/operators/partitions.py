@@ -109,7 +109,7 @@ def load_partition_file(
     from tablemart.operators.catalog import parse_columns
 
     values = validate_spec(spark, database, table, spec)
-    cols = [c for c in spark.catalog.listColumns(table, database) if not c.isPartition]
+    cols = [c for c in spark.catalog.listColumns(qualified(database, table)) if not c.isPartition]
     schema = parse_columns(spark, ", ".join(f"`{c.name}` {c.dataType}" for c in cols))
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
