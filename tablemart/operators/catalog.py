@@ -90,14 +90,18 @@ def drop_table(spark: SparkSession, database: str, table: str, purge_data: bool
         return
     if purge_data and table_type(spark, database, table) == "EXTERNAL":
         parts = partition_columns(spark, database, table)
+        data = data_columns(spark, database, table)
+        full = spark.table(name).schema
+        empty = spark.createDataFrame([], T.StructType([f for f in full.fields if f.name in data]))
+        cols = ", ".join(quote_ident(c) for c in data)
         if parts:
             for spec in partition_specs(spark, database, table):
                 clause = ", ".join(
                     f"{quote_ident(k)} = {'NULL' if v is None else quote_literal(v)}" for k, v in spec.items()
                 )
-                spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({clause}) SELECT * FROM {name} WHERE false")
+                spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({clause}) SELECT {cols} FROM {{src}}", src=empty)
         else:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT * FROM {name} WHERE false")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT {cols} FROM {{src}}", src=empty)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 

@@ -9,6 +9,7 @@ scanned for them once and shuffled once, however large it is.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -118,29 +119,39 @@ def run_sales_etl(
     """
     out = etl_outputs(output)
     enriched = enrich_sales(sales)
-    write_files(
-        published_detail(enriched),
-        out.detail,
-        fmt="json",
-        mode="overwrite",
-        partition_by=DETAIL_KEYS,
-        cluster=cluster,
-        max_records_per_file=max_records_per_file,
-    )
-    pairs = pair_totals(enriched).persist()
-    try:
-        by_cat, by_region, by_pair = summaries_from_pairs(pairs)
-        write_files(by_cat, out.category_stats, fmt="json", mode="overwrite")
-        write_files(by_region, out.region_stats, fmt="json", mode="overwrite")
+
+    def write_detail() -> None:
         write_files(
-            by_pair.select("region", "sale_count", "total_revenue", "category"),
-            out.category_region_stats,
+            published_detail(enriched),
+            out.detail,
             fmt="json",
             mode="overwrite",
-            partition_by=["category"],
+            partition_by=DETAIL_KEYS,
+            cluster=cluster,
+            max_records_per_file=max_records_per_file,
         )
-    finally:
-        pairs.unpersist()
+
+    def write_summaries() -> None:
+        pairs = pair_totals(enriched).persist()
+        try:
+            by_cat, by_region, by_pair = summaries_from_pairs(pairs)
+            write_files(by_cat, out.category_stats, fmt="json", mode="overwrite")
+            write_files(by_region, out.region_stats, fmt="json", mode="overwrite")
+            write_files(
+                by_pair.select("region", "sale_count", "total_revenue", "category"),
+                out.category_region_stats,
+                fmt="json",
+                mode="overwrite",
+                partition_by=["category"],
+            )
+        finally:
+            pairs.unpersist()
+
+    # The detail and the summaries are independent jobs: submit them together
+    # so the small summary stages run while the detail is being written.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for f in [pool.submit(write_detail), pool.submit(write_summaries)]:
+            f.result()
     return out
 
 

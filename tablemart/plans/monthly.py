@@ -24,7 +24,7 @@ and registration of partitions left without rows.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -74,27 +74,15 @@ def fill_by_partition(spark: SparkSession, database: str, table: str, rows: Data
     append_rows(spark, database, table, rows)
 
 
-@dataclass
-class LoadPlan:
-    """The outcome of a request log, before anything is written.
-
-    ``decisions``: one row per request with status, target, year, month,
-    rows_loaded and partition_rows.  ``live``: the staged rows that make up
-    the final content of each touched partition, tagged with target and
-    partition.  ``touched``: (target, year, month, overwritten) per partition
-    that an accepted request loaded into.
-    """
-
-    decisions: DataFrame
-    live: DataFrame
-    touched: DataFrame
-
-
 def _targets_frame(spark: SparkSession, targets: Mapping[tuple[str, str], str]) -> DataFrame:
     rows = [(db.strip().lower(), t.strip().lower(), phys) for (db, t), phys in targets.items()]
     return spark.createDataFrame(rows, "db_key STRING, table_key STRING, target STRING")
 
 
+REQUEST_ORDER = ("requested_at", "request_id")
+PARTITION = ("target", "year", "month")
+
+
 def plan_partition_loads(
     spark: SparkSession,
     requests: DataFrame,
@@ -102,14 +90,18 @@ def plan_partition_loads(
     targets: Mapping[tuple[str, str], str],
     existing_counts: DataFrame | None = None,
     chunk: str = "hour",
-) -> LoadPlan:
-    """Plan a request log (see the module docstring).
+) -> DataFrame:
+    """Decide every request of a log (see the module docstring).
 
     ``targets`` maps (database, table), compared lower-case and trimmed, to
     the physical ``db.table`` it stands for; a request for any other name is
     rejected.  ``existing_counts`` (target, year, month, n) holds the rows
     already in the target partitions.  Requests apply in ``requested_at``
     order, ties by ``request_id``; a NULL ``overwrite`` appends.
+
+    Returns one row per request: request_id, requested_at, file_path,
+    status, db_key, table_key, target, year, month, is_overwrite,
+    rows_loaded and partition_rows (the last five NULL when rejected).
     """
     spec = spec_columns("spec", PARTITION_KEYS)
     # The target list is a parameter with one row per configured table.
@@ -125,35 +117,37 @@ def plan_partition_loads(
         spec["year"].alias("year"),
         spec["month"].alias("month"),
     ).join(tgt, ["db_key", "table_key"], "left")
-    accepted_flag = F.col("target").isNotNull() & F.col("spec_ok")
+    req = req.withColumn("accepted", F.col("target").isNotNull() & F.col("spec_ok"))
 
     file_rows = files.groupBy("file_path").agg(F.count(F.lit(1)).alias("file_rows"))
-    req = req.join(file_rows, "file_path", "left").withColumn("accepted", accepted_flag)
-    acc = req.where("accepted").withColumn("rows_loaded", F.coalesce(F.col("file_rows"), F.lit(0)).cast("bigint"))
-    acc = acc.withColumn("_chunk", F.date_trunc(chunk, "requested_at"))
+    acc = (
+        req.where("accepted")
+        .join(file_rows, "file_path", "left")
+        .withColumn("rows_loaded", F.coalesce(F.col("file_rows"), F.lit(0)).cast("bigint"))
+        .withColumn("_chunk", F.date_trunc(chunk, "requested_at"))
+    )
 
-    part = ["target", "year", "month"]
-    order = [F.col("requested_at"), F.col("request_id")]
+    # Level 1: running sums inside each (partition, time chunk).
+    part = list(PARTITION)
+    order = [F.col(c) for c in REQUEST_ORDER]
     running = Window.partitionBy(*part, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     acc = acc.withColumn("_cum", F.sum("rows_loaded").over(running)).withColumn(
         "_ow_base",
         F.last(F.when(F.col("is_overwrite"), F.col("_cum") - F.col("rows_loaded")), ignorenulls=True).over(running),
     )
 
-    acc_core = acc  # no reference to the target tables: safe to feed their writes
+    # Level 2: carry into each chunk the partition's row count at its start.
     last_in_chunk = F.max_by(F.struct("_cum", "_ow_base"), F.struct(*order))
     chunks = acc.groupBy(*part, "_chunk").agg(
         F.sum("rows_loaded").alias("_total"),
         F.max(F.col("is_overwrite").cast("int")).alias("_has_ow"),
         last_in_chunk.alias("_last"),
     )
-    chunks = chunks.withColumn(
-        "_tail", F.when(F.col("_has_ow") == 1, F.col("_last._cum") - F.col("_last._ow_base"))
-    )
+    chunks = chunks.withColumn("_tail", F.when(F.col("_has_ow") == 1, F.col("_last._cum") - F.col("_last._ow_base")))
     if existing_counts is not None:
-        chunks = chunks.join(
-            existing_counts.select(*part, F.col("n").alias("_base")), part, "left"
-        ).withColumn("_base", F.coalesce("_base", F.lit(0)))
+        chunks = chunks.join(existing_counts.select(*part, F.col("n").alias("_base")), part, "left").withColumn(
+            "_base", F.coalesce("_base", F.lit(0))
+        )
     else:
         chunks = chunks.withColumn("_base", F.lit(0).cast("bigint"))
     by_chunk = Window.partitionBy(*part).orderBy("_chunk")
@@ -169,47 +163,84 @@ def plan_partition_loads(
         "partition_rows",
         F.when(F.col("_ow_base").isNotNull(), F.col("_cum") - F.col("_ow_base")).otherwise(F.col("_carry") + F.col("_cum")),
     )
-
-    decisions = req.join(
-        acc.select("request_id", "rows_loaded", "partition_rows"), "request_id", "left"
-    ).select(
+    decided = req.join(acc.select("request_id", "rows_loaded", "partition_rows"), "request_id", "left")
+    ok = F.col("accepted")
+    return decided.select(
         "request_id",
-        F.when(F.col("accepted"), F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
+        "requested_at",
+        "file_path",
+        F.when(ok, F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
         "db_key",
         "table_key",
-        F.when(F.col("accepted"), F.col("target")).alias("target"),
-        F.when(F.col("accepted"), F.col("year")).alias("year"),
-        F.when(F.col("accepted"), F.col("month")).alias("month"),
-        F.when(F.col("accepted"), F.col("is_overwrite")).alias("is_overwrite"),
+        F.when(ok, F.col("target")).alias("target"),
+        F.when(ok, F.col("year")).alias("year"),
+        F.when(ok, F.col("month")).alias("month"),
+        F.when(ok, F.col("is_overwrite")).alias("is_overwrite"),
         "rows_loaded",
         F.col("partition_rows").cast("bigint"),
     )
 
-    last_ow_per_part = acc_core.groupBy(*part).agg(
-        F.max(F.when(F.col("is_overwrite"), F.struct(*order))).alias("_final_ow")
+
+def touched_partitions(decisions: DataFrame) -> DataFrame:
+    """Per partition an accepted request loaded into: whether any request
+    overwrote it, the order key of the last overwrite, and its final rows."""
+    order = F.struct(*[F.col(c) for c in REQUEST_ORDER])
+    return (
+        decisions.where(F.col("status") == "applied")
+        .groupBy(*PARTITION)
+        .agg(
+            F.max(F.when(F.col("is_overwrite"), order)).alias("final_overwrite"),
+            F.max_by("partition_rows", order).alias("final_rows"),
+        )
+        .withColumn("overwritten", F.col("final_overwrite").isNotNull())
     )
-    touched = last_ow_per_part.select(*part, F.col("_final_ow").isNotNull().alias("overwritten"))
-    live_req = acc_core.join(last_ow_per_part, part).where(
-        F.col("_final_ow").isNull() | (F.struct(*order) >= F.col("_final_ow"))
+
+
+def live_rows(decisions: DataFrame, touched: DataFrame, files: DataFrame) -> DataFrame:
+    """Staged rows that form the final content: those of the requests from
+    each partition's last overwrite on (all of them when none overwrote)."""
+    order = F.struct(*[F.col(c) for c in REQUEST_ORDER])
+    live = (
+        decisions.where(F.col("status") == "applied")
+        .join(touched.select(*PARTITION, "final_overwrite", "overwritten"), list(PARTITION))
+        .where(F.col("final_overwrite").isNull() | (order >= F.col("final_overwrite")))
+        .select("file_path", *PARTITION, "overwritten")
     )
-    live = live_req.select("request_id", "file_path", *part).join(files, "file_path").select(
-        *part, *[f.name for f in schemas.MONTHLY_DATA.fields]
+    return live.join(files, "file_path").select(
+        *PARTITION, "overwritten", *[f.name for f in schemas.MONTHLY_DATA.fields]
     )
-    return LoadPlan(decisions=decisions, live=live, touched=touched)
 
 
 def existing_partition_counts(spark: SparkSession, targets: Mapping[tuple[str, str], str]) -> DataFrame:
-    frames = []
-    for phys in set(targets.values()):
-        frames.append(
-            spark.table(phys).groupBy(*PARTITION_KEYS).agg(F.count(F.lit(1)).alias("n")).withColumn("target", F.lit(phys))
-        )
+    frames = [
+        spark.table(phys).groupBy(*PARTITION_KEYS).agg(F.count(F.lit(1)).alias("n")).withColumn("target", F.lit(phys))
+        for phys in sorted(set(targets.values()))
+    ]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.select("target", *PARTITION_KEYS, "n")
 
 
+def _split_name(phys: str) -> tuple[str, str]:
+    db, table = phys.split("`.`")
+    return db.lstrip("`"), table.rstrip("`")
+
+
+def _write_target(spark: SparkSession, phys: str, parts: list, live: DataFrame) -> None:
+    db, table = _split_name(phys)
+    rows = live.where(F.col("target") == phys)
+    if any(r.overwritten and r.final_rows for r in parts):
+        overwrite_partitions(spark, db, table, rows.where(F.col("overwritten")))
+    if any(not r.overwritten and r.final_rows for r in parts):
+        append_rows(spark, db, table, rows.where(~F.col("overwritten")))
+    add_partitions(spark, db, table, [{"year": r.year, "month": r.month} for r in parts])
+    empty = spark.createDataFrame([], schemas.MONTHLY_DATA)
+    for r in parts:
+        if r.overwritten and not r.final_rows:
+            insert_overwrite_partition(spark, db, table, {"year": r.year, "month": r.month}, empty)
+
+
 def apply_partition_loads(
     spark: SparkSession,
     requests: DataFrame,
@@ -219,41 +250,23 @@ def apply_partition_loads(
     """Apply a request log to the target tables; return the per-request
     decisions (status, partition and row counts), already materialized.
 
-    Staged files are only read.  The decisions are checkpointed before the
-    writes, because the row counts start from the tables' current content.
+    The decisions are checkpointed first: the row counts start from the
+    tables' current content, and the writes then read only the checkpoint
+    and the staged files, which are never moved or deleted.  The target
+    tables are written concurrently, each in at most two jobs.
     """
     ensure_checkpoint_dir(spark)
-    plan = plan_partition_loads(spark, requests, files, targets, existing_partition_counts(spark, targets))
-    decisions = plan.decisions.checkpoint(eager=True)
-    touched = plan.touched.checkpoint(eager=True)
-    touched_rows = touched.collect()  # one row per touched partition: catalog metadata
-    live = plan.live
-    for phys in sorted(set(targets.values())):
-        db, table = [p.strip("`") for p in phys.split("`.`")]
-        mine = [r for r in touched_rows if r.target == phys]
-        if not mine:
-            continue
-        rows = live.where(F.col("target") == phys)
-        over = touched.where((F.col("target") == phys) & F.col("overwritten")).select(*PARTITION_KEYS)
-        keep = touched.where((F.col("target") == phys) & ~F.col("overwritten")).select(*PARTITION_KEYS)
-        if any(r.overwritten for r in mine):
-            overwrite_partitions(spark, db, table, rows.join(over, list(PARTITION_KEYS), "left_semi"))
-        if any(not r.overwritten for r in mine):
-            append_rows(spark, db, table, rows.join(keep, list(PARTITION_KEYS), "left_semi"))
-        add_partitions(spark, db, table, [{"year": r.year, "month": r.month} for r in mine])
-        emptied = [r for r in mine if r.overwritten]
-        if emptied:
-            _clear_emptied(spark, db, table, rows, emptied)
+    decisions = plan_partition_loads(spark, requests, files, targets, existing_partition_counts(spark, targets))
+    decisions = decisions.checkpoint(eager=True)
+    touched = touched_partitions(decisions)
+    # One row per touched partition (table metadata, not data rows).
+    parts = touched.collect()
+    live = live_rows(decisions, touched, files)
+    by_target: dict[str, list] = {}
+    for r in parts:
+        by_target.setdefault(r.target, []).append(r)
+    with ThreadPoolExecutor(max_workers=max(1, len(by_target))) as pool:
+        futures = [pool.submit(_write_target, spark, phys, ps, live) for phys, ps in sorted(by_target.items())]
+        for f in futures:
+            f.result()
     return decisions
-
-
-def _clear_emptied(spark: SparkSession, db: str, table: str, live: DataFrame, overwritten: list) -> None:
-    """Overwritten partitions whose final load had no rows must end empty."""
-    with_rows = {
-        (r.year, r.month)
-        for r in live.select(*PARTITION_KEYS).distinct().collect()  # at most one row per touched partition
-    }
-    empty = spark.createDataFrame([], schemas.MONTHLY_DATA)
-    for r in overwritten:
-        if (r.year, r.month) not in with_rows:
-            insert_overwrite_partition(spark, db, table, {"year": r.year, "month": r.month}, empty)
