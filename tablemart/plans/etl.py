@@ -225,3 +225,81 @@ def inspect_table(spark: SparkSession, database: str, table: str, n: int = 5) ->
     if catalog.partition_columns(spark, database, table):
         out["partitions"] = catalog.show_partitions(spark, database, table)
     return out
+
+
+def inspection_summary(spark: SparkSession, database: str, tables: list[str], n: int = 5) -> DataFrame:
+    """One row per table: rows, columns, partition columns, registered
+    partitions and the size of an ``n``-row preview (``min(n, rows)``)."""
+    frames = []
+    for table in tables:
+        cols = catalog.describe_columns(spark, database, table)
+        has_parts = any(c["is_partition"] for c in cols)
+        n_parts = catalog.show_partitions(spark, database, table).count() if has_parts else 0
+        frames.append(
+            spark.table(catalog.qualified(database, table)).agg(
+                F.lit(table).alias("table_name"),
+                F.count(F.lit(1)).alias("row_count"),
+                F.lit(len(cols)).alias("column_count"),
+                F.lit(sum(1 for c in cols if c["is_partition"])).alias("partition_column_count"),
+                F.lit(n_parts).cast("bigint").alias("partition_count"),
+                F.least(F.count(F.lit(1)), F.lit(n).cast("bigint")).alias("preview_rows"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def sales_report(spark: SparkSession, database: str, category: str = "Electronics", k: int = 5) -> dict[str, DataFrame]:
+    """The report over the published tables: the three summaries in their
+    order, the k largest sales of one category and the k products with the
+    most revenue, all read through the catalog."""
+    from tablemart.functions.money import money_total
+    from tablemart.operators.topk import top_k, top_sales_in_category
+
+    def t(name: str) -> DataFrame:
+        return spark.table(catalog.qualified(database, name))
+
+    detail = t("sales_transformed")
+    products = detail.groupBy("product_name", "category").agg(
+        money_total("total_sale_amount").alias("total_revenue"), F.sum("quantity").cast("bigint").alias("total_quantity")
+    )
+    return {
+        "category_stats": t("sales_category_stats").orderBy(F.asc_nulls_first("category")),
+        "region_stats": t("sales_region_stats").orderBy(F.asc_nulls_first("region")),
+        "category_region_stats": t("sales_category_region_stats")
+        .select("category", "region", "sale_count", "total_revenue")
+        .orderBy(F.asc_nulls_first("category"), F.asc_nulls_first("region")),
+        "top_sales_in_category": top_sales_in_category(detail, category, k),
+        "top_products_by_revenue": top_k(products, "total_revenue", ["product_name", "category"], k),
+    }
+
+
+def ranked_report_sections(report: dict[str, DataFrame]) -> DataFrame:
+    """The two top-k sections of :func:`sales_report` as one ranked frame."""
+    from pyspark.sql import Window
+
+    sales = report["top_sales_in_category"]
+    prods = report["top_products_by_revenue"]
+    w_sales = Window.orderBy(F.desc_nulls_last("total_sale_amount"), *[F.asc_nulls_first(c) for c in ("product_name", "price", "quantity", "region")])
+    w_prods = Window.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("product_name"), F.asc_nulls_first("category"))
+    a = sales.select(
+        F.lit("top_sales_in_category").alias("section"),
+        F.row_number().over(w_sales).cast("int").alias("rank"),
+        "product_name",
+        F.lit(None).cast("string").alias("category"),
+        "region",
+        F.col("total_sale_amount").alias("amount"),
+        F.col("quantity").cast("bigint").alias("quantity"),
+    )
+    b = prods.select(
+        F.lit("top_products_by_revenue").alias("section"),
+        F.row_number().over(w_prods).cast("int").alias("rank"),
+        "product_name",
+        "category",
+        F.lit(None).cast("string").alias("region"),
+        F.col("total_revenue").alias("amount"),
+        F.col("total_quantity").alias("quantity"),
+    )
+    return a.unionByName(b)

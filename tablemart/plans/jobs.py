@@ -10,6 +10,8 @@ place for the returned DataFrame to read.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from tablemart.session import Workspace
 from tablemart.sources import landed
 from tablemart.sources.files import land_csv, read_csv, read_json, read_table_files, write_files
 
+log = logging.getLogger(__name__)
+
 SAMPLE_DB = "sample_db"
 SAMPLE_TABLE = "sales_data_sample"
 MONTHLY_TABLE = "sales_monthly"
@@ -189,6 +193,7 @@ def cluster_by_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash-cluster enriched sales on (category, region); report the layout."""
     keys = list(etl.DETAIL_KEYS)
     clustered = layout.cluster_by_keys(enriched_sales(spark, data_dir), keys)
+    log.info("clustered sales on %s into %d partitions", keys, layout.partition_count(clustered))
     return layout.partition_layout(clustered, keys)
 
 
@@ -267,6 +272,18 @@ def publish_sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.published_table_report(spark, db)
 
 
+def inspect_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales job's outputs, then inspect each published table."""
+    _ws, db, _out = _published(spark, data_dir, "inspect")
+    return etl.inspection_summary(spark, db, [t for t, *_ in etl.PUBLISHED_TABLES])
+
+
+def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales job's outputs, then run the top-5 reports on them."""
+    _ws, db, _out = _published(spark, data_dir, "report")
+    return etl.ranked_report_sections(etl.sales_report(spark, db))
+
+
 def describe_published_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     _ws, db, _out = _published(spark, data_dir, "describe")
     return catalog.describe_table(spark, db, "sales_transformed")
@@ -289,12 +306,12 @@ def register_partitioned_folder(spark: SparkSession, data_dir: str) -> DataFrame
     return catalog.show_partitions(spark, db, "sales_transformed")
 
 
-def recover_new_partitions(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01 00:00:00") -> DataFrame:
+def recover_new_partitions(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Register the detail of early rows, append the rest into the same folder,
     then recover partitions so every row is readable."""
     ws = Workspace(spark, "recover")
     enriched = enriched_sales(spark, data_dir)
-    early = F.col("loaded_at") < F.to_timestamp(F.lit(cutoff))
+    early = F.col("loaded_at") < F.to_timestamp(F.lit(cutoff))  # an ISO instant with its offset
     path = ws.path("detail")
     write_files(published_detail(enriched.where(early)), path, fmt="json", partition_by=etl.DETAIL_KEYS, cluster="rebalance")
     db = ws.create_database("sales")
