@@ -193,7 +193,10 @@ def cluster_by_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash-cluster enriched sales on (category, region); report the layout."""
     keys = list(etl.DETAIL_KEYS)
     clustered = layout.cluster_by_keys(enriched_sales(spark, data_dir), keys)
-    log.info("clustered sales on %s into %d partitions", keys, layout.partition_count(clustered))
+    # The requested count; adaptive execution may merge small partitions, and
+    # layout.partition_count(clustered) gives the final number at the cost of
+    # running the shuffle.
+    log.info("clustered sales on %s into up to %s partitions", keys, spark.conf.get("spark.sql.shuffle.partitions"))
     return layout.partition_layout(clustered, keys)
 
 
