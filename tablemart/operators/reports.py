@@ -167,3 +167,42 @@ def approx_amount_quantiles_by_region(
         .agg(F.count(value).alias("n"), pct.alias("_p"))
         .select("region", "n", *[F.get(F.col("_p"), i).alias(n) for i, n in enumerate(names)])
     )
+
+
+def late_sale_arrivals(sales: DataFrame, late_after_days: int = 7) -> DataFrame:
+    """Per (year, month) of the sale date: rows, rows loaded more than
+    ``late_after_days`` days after the sale, and the longest delay in days.
+
+    Days are counted on UTC calendar dates, whatever the session time zone;
+    rows whose sale date does not parse are left out.
+    """
+    d = parse_iso_date("sale_date")
+    delay = F.floor(F.unix_seconds("loaded_at") / 86400).cast("int") - F.unix_date(d)
+    return (
+        sales.where(d.isNotNull())
+        .groupBy(F.year(d).alias("year"), F.month(d).alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("row_count"),
+            F.count(F.when(delay > late_after_days, 1)).alias("late_rows"),
+            F.max(delay).alias("max_delay_days"),
+        )
+    )
+
+
+def spelling_variants(df: DataFrame, column: str) -> DataFrame:
+    """Values of ``column`` that differ only in case or surrounding spaces.
+
+    One row per normalized value (lower case, spaces trimmed) that has two or
+    more distinct stored spellings: the normalized text, the number of
+    spellings and the rows carrying any of them.  NULL is left out.
+    """
+    norm = F.lower(F.trim(F.col(column)))
+    per_spelling = df.where(F.col(column).isNotNull()).groupBy(norm.alias("normalized"), F.col(column)).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return (
+        per_spelling.groupBy("normalized")
+        .agg(F.count(F.lit(1)).alias("variant_count"), F.sum("n").alias("row_count"))
+        .where(F.col("variant_count") >= 2)
+        .select(F.col("normalized").alias(f"normalized_{column}"), "variant_count", F.col("row_count").cast("bigint"))
+    )

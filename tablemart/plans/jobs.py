@@ -119,6 +119,16 @@ def approx_sale_amount_quantiles_by_region(spark: SparkSession, data_dir: str) -
     return reports.approx_amount_quantiles_by_region(enriched_sales(spark, data_dir))
 
 
+def late_sale_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sale month: rows, rows loaded more than a week late, longest delay."""
+    return reports.late_sale_arrivals(sale_rows(spark, data_dir))
+
+
+def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories stored under several spellings (case or surrounding spaces)."""
+    return reports.spelling_variants(sale_rows(spark, data_dir), "category")
+
+
 def top_sales_in_category(spark: SparkSession, data_dir: str, category: str = "Electronics") -> DataFrame:
     return topk.top_sales_in_category(enriched_sales(spark, data_dir), category)
 
