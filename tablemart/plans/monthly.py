@@ -182,17 +182,24 @@ def plan_partition_loads(
 
 
 def touched_partitions(decisions: DataFrame) -> DataFrame:
-    """Per partition an accepted request loaded into: whether any request
-    overwrote it, the order key of the last overwrite, and its final rows."""
+    """Per partition an accepted request loaded into: the order key of the
+    last overwrite (NULL when none), the final row count, and ``replace``:
+    whether the staged rows alone make up its final content, which holds when
+    it was overwritten or held no rows before the log."""
     order = F.struct(*[F.col(c) for c in REQUEST_ORDER])
-    return (
+    touched = (
         decisions.where(F.col("status") == "applied")
         .groupBy(*PARTITION)
         .agg(
             F.max(F.when(F.col("is_overwrite"), order)).alias("final_overwrite"),
             F.max_by("partition_rows", order).alias("final_rows"),
+            F.sum("rows_loaded").alias("_loaded"),
         )
-        .withColumn("overwritten", F.col("final_overwrite").isNotNull())
+    )
+    overwritten = F.col("final_overwrite").isNotNull()
+    was_empty = (F.col("final_rows") - F.col("_loaded")) == 0
+    return touched.select(
+        *PARTITION, "final_overwrite", "final_rows", overwritten.alias("overwritten"), (overwritten | was_empty).alias("replace")
     )
 
 
@@ -202,13 +209,11 @@ def live_rows(decisions: DataFrame, touched: DataFrame, files: DataFrame) -> Dat
     order = F.struct(*[F.col(c) for c in REQUEST_ORDER])
     live = (
         decisions.where(F.col("status") == "applied")
-        .join(touched.select(*PARTITION, "final_overwrite", "overwritten"), list(PARTITION))
+        .join(touched.select(*PARTITION, "final_overwrite", "replace"), list(PARTITION))
         .where(F.col("final_overwrite").isNull() | (order >= F.col("final_overwrite")))
-        .select("file_path", *PARTITION, "overwritten")
-    )
-    return live.join(files, "file_path").select(
-        *PARTITION, "overwritten", *[f.name for f in schemas.MONTHLY_DATA.fields]
+        .select("file_path", *PARTITION, "replace")
     )
+    return live.join(files, "file_path").select(*PARTITION, "replace", *[f.name for f in schemas.MONTHLY_DATA.fields])
 
 
 def existing_partition_counts(spark: SparkSession, targets: Mapping[tuple[str, str], str]) -> DataFrame:
@@ -230,10 +235,10 @@ def _split_name(phys: str) -> tuple[str, str]:
 def _write_target(spark: SparkSession, phys: str, parts: list, live: DataFrame) -> None:
     db, table = _split_name(phys)
     rows = live.where(F.col("target") == phys)
-    if any(r.overwritten and r.final_rows for r in parts):
-        overwrite_partitions(spark, db, table, rows.where(F.col("overwritten")))
-    if any(not r.overwritten and r.final_rows for r in parts):
-        append_rows(spark, db, table, rows.where(~F.col("overwritten")))
+    if any(r.replace and r.final_rows for r in parts):
+        overwrite_partitions(spark, db, table, rows.where(F.col("replace")))
+    if any(not r.replace and r.final_rows for r in parts):
+        append_rows(spark, db, table, rows.where(~F.col("replace")))
     add_partitions(spark, db, table, [{"year": r.year, "month": r.month} for r in parts])
     empty = spark.createDataFrame([], schemas.MONTHLY_DATA)
     for r in parts:

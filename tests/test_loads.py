@@ -123,3 +123,43 @@ def test_real_request_log(spark, odd_dir):
     for (_, t), parts in tables.items():
         n = sum(len(v) for v in parts.values())
         assert table_rows(spark, db, t).count() == n
+
+
+def test_log_applied_on_top_of_existing_rows(spark):
+    from tablemart import schemas
+    from tablemart.operators.partitions import insert_overwrite_partition
+
+    db = "plan_loads_existing"
+    targets = {}
+    for t in ("sales_data_sample", "sales_monthly"):
+        monthly.create_monthly_table(spark, db, t)
+        targets[("sample_db", t)] = catalog.qualified(db, t)
+    # Made-up rows already stored before the log runs.
+    before = {(2024, 3): [(900, "old", 1.0, "2024-03-09")] * 2, (2024, 4): [(901, "old", 2.0, "2024-04-09")]}
+    for (y, m), rows in before.items():
+        insert_overwrite_partition(
+            spark, db, "sales_data_sample", {"year": y, "month": m}, spark.createDataFrame(rows, schemas.MONTHLY_DATA)
+        )
+    reqs = spark.createDataFrame(REQUESTS, REQ_SCHEMA)
+    files = spark.createDataFrame(FILES, FILE_SCHEMA)
+    decisions = {r.request_id: r for r in monthly.apply_partition_loads(spark, reqs, files, targets).collect()}
+    expected, tables = sequential(REQUESTS, FILES, list(targets))
+    # Replay with the stored rows as the starting content.
+    start = {("sample_db", "sales_data_sample"): collections.defaultdict(list, {k: list(v) for k, v in before.items()}),
+             ("sample_db", "sales_monthly"): collections.defaultdict(list)}
+    by_file = collections.defaultdict(list)
+    for f in FILES:
+        by_file[f[0]].append(f[2:])
+    for r in sorted(REQUESTS, key=lambda r: (r[1], r[0])):
+        if expected[r[0]][0] != "applied":
+            continue
+        key = (r[2].strip().lower(), r[3].strip().lower())
+        part = expected[r[0]][1:3]
+        if r[6]:
+            start[key][part] = list(by_file.get(r[4], []))
+        else:
+            start[key][part].extend(by_file.get(r[4], []))
+        assert decisions[r[0]].partition_rows == len(start[key][part]), r[0]
+    for (_, t), parts in start.items():
+        want = sorted(repr((*row, y, m)) for (y, m), rows in parts.items() for row in rows)
+        assert sorted(repr(tuple(x)) for x in table_rows(spark, db, t).collect()) == want, t
