@@ -105,3 +105,49 @@ MONTHLY_PARTITIONS_DDL = "year INT, month INT"
 def ddl(schema: T.StructType) -> str:
     """Render a schema as a column list usable in CREATE TABLE."""
     return ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+# Input tables of the loading and definition tools.
+LANDED_LINES = T.StructType(
+    [
+        T.StructField("line_id", T.LongType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("line", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)
+
+LOAD_FILES = T.StructType(
+    [T.StructField("file_path", T.StringType()), T.StructField("row_no", T.IntegerType())] + MONTHLY_DATA.fields
+)
+
+LOAD_REQUESTS = T.StructType(
+    [
+        T.StructField("request_id", T.LongType()),
+        T.StructField("requested_at", T.TimestampType()),
+        T.StructField("database", T.StringType()),
+        T.StructField("table_name", T.StringType()),
+        T.StructField("file_path", T.StringType()),
+        T.StructField("spec", T.StringType()),
+        T.StructField("overwrite", T.BooleanType()),
+    ]
+)
+
+TABLE_DEFS = T.StructType(
+    [T.StructField("def_id", T.LongType())]
+    + [
+        T.StructField(n, T.StringType())
+        for n in ("database", "table_name", "columns", "partition_columns", "storage", "location", "comment", "created_by")
+    ]
+)
+
+# Declared schema of each input table, by table name.
+INPUT_TABLES = {
+    "sale_rows": SALE_ROWS,
+    "landed_lines": LANDED_LINES,
+    "monthly_rows": MONTHLY,
+    "load_files": LOAD_FILES,
+    "load_requests": LOAD_REQUESTS,
+    "table_defs": TABLE_DEFS,
+}

@@ -43,9 +43,14 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType | str | No
     return reader.parquet(path)
 
 
-def read_table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``name`` of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table_files(spark: SparkSession, data_dir: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read the Parquet table ``name`` of a data folder with its declared
+    schema (:data:`tablemart.schemas.INPUT_TABLES`), or ``schema`` if given."""
+    from tablemart.schemas import INPUT_TABLES
+
+    declared = schema or INPUT_TABLES.get(name)
+    reader = spark.read.schema(declared) if declared is not None else spark.read
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_csv(
