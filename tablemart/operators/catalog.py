@@ -296,6 +296,28 @@ def show_tables(spark: SparkSession, database: str) -> DataFrame:
     return spark.sql(f"SHOW TABLES IN {quote_ident(database)}").where(~F.col("isTemporary"))
 
 
+def save_as_table(
+    spark: SparkSession,
+    df: DataFrame,
+    database: str,
+    table: str,
+    fmt: str = "json",
+    partition_by: Sequence[str] = (),
+    view: bool = True,
+) -> DataFrame:
+    """Replace a managed catalog table with ``df`` and return it as read
+    through the catalog.  Partitioned saves are rebalanced on their keys, and
+    the table is also exposed as the session view ``<table>_temp_view``."""
+    create_database(spark, database)
+    name = qualified(database, table)
+    src = df.hint("rebalance", *partition_by) if partition_by else df
+    src.write.saveAsTable(name, format=fmt, mode="overwrite", partitionBy=list(partition_by) or None)
+    out = spark.table(name)
+    if view:
+        out.createOrReplaceTempView(f"{table}_temp_view")
+    return out
+
+
 def create_temp_view(df: DataFrame, name: str) -> str:
     df.createOrReplaceTempView(name)
     return name

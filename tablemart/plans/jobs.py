@@ -257,18 +257,14 @@ def sales_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 def save_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "saveas")
     db = ws.create_database("sales")
-    name = catalog.qualified(db, "sales_region_stats")
-    region_stats(spark, data_dir).write.saveAsTable(name, format="json", mode="overwrite")
-    return spark.table(name)
+    return catalog.save_as_table(spark, region_stats(spark, data_dir), db, "sales_region_stats", view=False)
 
 
 def save_as_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "saveaspart")
     db = ws.create_database("sales")
-    name = catalog.qualified(db, "sales_transformed")
-    detail = published_detail(enriched_sales(spark, data_dir)).hint("rebalance", *etl.DETAIL_KEYS)
-    detail.write.saveAsTable(name, format="json", mode="overwrite", partitionBy=list(etl.DETAIL_KEYS))
-    return spark.table(name)
+    detail = published_detail(enriched_sales(spark, data_dir))
+    return catalog.save_as_table(spark, detail, db, "sales_transformed", partition_by=etl.DETAIL_KEYS, view=False)
 
 
 def _published(spark: SparkSession, data_dir: str, label: str) -> tuple[Workspace, str, etl.EtlOutputs]:

@@ -140,3 +140,19 @@ def land_csv(df: DataFrame, path: str, mode: str = "error") -> str:
     ``"overwrite"`` replaces it.
     """
     return write_files(df, path, fmt="csv", mode=mode, options={**CSV_ROUND_TRIP_OPTIONS, "header": "true"})
+
+
+def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:
+    """Rows given as literals, coerced to the declared column types.
+
+    Values are matched by position; each is cast to its column's type (so an
+    integer literal lands in a DOUBLE column), as ``INSERT ... VALUES`` does.
+    """
+    from pyspark.sql import functions as F
+
+    target = schema if isinstance(schema, T.StructType) else spark.createDataFrame([], schema).schema
+    names = target.fieldNames()
+    as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    text_rows = [tuple(None if v is None else str(v) for v in r) for r in rows]
+    df = spark.createDataFrame(text_rows, as_text)
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])

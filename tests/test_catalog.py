@@ -132,3 +132,20 @@ def test_definitions_validity(spark, tmp_path):
     assert catalog.table_type(spark, "defs_d_one", "a") == "EXTERNAL"
     assert spark.catalog.getTable("defs_d_one.a").description == "c2"
     assert catalog.table_storage(spark, "defs_d_two", "f") == "orc"
+
+
+def test_from_rows_coerces_literals(spark):
+    from tablemart.sources.files import from_rows
+
+    df = from_rows(spark, [(1, "a", 3, "2024-01-01", 2024, 1), (2, None, 1.5, None, "2024", "2")], "id BIGINT, product STRING, amount DOUBLE, sale_date STRING, year INT, month INT")
+    assert [tuple(r) for r in df.collect()] == [(1, "a", 3.0, "2024-01-01", 2024, 1), (2, None, 1.5, None, 2024, 2)]
+
+
+def test_save_as_table_replaces_and_exposes_view(spark, detail):
+    first = catalog.save_as_table(spark, detail, "sat_db", "sales_transformed", partition_by=["category", "region"])
+    again = catalog.save_as_table(spark, detail, "sat_db", "sales_transformed", partition_by=["category", "region"])
+    assert again.count() == first.count() == 4
+    assert again.columns[-2:] == ["category", "region"]
+    assert spark.sql("SELECT count(*) AS n FROM sales_transformed_temp_view").first().n == 4
+    names = [r.tableName for r in catalog.show_tables(spark, "sat_db").collect()]
+    assert names == ["sales_transformed"]

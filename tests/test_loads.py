@@ -5,7 +5,6 @@ import collections
 import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablemart.functions.specs import InvalidPartitionSpec, parse_spec
 from tablemart.operators import catalog
@@ -81,7 +80,7 @@ def applied(spark):
         targets[("sample_db", t)] = catalog.qualified(db, t)
     reqs = spark.createDataFrame(REQUESTS, REQ_SCHEMA)
     files = spark.createDataFrame(FILES, FILE_SCHEMA)
-    decisions = monthly.apply_partition_loads(spark, reqs, files, targets, )
+    decisions = monthly.apply_partition_loads(spark, reqs, files, targets)
     return db, decisions.collect()
 
 

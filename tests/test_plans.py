@@ -2,15 +2,19 @@
 sort, per-group top-k limits rows before the shuffle, reports aggregate
 partially before shuffling."""
 
-import pytest
+import contextlib
+import io
 
-from tablemart.operators import catalog, reports, topk
 from tablemart.operators.partitions import partition_rows
 from tablemart.plans import jobs, monthly
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan text that ``DataFrame.explain`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_report_aggregates_partially_and_prunes_columns(spark, small_dir):
