@@ -40,13 +40,19 @@ def start_sales_etl_stream(
     available_now: bool = True,
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
+    cluster: bool = True,
 ) -> StreamingQuery:
     """Enrich arriving sales rows and append them to the partitioned detail.
 
-    The file sink commits each batch's files in its own log, so a batch
-    re-run after a failure never leaves duplicate rows for readers.
+    With ``cluster`` each micro-batch is hash-distributed on the folder keys
+    first, so it adds one file per folder instead of one per input split and
+    folder; ``max_files_per_trigger`` bounds how much one batch (and so one
+    task) receives.  The file sink commits each batch's files in its own log,
+    so a batch re-run after a failure never leaves duplicate rows for readers.
     """
     rows = published_detail(enrich_sales(sales_stream(spark, source, max_files_per_trigger)))
+    if cluster:
+        rows = rows.repartition("category", "region")
     writer = (
         rows.writeStream.format("json")
         .partitionBy("category", "region")
