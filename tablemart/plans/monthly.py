@@ -16,9 +16,11 @@ Spark job per request.  Instead the log is planned declaratively:
   its last overwrite on (or all of them, added to what the table held, when
   it had no overwrite).
 
-The writes then take one job per target table: one dynamic partition
-overwrite for partitions that saw an overwrite, one append for the others,
-and registration of partitions left without rows.
+The writes then take one job per target table in the usual case: one
+dynamic partition overwrite for every partition whose final content is made
+of staged rows alone (it saw an overwrite, or held nothing before), an
+append only for partitions that keep earlier rows, and registration of
+partitions left without rows.  The target tables are written concurrently.
 """
 
 from __future__ import annotations

@@ -95,6 +95,15 @@ class Workspace:
         p = physical_db.lower()
         return p[len(self.prefix):] if p.startswith(self.prefix) else None
 
+    def drop(self) -> None:
+        """Drop the databases this run created, with their managed tables.
+
+        Only names carrying this run's prefix are touched; call it once the
+        DataFrames that read the run's tables are no longer needed.
+        """
+        for name in self.databases():
+            self.spark.sql(f"DROP DATABASE IF EXISTS `{name}` CASCADE")
+
     def databases(self) -> list[str]:
         """Physical databases of this run (catalog metadata, not data)."""
         return sorted(

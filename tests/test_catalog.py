@@ -149,3 +149,17 @@ def test_save_as_table_replaces_and_exposes_view(spark, detail):
     assert spark.sql("SELECT count(*) AS n FROM sales_transformed_temp_view").first().n == 4
     names = [r.tableName for r in catalog.show_tables(spark, "sat_db").collect()]
     assert names == ["sales_transformed"]
+
+
+def test_workspace_names_and_drop(spark):
+    from tablemart.session import Workspace
+
+    ws = Workspace(spark, "unit")
+    other = Workspace(spark, "unit")
+    phys = ws.create_database("Sample_DB")
+    other.create_database("sample_db")
+    assert ws.logical(phys) == "sample_db" and other.logical(phys) is None
+    assert ws.path("a", "b").startswith(ws.root) and ws.root != other.root
+    ws.drop()
+    assert ws.databases() == [] and len(other.databases()) == 1
+    other.drop()
