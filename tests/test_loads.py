@@ -5,6 +5,8 @@ import collections
 import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tablemart.functions.specs import InvalidPartitionSpec, parse_spec
 from tablemart.operators import catalog
@@ -162,3 +164,44 @@ def test_log_applied_on_top_of_existing_rows(spark):
     for (_, t), parts in start.items():
         want = sorted(repr((*row, y, m)) for (y, m), rows in parts.items() for row in rows)
         assert sorted(repr(tuple(x)) for x in table_rows(spark, db, t).collect()) == want, t
+
+
+_request = st.tuples(
+    st.integers(0, 400),  # minutes after the start: several requests may share a chunk or a timestamp
+    st.sampled_from(["sales_data_sample", "sales_monthly", "nope"]),
+    st.sampled_from(["f1", "f2", "f3", "missing"]),
+    st.sampled_from(["year=2024,month=3", "year=2024,month=4", "month=3,year=2024", "yr=1,month=1"]),
+    st.sampled_from([True, False, None]),
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(_request, min_size=1, max_size=40), st.sampled_from(["minute", "hour"]))
+def test_random_logs_match_sequential(spark, log, chunk):
+    reqs = [
+        (i + 1, datetime.datetime(2024, 1, 1) + datetime.timedelta(minutes=m), "sample_db", t, f, s, o)
+        for i, (m, t, f, s, o) in enumerate(log)
+    ]
+    targets = {("sample_db", "sales_data_sample"): "`x`.`a`", ("sample_db", "sales_monthly"): "`x`.`b`"}
+    # Rows already stored before the log: 3 in a/(2024, 3).
+    existing = spark.createDataFrame([("`x`.`a`", 2024, 3, 3)], "target STRING, year INT, month INT, n BIGINT")
+    got = monthly.plan_partition_loads(
+        spark, spark.createDataFrame(reqs, REQ_SCHEMA), spark.createDataFrame(FILES, FILE_SCHEMA), targets, existing, chunk
+    ).collect()
+    by_file = collections.Counter(f[0] for f in FILES)
+    state = collections.Counter({("`x`.`a`", 2024, 3): 3})
+    expected = {}
+    for r in sorted(reqs, key=lambda r: (r[1], r[0])):
+        phys = targets.get((r[2], r[3]))
+        try:
+            spec = parse_spec(r[5])
+        except InvalidPartitionSpec:
+            spec = None
+        if phys is None or spec is None:
+            expected[r[0]] = ("rejected", None, None)
+            continue
+        key = (phys, spec["year"], spec["month"])
+        n = by_file.get(r[4], 0)
+        state[key] = n if r[6] else state[key] + n
+        expected[r[0]] = ("applied", n, state[key])
+    assert {r.request_id: (r.status, r.rows_loaded, r.partition_rows) for r in got} == expected
