@@ -165,21 +165,42 @@ def plan_partition_loads(
         "partition_rows",
         F.when(F.col("_ow_base").isNotNull(), F.col("_cum") - F.col("_ow_base")).otherwise(F.col("_carry") + F.col("_cum")),
     )
-    decided = req.join(acc.select("request_id", "rows_loaded", "partition_rows"), "request_id", "left")
-    ok = F.col("accepted")
-    return decided.select(
+    # Accepted requests carry every column already; the rejected ones are
+    # added back by a union, so the log is never joined with itself.
+    out_cols = ["request_id", "requested_at", "file_path", "db_key", "table_key"]
+    applied = acc.select(
+        *out_cols,
+        F.lit("applied").alias("status"),
+        "target",
+        "year",
+        "month",
+        "is_overwrite",
+        "rows_loaded",
+        F.col("partition_rows").cast("bigint"),
+    )
+    rejected = req.where(~F.col("accepted")).select(
+        *out_cols,
+        F.lit("rejected").alias("status"),
+        F.lit(None).cast("string").alias("target"),
+        F.lit(None).cast("int").alias("year"),
+        F.lit(None).cast("int").alias("month"),
+        F.lit(None).cast("boolean").alias("is_overwrite"),
+        F.lit(None).cast("bigint").alias("rows_loaded"),
+        F.lit(None).cast("bigint").alias("partition_rows"),
+    )
+    return applied.unionByName(rejected).select(
         "request_id",
         "requested_at",
         "file_path",
-        F.when(ok, F.lit("applied")).otherwise(F.lit("rejected")).alias("status"),
+        "status",
         "db_key",
         "table_key",
-        F.when(ok, F.col("target")).alias("target"),
-        F.when(ok, F.col("year")).alias("year"),
-        F.when(ok, F.col("month")).alias("month"),
-        F.when(ok, F.col("is_overwrite")).alias("is_overwrite"),
+        "target",
+        "year",
+        "month",
+        "is_overwrite",
         "rows_loaded",
-        F.col("partition_rows").cast("bigint"),
+        "partition_rows",
     )
 
 
