@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""DuckDB SQL stating what several jobs return.
 
 Each ``<name>.sql`` file beside :mod:`tablemart.plans.jobs` computes the result of the job of
 the same name over the raw tables, registered as views under their names.

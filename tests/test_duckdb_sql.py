@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as the SQL."""
+"""Every job that has a DuckDB SQL statement of its result returns the same rows."""
 
 import pytest
 
@@ -10,12 +10,12 @@ ORACLES = oracle_queries()
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql_small(spark, small_dir, name):
+def test_job_matches_duckdb_sql_small(spark, small_dir, name):
     ok, msg = compare(getattr(jobs, name)(spark, small_dir), small_dir, ORACLES[name])
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql_odd(spark, odd_dir, name):
+def test_job_matches_duckdb_sql_odd(spark, odd_dir, name):
     ok, msg = compare(getattr(jobs, name)(spark, odd_dir), odd_dir, ORACLES[name])
     assert ok, msg
