@@ -79,3 +79,30 @@ def test_partitioned_round_trip_keeps_awkward_values(spark, edge, tmp_path):
     assert sorted(tuple(r) for r in back.select(*schemas.DETAIL.fieldNames()).collect()) == expected
     cat = {r.category: r for r in spark.read.schema(schemas.CATEGORY_STATS).json(out + "_category_stats").collect()}
     assert cat["A"].avg_price == 366.66 and cat["C"].avg_price is None
+
+
+def test_empty_detail_folder_reads_as_no_rows(spark, tmp_path):
+    empty = tmp_path / "empty"
+    empty.mkdir()
+    assert etl.read_detail(spark, str(empty)).count() == 0
+
+
+def test_land_csv_modes(spark, edge, tmp_path):
+    from pyspark.errors import AnalysisException
+
+    from tablemart.sources.files import land_csv
+
+    out = str(tmp_path / "landed")
+    rows = edge.select("id", "product_name", "category", "price", "quantity", "region")
+    land_csv(rows, out, mode="error")
+    before = sorted(p.name for p in (tmp_path / "landed").iterdir())
+    with pytest.raises(AnalysisException):
+        land_csv(rows.limit(1), out, mode="error")
+    assert sorted(p.name for p in (tmp_path / "landed").iterdir()) == before
+    land_csv(rows.limit(2), out, mode="overwrite")
+    back = read_csv(spark, out, "id INT, product_name STRING, category STRING, price DOUBLE, quantity INT, region STRING")
+    assert back.count() == 2
+    full = tmp_path / "full"
+    land_csv(rows, str(full), mode="overwrite")
+    again = read_csv(spark, str(full), "id INT, product_name STRING, category STRING, price DOUBLE, quantity INT, region STRING")
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, rows.collect()))
