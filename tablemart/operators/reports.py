@@ -206,3 +206,17 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
         .where(F.col("variant_count") >= 2)
         .select(F.col("normalized").alias(f"normalized_{column}"), "variant_count", F.col("row_count").cast("bigint"))
     )
+
+
+def sales_returns(enriched: DataFrame) -> DataFrame:
+    """Per category: rows with a negative quantity (returns), the units
+    returned (as a positive number) and the refunded amount (the negated sum
+    of their sale amounts, rounded to cents); zero quantities are not
+    returns.  Categories without returns are left out."""
+    is_return = F.col("quantity") < 0
+    returns = enriched.where(is_return)
+    return returns.groupBy("category").agg(
+        F.count(F.lit(1)).alias("return_rows"),
+        (-F.sum("quantity")).cast("bigint").alias("returned_units"),
+        money_total(-F.col("total_sale_amount")).alias("refund_amount"),
+    )

@@ -63,62 +63,81 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of sales rows, as one ``total_rows`` value."""
     return reports.row_count(sale_rows(spark, data_dir))
 
 
 # ------------------------------------------------------------------ reports
 def category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: sale rows, units, average unit price and revenue."""
     return reports.category_stats(enriched_sales(spark, data_dir))
 
 
 def region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region: sales, revenue and average sale amount."""
     return reports.region_stats(enriched_sales(spark, data_dir))
 
 
 def category_region_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (category, region) pair that occurs: sales and revenue."""
     return reports.category_region_stats(enriched_sales(spark, data_dir))
 
 
 def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (product, category): unrounded revenue and units."""
     return reports.product_revenue(enriched_sales(spark, data_dir))
 
 
 def price_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue per price band."""
     return reports.price_band_counts(enriched_sales(spark, data_dir))
 
 
 def region_price_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, units and revenue per (region, price band)."""
     return reports.region_price_band_stats(enriched_sales(spark, data_dir))
 
 
 def monthly_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, units and revenue per (year, month of the sale date, category)."""
     return reports.monthly_category_revenue(enriched_sales(spark, data_dir))
 
 
 def invalid_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date texts that are not valid yyyy-MM-dd dates, with their row counts."""
     return reports.invalid_sale_dates(sale_rows(spark, data_dir))
 
 
 def source_file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed source file: rows, distinct sales, load window, unusable rows."""
     return reports.source_file_load_audit(sale_rows(spark, data_dir))
 
 
 def duplicate_sale_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale ids carried by several rows: exact repeats versus later versions."""
     return dedupe.duplicate_sale_rows(sale_rows(spark, data_dir))
 
 
 def monthly_partition_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year/month partition: rows with unparseable or out-of-month dates."""
     return reports.monthly_partition_date_check(monthly_rows(spark, data_dir))
 
 
 def approx_distinct_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact rows and an approximate distinct product count per category."""
     return reports.approx_distinct_products_by_category(sale_rows(spark, data_dir))
 
 
 def approx_sale_amount_quantiles_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of sale amounts per region."""
     return reports.approx_amount_quantiles_by_region(enriched_sales(spark, data_dir))
 
 
+def sales_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: returned rows (quantity below zero), units and refunds."""
+    return reports.sales_returns(enriched_sales(spark, data_dir))
+
+
 def late_sale_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sale month: rows, rows loaded more than a week late, longest delay."""
     return reports.late_sale_arrivals(sale_rows(spark, data_dir))
@@ -130,18 +149,22 @@ def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_sales_in_category(spark: SparkSession, data_dir: str, category: str = "Electronics") -> DataFrame:
+    """The five largest single sales of one category."""
     return topk.top_sales_in_category(enriched_sales(spark, data_dir), category)
 
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five (product, category) pairs with the most revenue."""
     return topk.top_products_by_revenue(topk.rounded_revenue_by_product(enriched_sales(spark, data_dir)))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every category, its five products with the most revenue."""
     return topk.top_products_per_category(topk.rounded_revenue_by_product(enriched_sales(spark, data_dir)))
 
 
 def top_sales_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every region, its five largest single sales."""
     return topk.top_sales_per_region(enriched_sales(spark, data_dir))
 
 
@@ -227,12 +250,14 @@ def write_partitioned_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the region summary as JSON lines, replacing the folder; read it back."""
     ws = Workspace(spark, "summary")
     path = write_files(region_stats(spark, data_dir), ws.path("region_stats"), fmt="json", mode="overwrite")
     return read_json(spark, path, schemas.REGION_STATS)
 
 
 def write_category_partitioned_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pair summary under category folders, without redistributing; read it back."""
     ws = Workspace(spark, "catsummary")
     summary = category_region_stats(spark, data_dir).select("region", "sale_count", "total_revenue", "category")
     path = write_files(summary, ws.path("category_region_stats"), fmt="json", partition_by=["category"])
@@ -255,12 +280,14 @@ def sales_etl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------- catalog tables
 def save_as_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the region summary as a managed JSON table, replacing any earlier one."""
     ws = Workspace(spark, "saveas")
     db = ws.create_database("sales")
     return catalog.save_as_table(spark, region_stats(spark, data_dir), db, "sales_region_stats", view=False)
 
 
 def save_as_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the detail as a managed JSON table partitioned by category and region."""
     ws = Workspace(spark, "saveaspart")
     db = ws.create_database("sales")
     detail = published_detail(enriched_sales(spark, data_dir))
@@ -294,6 +321,7 @@ def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_published_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales job, then describe the detail table's columns."""
     _ws, db, _out = _published(spark, data_dir, "describe")
     return catalog.describe_table(spark, db, "sales_transformed")
 
@@ -378,18 +406,21 @@ def create_tables_from_definitions(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def list_databases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Databases after the table definitions are applied."""
     ws = _apply_definitions(spark, data_dir, "listdb")
     names = sorted({"default"} | {ws.logical(p) for p in ws.databases()})
     return spark.createDataFrame([(n,) for n in names], "namespace STRING")
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permanent tables after the table definitions are applied."""
     ws = _apply_definitions(spark, data_dir, "listtables")
     rows = [(db, t) for db, t, _ in _run_tables(spark, ws)]
     return spark.createDataFrame(rows, "database STRING, table_name STRING")
 
 
 def table_location_and_properties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per defined table: external or managed, comment, creator and storage."""
     ws = _apply_definitions(spark, data_dir, "tableprops")
     rows = []
     for logical_db, table, phys in _run_tables(spark, ws):
@@ -418,6 +449,7 @@ def _monthly_table(spark: SparkSession, label: str, storage: str = "parquet") ->
 
 
 def seed_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensure the year/month table, replace each input month, read back by id."""
     ws = Workspace(spark, "seed")
     db = ws.create_database(SAMPLE_DB)
     return monthly.seed_monthly_table(spark, db, SAMPLE_TABLE, monthly_rows(spark, data_dir))
@@ -430,14 +462,17 @@ def _create_and_fill(spark: SparkSession, data_dir: str, storage: str) -> DataFr
 
 
 def create_table_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-create the year/month table as Parquet and fill it by partition."""
     return _create_and_fill(spark, data_dir, "parquet")
 
 
 def create_table_orc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-create the year/month table as ORC and fill it by partition."""
     return _create_and_fill(spark, data_dir, "orc")
 
 
 def create_table_textfile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Re-create the year/month table as Ctrl-A text and fill it by partition."""
     return _create_and_fill(spark, data_dir, "textfile")
 
 
@@ -483,12 +518,14 @@ def _load(spark: SparkSession, data_dir: str, overwrite: bool, spec: str, file_p
 def load_partition_append(
     spark: SparkSession, data_dir: str, spec: str = "year=2024,month=3", file_path: str | None = None
 ) -> DataFrame:
+    """Append one staged file to the partition a spec names; return the table."""
     return _load(spark, data_dir, False, spec, file_path)
 
 
 def load_partition_overwrite(
     spark: SparkSession, data_dir: str, spec: str = "year=2024,month=3", file_path: str | None = None
 ) -> DataFrame:
+    """Replace the partition a spec names with one staged file; return the table."""
     return _load(spark, data_dir, True, spec, file_path)
 
 
