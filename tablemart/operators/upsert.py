@@ -44,3 +44,46 @@ def upsert_current(
 
 def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
     return spark.read.schema(schemas.SALE_ROWS).parquet(snapshot_path)
+
+
+BUCKET_COLUMN = "key_bucket"
+
+
+def upsert_into_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    updates: DataFrame,
+    key: str = "sale_id",
+    version: str = "loaded_at",
+    buckets: int = 64,
+) -> DataFrame:
+    """Merge ``updates`` into a current-state catalog table keyed by ``key``.
+
+    The table is partitioned by a hash bucket of the key, so an upsert reads
+    and rewrites only the buckets its rows fall in: the touched buckets of the
+    table (partition-pruned) and the updates are reduced to the latest version
+    per key, the result is checkpointed to the shared checkpoint folder (the
+    table is both read and written), and one dynamic partition overwrite
+    replaces those buckets.  Returns the table without the bucket column.
+    """
+    from pyspark.sql import functions as F
+
+    from tablemart.operators import catalog
+    from tablemart.operators.partitions import overwrite_partitions
+    from tablemart.session import ensure_checkpoint_dir
+
+    cols = updates.columns
+    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+    staged = updates.withColumn(BUCKET_COLUMN, bucket)
+    name = catalog.qualified(database, table)
+    if not catalog.table_exists(spark, database, table):
+        catalog.create_table(spark, database, table, updates.schema, f"{BUCKET_COLUMN} INT")
+        merged = latest_versions(updates, key, version).withColumn(BUCKET_COLUMN, bucket)
+    else:
+        touched = staged.select(BUCKET_COLUMN).distinct()
+        current = spark.table(name).join(touched, BUCKET_COLUMN, "left_semi").select(*cols)
+        ensure_checkpoint_dir(spark)
+        merged = merge_latest(current, updates, key, version).withColumn(BUCKET_COLUMN, bucket).checkpoint(eager=True)
+    overwrite_partitions(spark, database, table, merged)
+    return spark.table(name).select(*cols)

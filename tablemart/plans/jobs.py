@@ -21,7 +21,7 @@ from tablemart.operators import catalog, dedupe, layout, reports, topk
 from tablemart.operators.enrich import enrich_sales as _enrich
 from tablemart.operators.enrich import filter_equals, published_detail
 from tablemart.operators.partitions import load_partition, partition_counts, table_rows
-from tablemart.operators.upsert import upsert_current
+from tablemart.operators.upsert import upsert_into_table
 from tablemart.plans import definitions, etl, monthly
 from tablemart.session import Workspace
 from tablemart.sources import landed
@@ -170,10 +170,10 @@ def top_sales_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- current versions
 def upsert_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all sale versions into a current table keyed by sale_id."""
+    """Merge all sale versions into a current-state table keyed by sale_id."""
     ws = Workspace(spark, "upsert")
-    current = upsert_current(spark, ws.path("current_sales"), sale_rows(spark, data_dir))
-    return current
+    db = ws.create_database("sales")
+    return upsert_into_table(spark, db, "current_sales", sale_rows(spark, data_dir))
 
 
 def current_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:

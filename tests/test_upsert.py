@@ -40,3 +40,19 @@ def test_latest_version_replaces_whole_row(spark):
     dup = {r.sale_id: r for r in duplicate_sale_rows(rows).collect()}
     assert list(dup) == [1]
     assert (dup[1].row_count, dup[1].versions, dup[1].exact_repeats) == (3, 2, 1)
+
+
+def test_table_upsert_rewrites_only_touched_buckets(spark, odd_dir):
+    from tablemart.operators.upsert import BUCKET_COLUMN, upsert_into_table
+
+    rows = read_table_files(spark, odd_dir, "sale_rows")
+    cut = F.lit(datetime.datetime(2025, 1, 1))
+    upsert_into_table(spark, "ups_db", "current_sales", rows.where(F.col("loaded_at") < cut), buckets=16)
+    upsert_into_table(spark, "ups_db", "current_sales", rows.where(F.col("loaded_at") >= cut), buckets=16)
+    result = upsert_into_table(spark, "ups_db", "current_sales", rows, buckets=16)
+    assert sorted(map(repr, result.collect())) == sorted(map(repr, latest_versions(rows).collect()))
+    one = rows.where(F.col("sale_id") == rows.agg(F.min("sale_id")).first()[0])
+    buckets_before = {r[BUCKET_COLUMN]: r.n for r in spark.table("ups_db.current_sales").groupBy(BUCKET_COLUMN).agg(F.count("*").alias("n")).collect()}
+    upsert_into_table(spark, "ups_db", "current_sales", one, buckets=16)
+    buckets_after = {r[BUCKET_COLUMN]: r.n for r in spark.table("ups_db.current_sales").groupBy(BUCKET_COLUMN).agg(F.count("*").alias("n")).collect()}
+    assert buckets_after == buckets_before
