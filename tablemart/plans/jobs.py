@@ -148,6 +148,11 @@ def category_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.spelling_variants(sale_rows(spark, data_dir), "category")
 
 
+def region_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions stored under several spellings (case or surrounding spaces)."""
+    return reports.spelling_variants(sale_rows(spark, data_dir), "region")
+
+
 def top_sales_in_category(spark: SparkSession, data_dir: str, category: str = "Electronics") -> DataFrame:
     """The five largest single sales of one category."""
     return topk.top_sales_in_category(enriched_sales(spark, data_dir), category)
