@@ -11,12 +11,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a comma, then either a quoted field (doubled quotes
-# allowed inside) or a run of non-comma characters.  The line is matched with
-# a comma put in front, so every field, even an empty first one, has its own
-# non-empty match.  The quoted branch is an unrolled loop, so long quoted
+# One field per match: a comma, then one of
+#   a quoted field (doubled quotes allowed inside) and any text after its
+#   closing quote up to the next comma;
+#   an unterminated quoted field, which runs to the end of the line;
+#   a run of non-comma characters.
+# The line is matched with a comma put in front, so every field, even an
+# empty first one, has its own non-empty match.  The quoted part is an atomic,
+# unrolled loop: it never backtracks into a doubled quote and long quoted
 # fields do not make the regex engine recurse.
-CSV_FIELD_PATTERN = r',("[^"]*(?:""[^"]*)*"|[^,]*)'
+_QUOTED = r'"(?>[^"]*(?:""[^"]*)*)'
+CSV_FIELD_PATTERN = rf',({_QUOTED}"[^,]*|{_QUOTED}$|[^,]*)'
+_TERMINATED = rf'^{_QUOTED}"'
+# Groups of a terminated quoted field: the quoted text, then the text after it.
+_QUOTED_PARTS = r'^"((?>[^"]*(?:""[^"]*)*))"(.*)$'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -33,10 +41,18 @@ def split_csv_fields(line: Column | str) -> Column:
 
 
 def unquote_field(field: Column) -> Column:
-    """Strip the outer quotes of a quoted field and undouble inner quotes."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    """Value of a raw field: a quoted part loses its quotes and has its doubled
+    quotes undoubled; text after the closing quote is kept as written; an
+    unterminated quoted field keeps everything after its opening quote."""
+    quoted_part = F.regexp_extract(field, _QUOTED_PARTS, 1)
+    after_quote = F.regexp_extract(field, _QUOTED_PARTS, 2)
+    terminated = F.concat(F.regexp_replace(quoted_part, '""', '"'), after_quote)
+    unterminated = F.regexp_replace(F.substring(field, F.lit(2), F.length(field)), '""', '"')
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(field.rlike(_TERMINATED), terminated)
+        .otherwise(unterminated)
+    )
 
 
 def csv_fields(line: Column | str) -> Column:

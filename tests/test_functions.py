@@ -72,6 +72,20 @@ def test_csv_fields(spark, line, fields):
     assert spark.createDataFrame([(line,)], "l string").select(csv_fields("l").alias("f")).first().f == fields
 
 
+# Made-up lines with quoting corner cases: text after a closing quote, an
+# unterminated quote, quotes inside unquoted text, doubled quotes at the end.
+CORNER_LINES = ['"ab"c,d', '"a""b"x,y', '"abc,def', '"a""b,c', 'ab"c,"d"', '"ab""', '"a"b"c",z', ' "q",r', '"', 'x,"']
+
+
+def test_csv_corner_cases_follow_python_csv(spark):
+    import csv
+
+    rows = spark.createDataFrame([(i, l) for i, l in enumerate(CORNER_LINES)], "i int, l string")
+    got = {r.i: r.f for r in rows.select("i", csv_fields("l").alias("f")).collect()}
+    for i, line in enumerate(CORNER_LINES):
+        assert got[i] == next(csv.reader([line])), line
+
+
 def test_numeric_text(spark):
     cases = [(" 42 ", 42, 42.0), ("+7", 7, 7.0), ("-0", 0, -0.0), ("1e2", None, 100.0), ("3.0", None, 3.0),
              ("abc", None, None), ("$12.50", None, None), ("12,50", None, None), ("NaN", None, "nan"),
