@@ -93,6 +93,18 @@ def _check_mode(mode: str) -> str:
     return m
 
 
+def cluster_for_write(df: DataFrame, partition_by: Sequence[str], cluster: str | None) -> DataFrame:
+    """Arrange rows for a (partitioned) write; see :func:`write_files`."""
+    cols = list(partition_by)
+    if cluster == "repartition" and cols:
+        return df.repartition(*cols)
+    if cluster == "rebalance":
+        return df.hint("rebalance", *cols) if cols else df.hint("rebalance")
+    if cluster not in (None, "none", "repartition", "rebalance"):
+        raise ValueError(f"unknown cluster strategy {cluster!r}")
+    return df
+
+
 def write_files(
     df: DataFrame,
     path: str,
@@ -114,12 +126,7 @@ def write_files(
     """
     m = _check_mode(mode)
     cols = list(partition_by)
-    if cluster == "repartition" and cols:
-        df = df.repartition(*cols)
-    elif cluster == "rebalance":
-        df = df.hint("rebalance", *cols) if cols else df.hint("rebalance")
-    elif cluster not in (None, "none", "repartition", "rebalance"):
-        raise ValueError(f"unknown cluster strategy {cluster!r}")
+    df = cluster_for_write(df, cols, cluster)
     w = df.write.mode(m).format(fmt)
     if m == "overwrite":
         w = w.option("partitionOverwriteMode", "static")

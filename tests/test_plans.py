@@ -49,3 +49,13 @@ def test_partition_filter_prunes(spark, small_dir):
 def test_preview_stops_early(spark, small_dir):
     p = plan(jobs.preview_rows(spark, small_dir))
     assert "CollectLimit" in p or "GlobalLimit" in p or "LocalLimit" in p
+
+
+def test_partitioned_write_rebalances_on_its_keys(spark, small_dir):
+    from tablemart.operators.enrich import published_detail
+    from tablemart.sources.files import cluster_for_write
+
+    detail = published_detail(jobs.enriched_sales(spark, small_dir))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan(cluster_for_write(detail, ["category", "region"], "rebalance"))
+    assert "REPARTITION_BY_COL" in plan(cluster_for_write(detail, ["category", "region"], "repartition"))
+    assert "Exchange" not in plan(cluster_for_write(detail, ["category"], None))
