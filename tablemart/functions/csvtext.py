@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 # unrolled loop: it never backtracks into a doubled quote and long quoted
 # fields do not make the regex engine recurse.
 _QUOTED = r'"(?>[^"]*(?:""[^"]*)*)'
-CSV_FIELD_PATTERN = rf',({_QUOTED}"[^,]*|{_QUOTED}$|[^,]*)'
+CSV_FIELD_PATTERN = rf',({_QUOTED}"[^,]*|{_QUOTED}\z|[^,]*)'
 _TERMINATED = rf'^{_QUOTED}"'
 # Groups of a terminated quoted field: the quoted text, then the text after it.
-_QUOTED_PARTS = r'^"((?>[^"]*(?:""[^"]*)*))"(.*)$'
+_QUOTED_PARTS = r'(?s)\A"((?>[^"]*(?:""[^"]*)*))"(.*)\z'
 
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -78,11 +78,3 @@ def parse_decimal_text(field: Column) -> Column:
     t = F.trim(field)
     value = F.when(t == NAN_TEXT, F.lit(float("nan"))).when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
     return F.when(~F.abs(value).eqNullSafe(F.lit(float("inf"))), value)
-
-
-def is_valid_integer_text(field: Column, type_name: str = "bigint") -> Column:
-    return parse_integer_text(field, type_name).isNotNull()
-
-
-def is_valid_decimal_text(field: Column) -> Column:
-    return parse_decimal_text(field).isNotNull()

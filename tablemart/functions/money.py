@@ -49,45 +49,40 @@ def round_money(value: Column | str, scale: int = 2) -> Column:
 # Money is summed as exact decimals: the total of a group then does not depend
 # on how its rows are partitioned or ordered, and half-cent averages round the
 # way they read (20.135 -> 20.14), not the way their binary double happens to
-# fall.  A NaN or infinite value makes the result follow the double arithmetic.
+# fall.  Values that no such decimal holds (NaN, infinities, 1e20 and above) are
+# summed as doubles and added to the exact sum, so every value counts once.
 MONEY_DECIMAL = "decimal(28,8)"
 
 
-def _nonfinite(value: Column) -> Column:
-    return F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
-
-
 def money_sum_parts(value: Column | str) -> dict[str, Column]:
-    """Mergeable aggregate parts of a money column: exact decimal sum, count
-    of non-NULL values, and whether any value is NaN or infinite (with the
-    plain double sum for that case)."""
+    """Mergeable aggregate parts of a money column: sum of the values that are
+    exact decimals, sum of all others, and count of non-NULL values."""
     v = _col(value)
-    return {
-        "dec_sum": F.sum(F.when(~_nonfinite(v), v.try_cast(MONEY_DECIMAL))),
-        "n": F.count(v),
-        "special": F.max(_nonfinite(v)),
-        "dbl_sum": F.sum(F.when(_nonfinite(v), v)),
-    }
+    exact = v.try_cast(MONEY_DECIMAL)
+    return {"dec_sum": F.sum(exact), "dbl_sum": F.sum(F.when(exact.isNull(), v)), "n": F.count(v)}
 
 
 def money_total(value: Column | str, scale: int = 2) -> Column:
     """Aggregate: sum rounded half up to ``scale`` decimals, NULL for no value."""
     p = money_sum_parts(value)
-    return money_total_from_parts(p["dec_sum"], p["special"], p["dbl_sum"], scale)
+    return money_total_from_parts(p["dec_sum"], p["dbl_sum"], scale)
 
 
 def money_mean(value: Column | str, scale: int = 2) -> Column:
     """Aggregate: average of the non-NULL values, rounded half up."""
     p = money_sum_parts(value)
-    return money_mean_from_parts(p["dec_sum"], p["n"], p["special"], p["dbl_sum"], scale)
+    return money_mean_from_parts(p["dec_sum"], p["dbl_sum"], p["n"], scale)
+
+
+def _with_doubles(dec_sum: Column, dbl_sum: Column) -> Column:
+    return dbl_sum + F.coalesce(dec_sum.cast("double"), F.lit(0.0))
 
 
-def money_total_from_parts(dec_sum: Column, special: Column, dbl_sum: Column, scale: int = 2) -> Column:
+def money_total_from_parts(dec_sum: Column, dbl_sum: Column, scale: int = 2) -> Column:
     exact = F.round(dec_sum, scale).cast("double")
-    return F.when(F.coalesce(special, F.lit(False)), dbl_sum + F.coalesce(dec_sum.cast("double"), F.lit(0.0))).otherwise(exact)
+    return F.when(dbl_sum.isNull(), exact).otherwise(_with_doubles(dec_sum, dbl_sum))
 
 
-def money_mean_from_parts(dec_sum: Column, n: Column, special: Column, dbl_sum: Column, scale: int = 2) -> Column:
+def money_mean_from_parts(dec_sum: Column, dbl_sum: Column, n: Column, scale: int = 2) -> Column:
     exact = F.round(F.try_divide(dec_sum, n), scale).cast("double")
-    inexact = (dbl_sum + F.coalesce(dec_sum.cast("double"), F.lit(0.0))) / n
-    return F.when(F.coalesce(special, F.lit(False)), inexact).otherwise(exact)
+    return F.when(dbl_sum.isNull(), exact).otherwise(_with_doubles(dec_sum, dbl_sum) / n)

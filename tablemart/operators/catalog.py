@@ -8,6 +8,8 @@ escaped; nothing from the caller is pasted into SQL unquoted.
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,13 +55,22 @@ def parse_columns(spark: SparkSession, columns: str | T.StructType) -> T.StructT
     """Parse a DDL column list (``name TYPE, ...``) with Spark's own parser.
 
     Commas inside type brackets do not separate columns and names may be
-    back-quoted.  Raises on an unknown type.
+    back-quoted.  Raises on an unknown type, and on text that is a type but no
+    column list, such as ``bigint`` or ``struct<a:int>``.
     """
     if isinstance(columns, T.StructType):
         return columns
     if not columns or not columns.strip():
         return T.StructType([])
-    return spark.createDataFrame([], columns).schema
+    parsed = spark.sparkContext._jvm.org.apache.spark.sql.types.StructType.fromDDL(columns)
+    return T.StructType.fromJson(json.loads(parsed.json()))
+
+
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """Whether the folder exists and holds anything, on any file system."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(folder) and len(fs.listStatus(folder)) > 0
 
 
 def _options_sql(options: Mapping[str, str]) -> str:
@@ -82,8 +93,8 @@ def drop_table(spark: SparkSession, database: str, table: str, purge_data: bool
     """Drop a table if present.
 
     A managed table's files go with it.  An external table keeps its files,
-    unless ``purge_data``: then every registered partition (or the whole
-    table, when unpartitioned) is first overwritten with no rows.
+    unless ``purge_data``: then every partition on storage, registered or not,
+    (or the whole table, when unpartitioned) is first overwritten with no rows.
     """
     name = qualified(database, table)
     if not table_exists(spark, database, table):
@@ -95,6 +106,7 @@ def drop_table(spark: SparkSession, database: str, table: str, purge_data: bool
         empty = spark.createDataFrame([], T.StructType([f for f in full.fields if f.name in data]))
         cols = ", ".join(quote_ident(c) for c in data)
         if parts:
+            recover_partitions(spark, database, table)
             for spec in partition_specs(spark, database, table):
                 clause = ", ".join(
                     f"{quote_ident(k)} = {'NULL' if v is None else quote_literal(v)}" for k, v in spec.items()
@@ -124,7 +136,10 @@ def create_table(
     (default when NULL), orc, textfile or json.  ``if_exists``: ``replace``
     drops an earlier table with its data first, ``keep`` leaves an existing
     table and its rows alone, ``error`` raises.  A ``location`` makes the
-    table external; it must not already hold files of another table.
+    table external; a folder with files that the replaced table did not own is
+    refused and left unchanged.  Without a location, files that something else
+    left at the default place are not touched either: the table then gets a
+    new folder beside them, so it always starts empty.
     """
     store = (storage or "parquet").strip().lower()
     if store not in STORAGE_PROVIDERS:
@@ -148,8 +163,17 @@ def create_table(
         return name
     if exists and if_exists == "error":
         raise CatalogError(f"table {database}.{table} exists")
+    replaced = _describe_extended(spark, database, table).get("Location") if exists else None
     if exists:
         drop_table(spark, database, table, purge_data=True)
+    if location:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        if _has_files(spark, location) and not (replaced and folder(replaced).toUri().getPath() == folder(location).toUri().getPath()):
+            raise CatalogError(f"{location} holds files of something else than {database}.{table}")
+    else:
+        default = f"{spark.catalog.getDatabase(quote_ident(database)).locationUri.rstrip('/')}/{table.lower()}"
+        if _has_files(spark, default):
+            location = f"{default}-{uuid.uuid4().hex[:12]}"
     cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in data.fields + parts.fields)
     options = dict(TEXTFILE_OPTIONS) if store == "textfile" else {}
     if parts.fields:

@@ -26,11 +26,11 @@ def duplicate_sale_rows(df: DataFrame, key: str = "sale_id", version: str = "loa
     """Every key carried by two or more rows, with repeat statistics.
 
     ``exact_repeats`` is rows minus distinct rows (all columns compared, NULL
-    equal to NULL and NaN equal to NaN, as Spark's grouping does).  The first
-    aggregation collapses exact copies map-side; the second works on the much
-    smaller set of distinct rows.
+    equal to NULL and NaN equal to NaN, as Spark's grouping does).  Rows are
+    shuffled once, by key; every grouping below keeps the key and so reuses
+    that layout.
     """
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = distinct_rows.groupBy(key).agg(
         F.sum("_copies").alias("row_count"),
         F.count_distinct(version).alias("versions"),

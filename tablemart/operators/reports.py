@@ -51,15 +51,28 @@ def region_stats(enriched: DataFrame) -> DataFrame:
     )
 
 
+def pair_stats(enriched: DataFrame) -> DataFrame:
+    """Per (category, region) pair that occurs: rows and revenue, in any order."""
+    return enriched.groupBy("category", "region").agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        money_total("total_sale_amount").alias("total_revenue"),
+    )
+
+
 def category_region_stats(enriched: DataFrame) -> DataFrame:
-    """Per (category, region) pair that occurs: rows and revenue."""
-    return (
-        enriched.groupBy("category", "region")
-        .agg(
-            F.count(F.lit(1)).alias("sale_count"),
-            money_total("total_sale_amount").alias("total_revenue"),
-        )
-        .orderBy(F.asc_nulls_first("category"), F.asc_nulls_first("region"))
+    """:func:`pair_stats` ordered by category and region."""
+    return pair_stats(enriched).orderBy(F.asc_nulls_first("category"), F.asc_nulls_first("region"))
+
+
+def daily_region_revenue(enriched: DataFrame) -> DataFrame:
+    """Per (sale_date, region) that occurs: rows, revenue and average amount.
+
+    Dates that don't parse form a group with a NULL date.
+    """
+    return enriched.groupBy("sale_date", "region").agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        money_total("total_sale_amount").alias("total_revenue"),
+        money_mean("total_sale_amount").alias("avg_sale_amount"),
     )
 
 

@@ -11,9 +11,12 @@ versions were batched, and applying any rows twice changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablemart import schemas
+from tablemart.operators import catalog
 from tablemart.operators.dedupe import latest_versions
+from tablemart.operators.partitions import overwrite_partitions
+from tablemart.session import ensure_checkpoint_dir
 
 
 def merge_latest(current: DataFrame | None, updates: DataFrame, key: str = "sale_id", version: str = "loaded_at") -> DataFrame:
@@ -42,11 +45,8 @@ def upsert_current(
     return spark.read.schema(merged.schema).parquet(snapshot_path)
 
 
-def read_snapshot(spark: SparkSession, snapshot_path: str) -> DataFrame:
-    return spark.read.schema(schemas.SALE_ROWS).parquet(snapshot_path)
-
-
 BUCKET_COLUMN = "key_bucket"
+WIDTH_PROPERTY = "upsert.keys_per_bucket"
 
 
 def upsert_into_table(
@@ -56,34 +56,34 @@ def upsert_into_table(
     updates: DataFrame,
     key: str = "sale_id",
     version: str = "loaded_at",
-    buckets: int = 64,
+    keys_per_bucket: int = 100_000,
 ) -> DataFrame:
-    """Merge ``updates`` into a current-state catalog table keyed by ``key``.
-
-    The table is partitioned by a hash bucket of the key, so an upsert reads
-    and rewrites only the buckets its rows fall in: the touched buckets of the
-    table (partition-pruned) and the updates are reduced to the latest version
-    per key, the result is checkpointed to the shared checkpoint folder (the
-    table is both read and written), and one dynamic partition overwrite
-    replaces those buckets.  Returns the table without the bucket column.
+    """Merge ``updates`` into a current-state catalog table with integer keys.
+
+    The table is partitioned by ranges of ``keys_per_bucket`` keys, so that an
+    upsert of keys that lie together, such as recent ones, reads and rewrites
+    few buckets.  The width is stored with the table when it is created, and
+    later calls use the stored one whatever they pass.  The touched buckets
+    and the updates are reduced to the latest version per key, the result is
+    checkpointed (the table is both read and written), and one dynamic
+    partition overwrite replaces those buckets.  Returns the table without the
+    bucket column.
     """
-    from pyspark.sql import functions as F
-
-    from tablemart.operators import catalog
-    from tablemart.operators.partitions import overwrite_partitions
-    from tablemart.session import ensure_checkpoint_dir
-
     cols = updates.columns
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    staged = updates.withColumn(BUCKET_COLUMN, bucket)
     name = catalog.qualified(database, table)
-    if not catalog.table_exists(spark, database, table):
-        catalog.create_table(spark, database, table, updates.schema, f"{BUCKET_COLUMN} INT")
-        merged = latest_versions(updates, key, version).withColumn(BUCKET_COLUMN, bucket)
-    else:
-        touched = staged.select(BUCKET_COLUMN).distinct()
-        current = spark.table(name).join(touched, BUCKET_COLUMN, "left_semi").select(*cols)
+    exists = catalog.table_exists(spark, database, table)
+    if exists:
+        keys_per_bucket = int(catalog.table_properties(spark, database, table)[WIDTH_PROPERTY])
+    bucket = F.floor(F.col(key) / F.lit(keys_per_bucket)).cast("bigint")
+    if exists:
+        # One number for each touched bucket, so that the scan lists only these.
+        touched = [r[0] for r in updates.select(bucket).distinct().collect()]
+        current = spark.table(name).where(F.col(BUCKET_COLUMN).isin(touched)).select(*cols)
         ensure_checkpoint_dir(spark)
         merged = merge_latest(current, updates, key, version).withColumn(BUCKET_COLUMN, bucket).checkpoint(eager=True)
+    else:
+        width = {WIDTH_PROPERTY: str(keys_per_bucket)}
+        catalog.create_table(spark, database, table, updates.schema, f"{BUCKET_COLUMN} BIGINT", properties=width)
+        merged = latest_versions(updates, key, version).withColumn(BUCKET_COLUMN, bucket)
     overwrite_partitions(spark, database, table, merged)
     return spark.table(name).select(*cols)

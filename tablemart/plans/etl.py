@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def etl_outputs(output: str) -> EtlOutputs:
 def pair_totals(enriched: DataFrame) -> DataFrame:
     """Mergeable partial statistics per (category, region).
 
-    Money parts are exact decimal sums plus NaN/infinity flags (see
+    Money parts are exact decimal sums and sums of all other values (see
     :func:`tablemart.functions.money.money_sum_parts`), so rolling them up
     gives exactly what a direct aggregation would.
     """
@@ -59,19 +60,16 @@ def _merged(prefix: str) -> list:
     return [
         F.sum(f"{prefix}_dec_sum").alias(f"{prefix}_dec_sum"),
         F.sum(f"{prefix}_n").alias(f"{prefix}_n"),
-        F.max(f"{prefix}_special").alias(f"{prefix}_special"),
         F.sum(f"{prefix}_dbl_sum").alias(f"{prefix}_dbl_sum"),
     ]
 
 
 def _total(prefix: str):
-    return money_total_from_parts(F.col(f"{prefix}_dec_sum"), F.col(f"{prefix}_special"), F.col(f"{prefix}_dbl_sum"))
+    return money_total_from_parts(F.col(f"{prefix}_dec_sum"), F.col(f"{prefix}_dbl_sum"))
 
 
 def _mean(prefix: str):
-    return money_mean_from_parts(
-        F.col(f"{prefix}_dec_sum"), F.col(f"{prefix}_n"), F.col(f"{prefix}_special"), F.col(f"{prefix}_dbl_sum")
-    )
+    return money_mean_from_parts(F.col(f"{prefix}_dec_sum"), F.col(f"{prefix}_dbl_sum"), F.col(f"{prefix}_n"))
 
 
 def summaries_from_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -211,6 +209,17 @@ def published_table_report(spark: SparkSession, database: str) -> DataFrame:
     return result
 
 
+def published_partition_counts(spark: SparkSession, database: str) -> DataFrame:
+    """Rows of every partition of the published tables, and of those without
+    partitions; a key that a table is not partitioned by is NULL."""
+    frames = []
+    for table, _schema, parts, _suffix in PUBLISHED_TABLES:
+        keys = [F.col(k) if k in parts else F.lit(None).cast("string").alias(k) for k in DETAIL_KEYS]
+        counts = spark.table(catalog.qualified(database, table)).groupBy(*parts).agg(F.count(F.lit(1)).alias("row_count"))
+        frames.append(counts.select(F.lit(table).alias("table_name"), *keys, "row_count"))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def inspect_table(spark: SparkSession, database: str, table: str, n: int = 5) -> dict[str, DataFrame]:
     """A table's row count, columns, sample rows and partition listing."""
     from tablemart.operators.reports import row_count
@@ -229,11 +238,14 @@ def inspect_table(spark: SparkSession, database: str, table: str, n: int = 5) ->
 
 def inspection_summary(spark: SparkSession, database: str, tables: list[str], n: int = 5) -> DataFrame:
     """One row per table: rows, columns, partition columns, registered
-    partitions and the size of an ``n``-row preview (``min(n, rows)``)."""
+    partitions and how many rows a preview of ``n`` rows reads."""
+    from tablemart.operators.topk import preview_rows
+
     frames = []
     for table in tables:
         cols = catalog.describe_columns(spark, database, table)
         has_parts = any(c["is_partition"] for c in cols)
+        preview = len(preview_rows(spark.table(catalog.qualified(database, table)), n).collect())
         n_parts = catalog.show_partitions(spark, database, table).count() if has_parts else 0
         frames.append(
             spark.table(catalog.qualified(database, table)).agg(
@@ -242,7 +254,7 @@ def inspection_summary(spark: SparkSession, database: str, tables: list[str], n:
                 F.lit(len(cols)).alias("column_count"),
                 F.lit(sum(1 for c in cols if c["is_partition"])).alias("partition_column_count"),
                 F.lit(n_parts).cast("bigint").alias("partition_count"),
-                F.least(F.count(F.lit(1)), F.lit(n).cast("bigint")).alias("preview_rows"),
+                F.lit(preview).cast("bigint").alias("preview_rows"),
             )
         )
     out = frames[0]
@@ -277,7 +289,9 @@ def sales_report(spark: SparkSession, database: str, category: str = "Electronic
 
 
 def ranked_report_sections(report: dict[str, DataFrame]) -> DataFrame:
-    """The two top-k sections of :func:`sales_report` as one ranked frame."""
+    """All sections of :func:`sales_report` as one frame, ranked within each:
+    summaries by their keys, top-k lists by value.  ``quantity`` is the number
+    of sales where a summary has no units."""
     from pyspark.sql import Window
 
     sales = report["top_sales_in_category"]
@@ -302,4 +316,21 @@ def ranked_report_sections(report: dict[str, DataFrame]) -> DataFrame:
         F.col("total_revenue").alias("amount"),
         F.col("total_quantity").alias("quantity"),
     )
-    return a.unionByName(b)
+
+    def summary(name: str, keys: tuple[str, ...], quantity: str) -> DataFrame:
+        order = [F.asc_nulls_first(c) for c in (*keys, quantity, "total_revenue")]
+        return report[name].select(
+            F.lit(name).alias("section"),
+            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+            F.lit(None).cast("string").alias("product_name"),
+            *[F.col(k) if k in keys else F.lit(None).cast("string").alias(k) for k in DETAIL_KEYS],
+            F.col("total_revenue").alias("amount"),
+            F.col(quantity).alias("quantity"),
+        )
+
+    summaries = [
+        summary("category_stats", ("category",), "total_quantity"),
+        summary("region_stats", ("region",), "sale_count"),
+        summary("category_region_stats", DETAIL_KEYS, "sale_count"),
+    ]
+    return reduce(DataFrame.unionByName, [*summaries, a, b])

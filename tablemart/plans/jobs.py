@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemart import schemas
+from tablemart.functions.csvtext import csv_fields
 from tablemart.functions.specs import parse_spec, spec_predicate
 from tablemart.operators import catalog, dedupe, layout, reports, topk
+from tablemart.operators.dedupe import latest_versions
 from tablemart.operators.enrich import enrich_sales as _enrich
 from tablemart.operators.enrich import filter_equals, published_detail
 from tablemart.operators.partitions import load_partition, partition_counts, table_rows
@@ -25,7 +27,7 @@ from tablemart.operators.upsert import upsert_into_table
 from tablemart.plans import definitions, etl, monthly
 from tablemart.session import Workspace
 from tablemart.sources import landed
-from tablemart.sources.files import land_csv, read_csv, read_json, read_table_files, write_files
+from tablemart.sources.files import from_rows, land_csv, read_csv, read_json, read_table_files, table_path, write_files
 
 log = logging.getLogger(__name__)
 
@@ -183,7 +185,7 @@ def upsert_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category statistics over the latest version of every sale."""
-    return reports.category_stats(_enrich(upsert_sale_corrections(spark, data_dir)))
+    return reports.category_stats(_enrich(latest_versions(sale_rows(spark, data_dir))))
 
 
 # ----------------------------------------------------------- landed lines
@@ -231,10 +233,7 @@ def cluster_by_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash-cluster enriched sales on (category, region); report the layout."""
     keys = list(etl.DETAIL_KEYS)
     clustered = layout.cluster_by_keys(enriched_sales(spark, data_dir), keys)
-    # The requested count; adaptive execution may merge small partitions, and
-    # layout.partition_count(clustered) gives the final number at the cost of
-    # running the shuffle.
-    log.info("clustered sales on %s into up to %s partitions", keys, spark.conf.get("spark.sql.shuffle.partitions"))
+    log.info("clustered sales on %s into %s partitions", keys, layout.partition_count(clustered))
     return layout.partition_layout(clustered, keys)
 
 
@@ -264,7 +263,7 @@ def write_summary_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_category_partitioned_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the pair summary under category folders, without redistributing; read it back."""
     ws = Workspace(spark, "catsummary")
-    summary = category_region_stats(spark, data_dir).select("region", "sale_count", "total_revenue", "category")
+    summary = reports.pair_stats(enriched_sales(spark, data_dir)).select("region", "sale_count", "total_revenue", "category")
     path = write_files(summary, ws.path("category_region_stats"), fmt="json", partition_by=["category"])
     return etl.read_category_region_summary(spark, path)
 
@@ -320,7 +319,8 @@ def inspect_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the sales job's outputs, then run the top-5 reports on them."""
+    """Publish the sales job's outputs, then report its three summaries
+    and the top-5 lists from them."""
     _ws, db, _out = _published(spark, data_dir, "report")
     return etl.ranked_report_sections(etl.sales_report(spark, db))
 
@@ -365,10 +365,15 @@ def recover_new_partitions(spark: SparkSession, data_dir: str, cutoff: str = "20
     return _pair_counts(spark.table(catalog.qualified(db, "sales_transformed")))
 
 
-def sql_over_temp_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expose enriched sales as a session view and run SQL text over it."""
-    view = catalog.create_temp_view(enriched_sales(spark, data_dir), "sales_transformed_temp_view")
-    return catalog.run_sql(spark, f"SELECT price_category, COUNT(*) AS n FROM {view} GROUP BY price_category")
+def sql_over_temp_view(
+    spark: SparkSession,
+    data_dir: str,
+    statement: str = "SELECT price_category, COUNT(*) AS n FROM sales_transformed_temp_view GROUP BY price_category",
+) -> DataFrame:
+    """Run a SQL statement over the enriched sales, which it finds under the
+    name ``sales_transformed_temp_view``."""
+    catalog.create_temp_view(enriched_sales(spark, data_dir), "sales_transformed_temp_view")
+    return catalog.run_sql(spark, statement)
 
 
 # ---------------------------------------------------------- definitions
@@ -516,7 +521,8 @@ def _load(spark: SparkSession, data_dir: str, overwrite: bool, spec: str, file_p
     files = read_table_files(spark, data_dir, "load_files")
     path = file_path or _first_file(files)
     staged = files.where(F.col("file_path") == path)
-    load_partition(spark, db, SAMPLE_TABLE, spec, staged, overwrite=overwrite)
+    rows = load_partition(spark, db, SAMPLE_TABLE, spec, staged, overwrite=overwrite)
+    log.info("partition %s holds %s rows after the load", spec, rows)
     return table_rows(spark, db, SAMPLE_TABLE)
 
 
@@ -579,6 +585,56 @@ def partition_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def money_rounding_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, revenue and average sale per day and region, rounded half up."""
+    return reports.daily_region_revenue(enriched_sales(spark, data_dir))
+
+
+def csv_quoting_corner_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of CSV lines with unusual quotes, one row per field."""
+    lines = spark.read.schema("line_id BIGINT, line STRING").parquet(table_path(data_dir, "quoted_lines"))
+    fields = lines.where("line <> ''").select("line_id", F.posexplode(csv_fields("line")).alias("at", "field"))
+    return fields.select("line_id", (F.col("at") + 1).alias("position"), "field")
+
+
+LITERAL_ROWS = {
+    (2024, 1): [(1, "Widget A", 100.50, "2024-01-05"), (2, "Widget B", 250.00, "2024-01-10"), (3, "Widget C", 89.99, "2024-01-15")],
+    (2024, 2): [(4, "Widget D", 175.25, "2024-02-03"), (5, "Widget E", 320.00, "2024-02-14")],
+}
+
+
+def insert_literal_rows(spark: SparkSession, data_dir: str, rows: dict[tuple[int, int], list[tuple]] = LITERAL_ROWS) -> DataFrame:
+    """Replace partitions of the monthly table with literal rows, all in one
+    write, so that a value that fits no column leaves the table unchanged."""
+    _ws, db = _monthly_table(spark, "literals")
+    monthly.fill_by_partition(spark, db, SAMPLE_TABLE, monthly_rows(spark, data_dir))
+    literals = from_rows(spark, [(*r, *part) for part, listed in rows.items() for r in listed], schemas.MONTHLY)
+    return monthly.seed_monthly_table(spark, db, SAMPLE_TABLE, literals)
+
+
+def load_requests_late_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply a log of dated loads to an empty monthly table by request time."""
+    log_schema = "request_id BIGINT, requested_at TIMESTAMP, file_path STRING, year INT, month INT, overwrite BOOLEAN"
+    loads = spark.read.schema(log_schema).parquet(table_path(data_dir, "dated_loads"))
+    _ws, db = _monthly_table(spark, "dated")
+    rows = monthly.rows_after_loads(loads, read_table_files(spark, data_dir, "load_files"))
+    monthly.fill_by_partition(spark, db, SAMPLE_TABLE, rows)
+    return table_rows(spark, db, SAMPLE_TABLE)
+
+
+def publish_twice_is_stable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales job three times into the same places, first with
+    category and region exchanged, and count the rows of every partition."""
+    ws = Workspace(spark, "republish")
+    db = ws.create_database("sales")
+    sales = sale_rows(spark, data_dir)
+    exchanged = sales.withColumns({"category": F.col("region"), "region": F.col("category")})
+    for rows in (exchanged, sales, sales):
+        out = etl.run_sales_etl(spark, rows, ws.path("sales"))
+        etl.publish_sales_tables(spark, out.detail, db)
+    return etl.published_partition_counts(spark, db)
+
+
 def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions of both monthly tables after the loads, with row counts."""
     db, _ = _loaded_tables(spark, data_dir, "listparts")

@@ -250,6 +250,19 @@ def existing_partition_counts(spark: SparkSession, targets: Mapping[tuple[str, s
     return out.select("target", *PARTITION_KEYS, "n")
 
 
+def rows_after_loads(loads: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of an empty monthly table after a log of whole-file loads.
+
+    Loads apply by ``requested_at``, then ``request_id``.  An overwrite undoes
+    all earlier loads of its partition, so what remains is the last overwrite
+    and the appends after it; a file without rows adds none.
+    """
+    order = F.struct("requested_at", "request_id")
+    last = loads.where("overwrite").groupBy(*PARTITION_KEYS).agg(F.max(order).alias("last_overwrite"))
+    live = loads.join(last, list(PARTITION_KEYS), "left").where(F.col("last_overwrite").isNull() | (order >= F.col("last_overwrite")))
+    return live.select("file_path", *PARTITION_KEYS).join(files, "file_path").select(*[f.name for f in schemas.MONTHLY.fields])
+
+
 def _split_name(phys: str) -> tuple[str, str]:
     db, table = phys.split("`.`")
     return db.lstrip("`"), table.rstrip("`")

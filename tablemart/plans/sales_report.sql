@@ -1,5 +1,5 @@
--- Top five Electronics sales and top five products, as read through the
--- published tables (where '' partition values read back as NULL).
+-- The three summaries, the top five Electronics sales and the top five
+-- products, as read through the published tables (where '' partition values read back as NULL).
 WITH enriched AS (
     SELECT sale_id, product_name, category, price, quantity,
            CASE WHEN regexp_full_match(sale_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
@@ -26,7 +26,27 @@ WITH enriched AS (
     FROM published GROUP BY product_name, category
     ORDER BY total_revenue DESC NULLS LAST, product_name NULLS FIRST, category NULLS FIRST
     LIMIT 5
+), cents AS (
+    SELECT category, region, quantity,
+           total_sale_amount AS amount FROM enriched
+), summaries AS (
+    SELECT 'category_stats' AS section, category, CAST(NULL AS VARCHAR) AS region, CAST(sum(quantity) AS BIGINT) AS quantity,
+           CASE WHEN isnan(sum(amount)) THEN sum(amount) ELSE CAST(round(CAST(sum(amount) AS DECIMAL(38, 10)), 2) AS DOUBLE) END AS amount
+    FROM cents GROUP BY category
+    UNION ALL
+    SELECT 'region_stats', NULL, region, count(*),
+           CASE WHEN isnan(sum(amount)) THEN sum(amount) ELSE CAST(round(CAST(sum(amount) AS DECIMAL(38, 10)), 2) AS DOUBLE) END
+    FROM cents GROUP BY region
+    UNION ALL
+    SELECT 'category_region_stats', nullif(category, ''), region, count(*),
+           CASE WHEN isnan(sum(amount)) THEN sum(amount) ELSE CAST(round(CAST(sum(amount) AS DECIMAL(38, 10)), 2) AS DOUBLE) END
+    FROM cents GROUP BY category, region
 )
+SELECT section,
+       CAST(row_number() OVER (PARTITION BY section ORDER BY category NULLS FIRST, region NULLS FIRST, quantity NULLS FIRST, amount NULLS FIRST) AS INTEGER) AS rank,
+       CAST(NULL AS VARCHAR) AS product_name, category, region, amount, quantity
+FROM summaries
+UNION ALL
 SELECT 'top_sales_in_category' AS section,
        CAST(row_number() OVER (ORDER BY total_sale_amount DESC NULLS LAST, product_name NULLS FIRST, price NULLS FIRST,
                                         quantity NULLS FIRST, region NULLS FIRST) AS INTEGER) AS rank,

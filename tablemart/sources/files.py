@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# CSV options under which every string survives a write and read unchanged:
-# NULL is written as an unquoted empty field and '' as a quoted one (""),
+# CSV options under which every string survives a write and read unchanged,
+# line breaks included: NULL is written as an unquoted empty field and '' as a quoted one (""),
 # quotes are doubled, and leading or trailing spaces are kept.
 CSV_ROUND_TRIP_OPTIONS = {
     "sep": ",",
@@ -64,9 +64,11 @@ def read_csv(
     """Headed CSV with a declared, positional schema and no inference.
 
     PERMISSIVE mode keeps every line: bad fields become NULL, short rows are
-    padded and extra fields dropped.
+    padded and extra fields dropped.  A quoted field may hold line breaks, so a
+    file is read by one task; :func:`land_csv` limits the size of files.
     """
     opts = {
+        "multiLine": "true",
         **CSV_ROUND_TRIP_OPTIONS,
         "nullValue": CSV_READ_NULL_MARKER,
         "header": str(header).lower(),
@@ -140,13 +142,14 @@ def write_files(
     return path
 
 
-def land_csv(df: DataFrame, path: str, mode: str = "error") -> str:
+def land_csv(df: DataFrame, path: str, mode: str = "error", max_records_per_file: int = 1_000_000) -> str:
     """Land rows as a headed CSV dataset (one header line per file).
 
     ``mode="error"`` refuses an existing folder and leaves it unchanged;
     ``"overwrite"`` replaces it.
     """
-    return write_files(df, path, fmt="csv", mode=mode, options={**CSV_ROUND_TRIP_OPTIONS, "header": "true"})
+    options = {**CSV_ROUND_TRIP_OPTIONS, "header": "true"}
+    return write_files(df, path, fmt="csv", mode=mode, max_records_per_file=max_records_per_file, options=options)
 
 
 def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructType | str) -> DataFrame:

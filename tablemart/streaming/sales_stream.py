@@ -16,6 +16,10 @@ from tablemart.functions.money import money_sum_parts, money_total_from_parts
 from tablemart.operators.enrich import enrich_sales, published_detail
 from tablemart.sources import landed
 
+# The file source passes over files much older than the newest one it has seen.
+# Files can land late by any time, so no age is too old.
+NO_MAX_AGE = {"maxFileAge": "36500d"}
+
 LANDED_LINES_SCHEMA = "line_id BIGINT, file_path STRING, line_no INT, line STRING, landed_at TIMESTAMP"
 
 
@@ -26,7 +30,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 
 def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.SALE_ROWS)
+    reader = spark.readStream.schema(schemas.SALE_ROWS).options(**NO_MAX_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source)
@@ -41,18 +45,19 @@ def start_sales_etl_stream(
     interval: str | None = None,
     max_files_per_trigger: int | None = None,
     cluster: bool = True,
+    spread: int = 8,
 ) -> StreamingQuery:
     """Enrich arriving sales rows and append them to the partitioned detail.
 
-    With ``cluster`` each micro-batch is hash-distributed on the folder keys
-    first, so it adds one file per folder instead of one per input split and
-    folder; ``max_files_per_trigger`` bounds how much one batch (and so one
-    task) receives.  The file sink commits each batch's files in its own log,
+    With ``cluster`` each micro-batch is hash-distributed on the folder keys and
+    on one of ``spread`` groups of sales first, so it adds at most that many
+    files per folder, and a folder with very many rows is written by several
+    tasks.  The file sink commits each batch's files in its own log,
     so a batch re-run after a failure never leaves duplicate rows for readers.
     """
     rows = published_detail(enrich_sales(sales_stream(spark, source, max_files_per_trigger)))
     if cluster:
-        rows = rows.repartition("category", "region")
+        rows = rows.repartition("category", "region", F.pmod(F.hash("product_name", "sale_date"), F.lit(spread)))
     writer = (
         rows.writeStream.format("json")
         .partitionBy("category", "region")
@@ -94,9 +99,7 @@ def start_pair_totals_stream(
             "category",
             "region",
             F.col("sale_count").cast("bigint"),
-            money_total_from_parts(
-                F.col("revenue_dec_sum"), F.col("revenue_special"), F.col("revenue_dbl_sum")
-            ).alias("total_revenue"),
+            money_total_from_parts(F.col("revenue_dec_sum"), F.col("revenue_dbl_sum")).alias("total_revenue"),
         )
         out.write.mode("overwrite").parquet(totals)
 
@@ -126,7 +129,7 @@ def start_landed_ingest_stream(
     logged before it runs) and overwrites its own folder, so every file's
     lines are stored exactly once.
     """
-    reader = spark.readStream.schema(LANDED_LINES_SCHEMA)
+    reader = spark.readStream.schema(LANDED_LINES_SCHEMA).options(**NO_MAX_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     lines = reader.parquet(source)

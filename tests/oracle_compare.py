@@ -15,6 +15,7 @@ TABLES = (
     "load_files",
     "load_requests",
     "table_defs",
+    "dated_loads",
 )
 
 

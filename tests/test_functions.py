@@ -137,3 +137,19 @@ def test_spec_column_agrees_with_python_parser(spark, specs):
         except InvalidPartitionSpec:
             expected = (False, None, None)
         assert (r.v, r.y, r.m) == expected, spec
+
+
+def test_fields_of_oddly_quoted_lines(spark):
+    from tablemart.functions.csvtext import csv_fields
+
+    # Made-up lines with quotes that most files don't have.
+    cases = {
+        '"a"b,c': ["ab", "c"],
+        '"a"b"c,d': ['ab"c', "d"],
+        '"a,b': ["a,b"],
+        'x"a,b"': ['x"a', 'b"'],
+        'a,"b"\r': ["a", "b\r"],
+        '"",': ["", ""],
+    }
+    rows = spark.createDataFrame([(k,) for k in cases], "line string").select("line", csv_fields("line").alias("f")).collect()
+    assert {r.line: r.f for r in rows} == cases

@@ -1,6 +1,7 @@
 """Streaming jobs survive a stop and restart without loss or duplication."""
 
 import datetime
+import os
 
 from pyspark.sql import functions as F
 
@@ -88,3 +89,17 @@ def test_streaming_landed_ingest_each_file_once(spark, tmp_path):
     q = sorted(map(tuple, ss.read_ingested_quarantine(spark, out).collect()))
     assert q == sorted(map(tuple, landed.quarantine_landed_lines(df).collect()))
     assert len(q) == 4
+
+
+def test_files_of_any_age_are_read(spark, tmp_path):
+    rows = _sales(spark).limit(30)
+    src, detail, cp = tmp_path / "src", str(tmp_path / "detail"), str(tmp_path / "cp")
+    rows.coalesce(1).write.parquet(str(src))
+    _run(ss.start_sales_etl_stream(spark, str(src), detail, cp))
+    before = set(src.glob("*.parquet"))
+    rows.coalesce(1).write.mode("append").parquet(str(src))
+    (late,) = set(src.glob("*.parquet")) - before
+    ten_days_ago = datetime.datetime.now().timestamp() - 10 * 86400
+    os.utime(late, (ten_days_ago, ten_days_ago))
+    _run(ss.start_sales_etl_stream(spark, str(src), detail, cp))
+    assert etl.read_detail(spark, detail).count() == 60

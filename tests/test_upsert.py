@@ -47,12 +47,26 @@ def test_table_upsert_rewrites_only_touched_buckets(spark, odd_dir):
 
     rows = read_table_files(spark, odd_dir, "sale_rows")
     cut = F.lit(datetime.datetime(2025, 1, 1))
-    upsert_into_table(spark, "ups_db", "current_sales", rows.where(F.col("loaded_at") < cut), buckets=16)
-    upsert_into_table(spark, "ups_db", "current_sales", rows.where(F.col("loaded_at") >= cut), buckets=16)
-    result = upsert_into_table(spark, "ups_db", "current_sales", rows, buckets=16)
+    upsert_into_table(spark, "ups_db", "current_sales", rows.where(F.col("loaded_at") < cut), keys_per_bucket=50)
+    upsert_into_table(spark, "ups_db", "current_sales", rows.where(F.col("loaded_at") >= cut), keys_per_bucket=50)
+    result = upsert_into_table(spark, "ups_db", "current_sales", rows, keys_per_bucket=50)
     assert sorted(map(repr, result.collect())) == sorted(map(repr, latest_versions(rows).collect()))
     one = rows.where(F.col("sale_id") == rows.agg(F.min("sale_id")).first()[0])
     buckets_before = {r[BUCKET_COLUMN]: r.n for r in spark.table("ups_db.current_sales").groupBy(BUCKET_COLUMN).agg(F.count("*").alias("n")).collect()}
-    upsert_into_table(spark, "ups_db", "current_sales", one, buckets=16)
+    upsert_into_table(spark, "ups_db", "current_sales", one, keys_per_bucket=50)
     buckets_after = {r[BUCKET_COLUMN]: r.n for r in spark.table("ups_db.current_sales").groupBy(BUCKET_COLUMN).agg(F.count("*").alias("n")).collect()}
     assert buckets_after == buckets_before
+
+
+def test_table_keeps_its_own_bucket_width(spark):
+    from tablemart.operators.upsert import BUCKET_COLUMN, upsert_into_table
+
+    # Made-up versions of 40 sales, then later versions of five of them.
+    first = spark.range(40).select(F.col("id").alias("sale_id"), F.lit(1).alias("quantity"), F.lit(1).alias("loaded_at"))
+    later = first.where("sale_id < 5").withColumn("quantity", F.lit(2)).withColumn("loaded_at", F.lit(2))
+    upsert_into_table(spark, "width_db", "current_sales", first, keys_per_bucket=10)
+    files = {r.f for r in spark.table("width_db.current_sales").where(f"{BUCKET_COLUMN} > 0").select(F.input_file_name().alias("f")).collect()}
+    merged = upsert_into_table(spark, "width_db", "current_sales", later, keys_per_bucket=3)
+    assert merged.count() == 40 and merged.where("quantity = 2").count() == 5
+    after = {r.f for r in spark.table("width_db.current_sales").where(f"{BUCKET_COLUMN} > 0").select(F.input_file_name().alias("f")).collect()}
+    assert after == files
