@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tablemart.llm.alignment import align
 from tablemart.llm.columns import column, union_all
@@ -242,6 +243,8 @@ def find_passages(
     ids = rows.schema["doc_id"].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
     schema = f"doc_id {ids[0]}, item_id {ids[1]}, start bigint, end bigint, distance int"
 
+    item_type = to_arrow_type(benchmark.schema[item_id].dataType)
+
     def searcher(items: list, index: BenchmarkIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -255,7 +258,7 @@ def find_passages(
                         spans.append(characters_before(data, int(offsets[row]), edges).tolist())
                     columns = [
                         part.column("doc_id").take(pa.array([h[0] for h in hits], pa.int64())),
-                        pa.array([items[h[1]] for h in hits]),
+                        pa.array([items[h[1]] for h in hits], item_type),
                         pa.array([s[0] for s in spans], pa.int64()),
                         pa.array([s[1] for s in spans], pa.int64()),
                         pa.array([h[4] for h in hits], pa.int32()),

@@ -137,7 +137,7 @@ def _group_links(max_bits: int, limit: int):
             right.append(b)
         left, right = np.concatenate(left), np.concatenate(right)
         none = np.zeros(len(left), np.uint64)
-        yield table(none, none, left, right)
+        yield table(none, none, np.minimum(left, right), np.maximum(left, right))
         for k in np.flatnonzero(sizes > limit):
             part = slice(edges[k], edges[k + 1])
             yield table(key[part], rest[part], fp[part], None)
