@@ -38,14 +38,27 @@ def _join(base: str, *parts: str) -> str:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Shared folder for intermediate data: ``spark.checkpoint.dir`` if set."""
+    """Shared folder for intermediate data: ``spark.checkpoint.dir`` if set.
+
+    Without that setting the warehouse serves, unless the session runs on a
+    cluster and the warehouse is a local folder, which executors on other
+    machines would not share: then this raises.
+    """
     cp = spark.conf.get("spark.checkpoint.dir", None)
     if cp:
         return cp.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    check_shared(spark.sparkContext.master, warehouse)
     return _join(warehouse, "_tablemart")
 
 
+def check_shared(master: str, folder: str) -> None:
+    """Raise if a cluster's executors can't share the folder."""
+    on_one_machine = master.startswith("local")
+    if not on_one_machine and re.match(r"(file:|/|[^:]*$)", folder):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all executors share; {folder} is local to one machine")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``DataFrame.checkpoint`` usable, keeping a directory already set."""
     sc = spark.sparkContext
