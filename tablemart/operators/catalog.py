@@ -171,7 +171,7 @@ def create_table(
         if _has_files(spark, location) and not (replaced and folder(replaced).toUri().getPath() == folder(location).toUri().getPath()):
             raise CatalogError(f"{location} holds files of something else than {database}.{table}")
     else:
-        default = f"{spark.catalog.getDatabase(quote_ident(database)).locationUri.rstrip('/')}/{table.lower()}"
+        default = f"{database_location(spark, database)}/{table.lower()}"
         if _has_files(spark, default):
             location = f"{default}-{uuid.uuid4().hex[:12]}"
     cols = ", ".join(f"{quote_ident(f.name)} {f.dataType.simpleString()}" for f in data.fields + parts.fields)
@@ -246,6 +246,16 @@ def _describe_extended(spark: SparkSession, database: str, table: str) -> dict[s
     return out
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    """Folder that holds the table's files."""
+    return _describe_extended(spark, database, table)["Location"].rstrip("/")
+
+
+def database_location(spark: SparkSession, database: str) -> str:
+    """Folder for tables of the database that name none."""
+    return spark.catalog.getDatabase(quote_ident(database)).locationUri.rstrip("/")
+
+
 def table_storage(spark: SparkSession, database: str, table: str) -> str:
     provider = _describe_extended(spark, database, table).get("Provider", "").lower()
     return PROVIDER_STORAGE.get(provider, provider)

@@ -22,6 +22,8 @@ from tablemart.operators.catalog import (
     data_columns,
     partition_columns,
     qualified,
+    quote_ident,
+    table_type,
 )
 
 
@@ -152,6 +154,26 @@ def add_partitions(spark: SparkSession, database: str, table: str, specs: list[M
     spark.sql(f"ALTER TABLE {qualified(database, table)} ADD IF NOT EXISTS {clauses}")
 
 
+def empty_partitions(spark: SparkSession, database: str, table: str, specs: list[Mapping[str, int | None]]) -> None:
+    """Remove all rows of some partitions, which stay registered.
+
+    A managed table loses the files with the partitions, so dropping them all
+    and adding them again takes two catalog calls and no job.  An external
+    table would keep the files; there each partition is overwritten.
+    """
+    if not specs:
+        return
+    name = qualified(database, table)
+    clauses = ["PARTITION (" + ", ".join(f"{quote_ident(k)} = {'NULL' if v is None else int(v)}" for k, v in s.items()) + ")" for s in specs]
+    if table_type(spark, database, table) == "MANAGED":
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(clauses)}")
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+        return
+    none = spark.table(name).select(*data_columns(spark, database, table)).limit(0)
+    for clause in clauses:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} {clause} SELECT * FROM {{src}}", src=none)
+
+
 def table_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
     return spark.table(qualified(database, table))
 

@@ -22,9 +22,10 @@ from tablemart.operators import catalog, dedupe, layout, reports, topk
 from tablemart.operators.dedupe import latest_versions
 from tablemart.operators.enrich import enrich_sales as _enrich
 from tablemart.operators.enrich import filter_equals, published_detail
+from tablemart.operators.migrate import migrate_table
 from tablemart.operators.partitions import load_partition, partition_counts, table_rows
 from tablemart.operators.upsert import upsert_into_table
-from tablemart.plans import definitions, etl, monthly
+from tablemart.plans import clean, definitions, etl, monthly, refresh
 from tablemart.session import Workspace
 from tablemart.sources import landed
 from tablemart.sources.files import from_rows, land_csv, read_csv, read_json, read_table_files, table_path, write_files
@@ -635,6 +636,37 @@ def publish_twice_is_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.published_partition_counts(spark, db)
 
 
+def publish_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current, usable sales with one spelling per category and region."""
+    ws = Workspace(spark, "clean")
+    out = clean.publish_clean_sales(spark, sale_rows(spark, data_dir), ws.path("sales"))
+    return etl.read_detail(spark, out.detail)
+
+
+def refresh_monthly_sales(spark: SparkSession, data_dir: str, cutoff: str = "2025-01-01T00:00:00Z") -> DataFrame:
+    """Fill a monthly table with the sales loaded before an instant, then
+    refresh it with the later ones."""
+    ws = Workspace(spark, "refresh")
+    db = ws.create_database("sales")
+    sales = sale_rows(spark, data_dir)
+    early = F.col("loaded_at") < F.to_timestamp(F.lit(cutoff))
+    refresh.refresh_monthly_sales(spark, db, MONTHLY_TABLE, sales.where(early))
+    return refresh.refresh_monthly_sales(spark, db, MONTHLY_TABLE, sales.where(~early))
+
+
+def migrate_table_definition(
+    spark: SparkSession,
+    data_dir: str,
+    columns: str = "id BIGINT, product_name STRING, amount DOUBLE, sale_date DATE, region STRING",
+    renamed: dict[str, str] = {"product_name": "product"},
+    storage: str = "parquet",
+) -> DataFrame:
+    """Move the monthly table from ORC to a new definition, with all its rows."""
+    ws, db = _monthly_table(spark, "migrate", "orc")
+    monthly.fill_by_partition(spark, db, SAMPLE_TABLE, monthly_rows(spark, data_dir))
+    return migrate_table(spark, db, SAMPLE_TABLE, columns, ws.path("unconverted"), renamed, storage)
+
+
 def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions of both monthly tables after the loads, with row counts."""
     db, _ = _loaded_tables(spark, data_dir, "listparts")

@@ -37,7 +37,7 @@ from tablemart.operators import catalog
 from tablemart.operators.partitions import (
     add_partitions,
     append_rows,
-    insert_overwrite_partition,
+    empty_partitions,
     overwrite_partitions,
     table_rows,
 )
@@ -276,10 +276,8 @@ def _write_target(spark: SparkSession, phys: str, parts: list, live: DataFrame)
     if any(not r.replace and r.final_rows for r in parts):
         append_rows(spark, db, table, rows.where(~F.col("replace")))
     add_partitions(spark, db, table, [{"year": r.year, "month": r.month} for r in parts])
-    empty = spark.createDataFrame([], schemas.MONTHLY_DATA)
-    for r in parts:
-        if r.overwritten and not r.final_rows:
-            insert_overwrite_partition(spark, db, table, {"year": r.year, "month": r.month}, empty)
+    emptied = [{"year": r.year, "month": r.month} for r in parts if r.overwritten and not r.final_rows]
+    empty_partitions(spark, db, table, emptied)
 
 
 def apply_partition_loads(
