@@ -89,6 +89,18 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(qualified(database, table))
 
 
+def overwrite_with_nothing(spark: SparkSession, database: str, table: str, folders: Sequence[str]) -> None:
+    """Overwrite folders of a table, named as its partition listing names
+    them, with no rows.  This also reaches partitions whose value is NULL,
+    which no ``INSERT`` into a typed partition can name."""
+    place, schema = table_location(spark, database, table), "value INT, part INT"
+    for folder in folders:
+        # An empty partitioned write leaves no data file, whatever the format.
+        none = spark.createDataFrame([], schema).write.partitionBy("part").option("partitionOverwriteMode", "static")
+        none.parquet(f"{place}/{folder}".rstrip("/"), mode="overwrite")
+    spark.catalog.refreshTable(qualified(database, table))
+
+
 def drop_table(spark: SparkSession, database: str, table: str, purge_data: bool = False) -> None:
     """Drop a table if present.
 
@@ -99,21 +111,13 @@ def drop_table(spark: SparkSession, database: str, table: str, purge_data: bool
     name = qualified(database, table)
     if not table_exists(spark, database, table):
         return
-    if purge_data and table_type(spark, database, table) == "EXTERNAL":
-        parts = partition_columns(spark, database, table)
-        data = data_columns(spark, database, table)
-        full = spark.table(name).schema
-        empty = spark.createDataFrame([], T.StructType([f for f in full.fields if f.name in data]))
-        cols = ", ".join(quote_ident(c) for c in data)
-        if parts:
+    external = table_type(spark, database, table) == "EXTERNAL"
+    if purge_data and external and _has_files(spark, table_location(spark, database, table)):
+        if partition_columns(spark, database, table):
             recover_partitions(spark, database, table)
-            for spec in partition_specs(spark, database, table):
-                clause = ", ".join(
-                    f"{quote_ident(k)} = {'NULL' if v is None else quote_literal(v)}" for k, v in spec.items()
-                )
-                spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({clause}) SELECT {cols} FROM {{src}}", src=empty)
+            overwrite_with_nothing(spark, database, table, [r.partition for r in show_partitions(spark, database, table).collect()])
         else:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} SELECT {cols} FROM {{src}}", src=empty)
+            overwrite_with_nothing(spark, database, table, [""])
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemart.sources.files import write_files
 
 FILE_BYTES = 64 << 20
-_FOLDER = F.regexp_replace("_metadata.file_path", "/[^/]*$", "")
+
+
+def _folder() -> Column:
+    return F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
 
 
 def compact_lines(spark: SparkSession, source: str, target: str, keys: Sequence[str], file_bytes: int = FILE_BYTES) -> str:
@@ -23,11 +26,11 @@ def compact_lines(spark: SparkSession, source: str, target: str, keys: Sequence[
     target afterwards.
     """
     files = spark.read.format("binaryFile").option("basePath", source).load(source)
-    sizes = files.select(_FOLDER.alias("folder"), F.col("_metadata.file_size").alias("size"))
+    sizes = files.select(_folder(), F.col("_metadata.file_size").alias("size"))
     pieces = sizes.groupBy("folder").agg(F.ceil(F.sum("size") / file_bytes).alias("pieces"))
     schema = "value STRING, " + ", ".join(f"`{k}` STRING" for k in keys)
     lines = spark.read.schema(schema).option("basePath", source).text(source)
-    lines = lines.select("value", *keys, _FOLDER.alias("folder"), F.xxhash64("_metadata.file_path", "value").alias("hash"))
+    lines = lines.select("value", *keys, _folder(), F.xxhash64("_metadata.file_path", "value").alias("hash"))
     piece = F.pmod("hash", F.greatest("pieces", F.lit(1)))
     merged = lines.join(pieces, "folder").repartition("folder", piece).select("value", *keys)
     return write_files(merged, target, fmt="text", partition_by=keys)

@@ -20,6 +20,7 @@ from tablemart.operators.catalog import (
     CatalogError,
     _describe_extended,
     data_columns,
+    overwrite_with_nothing,
     partition_columns,
     qualified,
     quote_ident,
@@ -169,9 +170,8 @@ def empty_partitions(spark: SparkSession, database: str, table: str, specs: list
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(clauses)}")
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
         return
-    none = spark.table(name).select(*data_columns(spark, database, table)).limit(0)
-    for clause in clauses:
-        spark.sql(f"INSERT OVERWRITE TABLE {name} {clause} SELECT * FROM {{src}}", src=none)
+    folders = ["/".join(f"{k}={'__HIVE_DEFAULT_PARTITION__' if v is None else int(v)}" for k, v in s.items()) for s in specs]
+    overwrite_with_nothing(spark, database, table, folders)
 
 
 def table_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
