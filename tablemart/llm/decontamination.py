@@ -39,12 +39,12 @@ class Walk:
     samples: tuple[tuple[int, ...], ...]
 
 
-def make_walks(steps: int, walks: int = 4, keys: int = 4, sampled: int = 5, seed: int = 11) -> tuple[Walk, ...]:
+def make_walks(steps: int, walks: int = 6, keys: int = 4, sampled: int = 5, seed: int = 11) -> tuple[Walk, ...]:
     """Walks for items of at least ``steps`` tokens, which a walk never leaves.
 
     Half start at either end, so that edits near one end spoil only the others.
-    With 16 keys of five places, 99% of the items with one token in ten edited
-    share a key with their window.
+    With 24 keys of five places, over 99% of the items with one token in ten
+    edited share a key with their window, and 97% of those with 18 in a hundred.
     """
     random = np.random.default_rng(seed + steps)
     # One place from each stretch of the walk, as neighbours often hold one token.
