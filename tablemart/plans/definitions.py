@@ -9,6 +9,7 @@ no table data passes through the driver.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from tablemart.operators import catalog
 
 SUPPORTED_STORAGE = ("parquet", "orc", "textfile")
+_NAME = re.compile("[A-Za-z0-9_]+")
 
 
 @dataclass
@@ -43,7 +45,10 @@ class Outcome:
 
 def check_definition(spark: SparkSession, d: Definition) -> tuple[T.StructType, T.StructType, str] | str:
     """Parsed (data, partitions, storage) of a valid definition, else a reason."""
-    store = "parquet" if d.storage is None else d.storage.strip().lower()
+    for name in (d.database, d.table_name):
+        if not _NAME.fullmatch(name or ""):
+            return f"name {name!r} holds characters other than letters, digits and underscores"
+    store = "parquet" if d.storage is None else d.storage.lower()
     if store not in SUPPORTED_STORAGE:
         return f"unsupported storage {d.storage!r}"
     try:
@@ -81,7 +86,7 @@ def apply_definition(
         catalog.create_table(
             spark,
             db,
-            d.table_name.strip(),
+            d.table_name,
             data,
             parts,
             storage=store,

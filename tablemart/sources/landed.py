@@ -46,12 +46,15 @@ def parse_landed_lines(lines: DataFrame) -> DataFrame:
 
 
 def bad_line_reason(fields: Column) -> Column:
-    """First failing check of a data line, or NULL for a clean line."""
+    """First failing check of a data line, or NULL for a clean line.
+
+    A numeric field that holds only spaces is not empty, so it is a bad number.
+    """
     raw = [F.get(fields, i) for i in range(CSV_FIELD_COUNT)]
     id_raw, price_raw, qty_raw, date_raw = raw[0], raw[3], raw[4], raw[5]
 
     def bad_number(text: Column, parsed: Column) -> Column:
-        return (F.trim(text) != "") & parsed.isNull()
+        return (text != "") & parsed.isNull()
 
     number_bad = (
         bad_number(id_raw, parse_integer_text(id_raw, "bigint"))
@@ -60,7 +63,7 @@ def bad_line_reason(fields: Column) -> Column:
     )
     return (
         F.when(F.size(fields) != CSV_FIELD_COUNT, F.lit("field_count"))
-        .when(F.trim(id_raw) == "", F.lit("missing_id"))
+        .when(id_raw == "", F.lit("missing_id"))
         .when(number_bad, F.lit("bad_number"))
         .when((date_raw != "") & ~is_iso_date(date_raw), F.lit("bad_date"))
     )

@@ -113,6 +113,11 @@ def test_definitions_validity(spark, tmp_path):
         (5, "d_one", "e", "id INT", "year INT", "avro", None, None, "me"),
         (6, "D_ONE", "A", "`order` INT, `select` STRING", "`group` STRING", "TextFile", "loc/a", "c2", "you"),
         (7, "d_two", "f", "id INT", "year INT", "ORC", None, None, "me"),
+        (8, "d_three", "two words", "id INT", "year INT", None, None, None, "me"),
+        (9, "d_three", " g ", "id INT", "year INT", None, None, None, "me"),
+        (10, "d_thré", "g", "id INT", "year INT", None, None, None, "me"),
+        (11, "d_three", "h", "bigint", "year INT", None, None, None, "me"),
+        (12, "d_three", "h", "a:int", "year INT", None, None, None, "me"),
     ]
     defs = spark.createDataFrame(
         rows,
@@ -122,7 +127,7 @@ def test_definitions_validity(spark, tmp_path):
     outcomes = definitions.create_tables_from_definitions(
         spark, defs, database_of=lambda n: "defs_" + n.strip().lower(), location_of=lambda p: str(tmp_path / p)
     )
-    assert [o.applied for o in outcomes] == [True, False, False, False, False, True, True]
+    assert [o.applied for o in outcomes] == [True, False, False, False, False, True, True] + [False] * 5
     assert not spark.catalog.databaseExists("defs_d_three")
     cols = catalog.describe_columns(spark, "defs_d_one", "a")
     assert [(c["column_name"], c["data_type"], c["is_partition"]) for c in cols] == [

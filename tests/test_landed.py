@@ -50,11 +50,9 @@ def brute_force(lines):
         parsed.append((fp, no, g[0] and _int(g[0], 64), g[1], g[2], g[3] and _dbl(g[3]), g[4] and _int(g[4], 32), g[5], g[6]))
         if len(f) != 7:
             reason = "field_count"
-        elif f[0].strip(" ") == "":
+        elif f[0] == "":
             reason = "missing_id"
-        elif (f[0].strip(" ") and _int(f[0], 64) is None) or (f[3].strip(" ") and _dbl(f[3]) is None) or (
-            f[4].strip(" ") and _int(f[4], 32) is None
-        ):
+        elif _int(f[0], 64) is None or (f[3] and _dbl(f[3]) is None) or (f[4] and _int(f[4], 32) is None):
             reason = "bad_number"
         elif f[5] != "" and not _date_ok(f[5]):
             reason = "bad_date"
@@ -89,6 +87,8 @@ LINES = [
     ("b.csv", 2, "99999999999999999999,Cup,Kitchen,1e400,2147483648,2024-01-02,East"),
     ("b.csv", 3, "10,Cup,Kitchen,1,1,2024-01-02,East"),
     ("b.csv", 4, "10,Cup,Kitchen,1,1,2024-01-02,East"),
+    ("b.csv", 5, "  ,Cup,Kitchen,1,1,2024-01-02,East"),
+    ("b.csv", 6, "11,Cup,Kitchen, ,1,2024-01-02,East"),
 ]
 
 
