@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from tablemart.llm.alignment import align
 from tablemart.llm.columns import column, union_all
-from tablemart.llm.tokens import Tokens, characters_before, mix, text_bytes, text_slices, tokenize, tokenize_text
+from tablemart.llm.tokens import Tokens, characters_before, lower_bytes, mix, text_slices, tokenize, tokenize_text
 
 MAX_EDITS = 0.2  # edits per token of an item
 BLOCK_ITEMS = 20_000  # benchmark items that a task holds at once
@@ -249,7 +249,7 @@ def find_passages(
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in text_slices(batch):
-                    data, offsets = text_bytes(part.column("text"))
+                    data, offsets = lower_bytes(part.column("text"))
                     tokens = tokenize(data, offsets)
                     hits = index.search(tokens)
                     spans = []
@@ -282,7 +282,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float =
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in text_slices(batch):
-                    hits = index.search(tokenize(*text_bytes(part.column("text"))))
+                    hits = index.search(tokenize(*lower_bytes(part.column("text"))))
                     keep = np.ones(part.num_rows, bool)
                     keep[[h[0] for h in hits]] = False
                     yield part.filter(pa.array(keep))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemart.llm.alignment import align
-from tablemart.llm.tokens import CodeFilter, Tokens, characters_before, ngram_codes, text_bytes, text_slices, tokenize, tokenize_text
+from tablemart.llm.tokens import CodeFilter, Tokens, characters_before, lower_bytes, ngram_codes, text_slices, tokenize, tokenize_text
 
 # Notices by which texts state their license, by SPDX identifier.  Several
 # wordings of one license are separate entries.
@@ -131,7 +131,7 @@ def find_licenses(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                data, offsets = text_bytes(part.column("text"))
+                data, offsets = lower_bytes(part.column("text"))
                 tokens = tokenize(data, offsets)
                 hits = index.search(tokens)
                 if not hits:

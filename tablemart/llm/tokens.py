@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 4 << 20  # text handled at once; a longer document is a slice of its own
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -45,6 +46,12 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def lower_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`text_bytes`, with letters of all alphabets in lower case.  Each
+    character gives one character, so that places in code points stay right."""
+    return text_bytes(pc.utf8_lower(column))
+
+
 @dataclass
 class Tokens:
     """Tokens of a batch: code, first and last+1 byte; ``rows[r]:rows[r+1]``
@@ -56,15 +63,7 @@ class Tokens:
     rows: np.ndarray
 
 
-def _letters() -> np.ndarray:
-    table = np.zeros(256, np.uint8)
-    for c in range(256):
-        if c >= 128 or chr(c).isalnum():
-            table[c] = ord(chr(c).lower()) if c < 128 else c
-    return table
-
-
-_LETTERS = _letters()
+_LETTERS = np.array([c if c >= 128 or chr(c).isalnum() else 0 for c in range(256)], np.uint8)
 
 
 def mix(codes: np.ndarray, seed: int = 0) -> np.ndarray:
@@ -76,8 +75,8 @@ def mix(codes: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def tokenize(data: np.ndarray, offsets: np.ndarray) -> Tokens:
-    """Tokens are runs of ASCII letters and digits (case ignored) and of
-    non-ASCII characters; everything else separates them."""
+    """Tokens are runs of ASCII letters and digits and of non-ASCII characters;
+    everything else separates them.  ``data`` is in lower case."""
     letters = _LETTERS[data]
     inside = letters != 0
     edge = np.empty(len(data) + 1, bool)
@@ -99,8 +98,7 @@ def tokenize(data: np.ndarray, offsets: np.ndarray) -> Tokens:
 
 
 def tokenize_text(text: str) -> Tokens:
-    data = np.frombuffer(text.encode(), np.uint8)
-    return tokenize(data, np.array([0, len(data)]))
+    return tokenize(*lower_bytes(pa.array([text])))
 
 
 def ngram_codes(codes: np.ndarray, n: int) -> np.ndarray:

@@ -91,6 +91,9 @@ def test_benchmark_passages_with_edits(spark, make_docs, odd_docs, prose):
     assert len(right) >= 0.9 * len(items) and {r.doc_id for r in found} == right
     exact = decontamination.find_passages(make_docs([f"é {items[3]}!"]), benchmark).first()
     assert (exact.item_id, exact.start, exact.end, exact.distance) == (3, 2, 2 + len(items[3]), 0)
+    accented = spark.createDataFrame([(1, "l'été à Évry où naît la forêt près du théâtre")], "item_id int, text string")
+    upper = decontamination.find_passages(make_docs(["Çà : L'ÉTÉ À ÉVRY OÙ NAÎT LA FORÊT PRÈS DU THÉÂTRE !"]), accented).first()
+    assert (upper.start, upper.end, upper.distance) == (5, 50, 0)
     clean = decontamination.drop_contaminated(make_docs([items[0], prose(50, 90)]), benchmark)
     assert [r.doc_id for r in clean.collect()] == [1]
     assert decontamination.drop_contaminated(odd_docs, benchmark).count() == odd_docs.count()
