@@ -4,8 +4,9 @@ The CGK embedding walks over a token sequence and at each step writes the
 current token and then stays or moves on, by a random bit that depends on step
 and token.  Two sequences at a small edit distance soon walk in step again, so
 their embeddings differ in few places.  Some sampled places of the embedding
-form a key; windows that share a key with a benchmark item are compared with
-it exactly.
+form a key.  Each item is embedded from places all over it, so that edits at its
+ends or anywhere else leave some keys whole; where a document has a key of an
+item, the two are compared exactly.
 """
 
 from __future__ import annotations
@@ -42,9 +43,8 @@ class Walk:
 def make_walks(steps: int, walks: int = 6, keys: int = 4, sampled: int = 5, seed: int = 11) -> tuple[Walk, ...]:
     """Walks for items of at least ``steps`` tokens, which a walk never leaves.
 
-    Half start at either end, so that edits near one end spoil only the others.
-    With 24 keys of five places, over 99% of the items with one token in ten
-    edited share a key with their window, and 97% of those with 18 in a hundred.
+    Half are read in either direction, so that an edit spoils only the keys of
+    the walks that come to it.
     """
     random = np.random.default_rng(seed + steps)
     # One place from each stretch of the walk, as neighbours often hold one token.
@@ -53,6 +53,7 @@ def make_walks(steps: int, walks: int = 6, keys: int = 4, sampled: int = 5, seed
     return tuple(Walk(seed + k, steps, k % 2 == 1, p) for k, p in enumerate(places))
 
 
+STRIDE = 2  # tokens between the places of an item from which walks begin
 # Items are embedded by the longest walk that they can hold.
 TIERS = (make_walks(12), make_walks(8))
 MIN_TOKENS = 8
@@ -82,27 +83,29 @@ def embed(codes: np.ndarray, walk: Walk, count: int) -> list[np.ndarray]:
 
 @dataclass
 class _Keys:
-    """Item numbers by key, with a table that rules out most other keys."""
+    """Items and places in them by key, with a table that rules out most other keys."""
 
     keys: np.ndarray
     items: np.ndarray
+    places: np.ndarray
     table: np.ndarray = field(init=False)
 
     def __post_init__(self):
         order = np.argsort(self.keys, kind="stable")
-        self.keys, self.items = self.keys[order], self.items[order]
+        self.keys, self.items, self.places = self.keys[order], self.items[order], self.places[order]
         bits = min(24, max(16, len(self.keys).bit_length() + 6))
         self.table = np.zeros(1 << bits, bool)
         self.table[self.keys & np.uint32(len(self.table) - 1)] = True
 
-    def matches(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Positions in ``keys`` and the items that have the key there."""
+    def matches(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Positions in ``keys``, the items that have the key there, and where they have it."""
         maybe = np.flatnonzero(self.table[keys & np.uint32(len(self.table) - 1)])
         first = np.searchsorted(self.keys, keys[maybe], "left")
         count = np.searchsorted(self.keys, keys[maybe], "right") - first
         at = np.repeat(maybe, count)
         within = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
-        return at, self.items[np.repeat(first, count) + within]
+        entry = np.repeat(first, count) + within
+        return at, self.items[entry], self.places[entry]
 
 
 def _pair(codes: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -125,11 +128,17 @@ class BenchmarkIndex:
             steps = tier[0].steps
             members = np.flatnonzero((self.lengths >= steps) & (self.lengths < longer))
             longer = steps
-            for walk in tier if len(members) else ():
-                codes = [self.items[i][::-1][:steps] if walk.backward else self.items[i][:steps] for i in members]
-                ends = np.zeros(steps, np.uint64)
-                keys = np.array([[k[0] for k in embed(np.concatenate([c, ends]), walk, 1)] for c in codes], np.uint32)
-                self.walks.append((walk, [_Keys(keys[:, k].copy(), members) for k in range(keys.shape[1])]))
+            if not len(members):
+                continue
+            # Walks begin at every second place and at the last that holds one.
+            begins = [np.union1d(np.arange(0, n - steps + 1, STRIDE), n - steps) for n in self.lengths[members]]
+            items, places = np.repeat(members, [len(b) for b in begins]), np.concatenate(begins)
+            first = np.repeat(np.cumsum(self.lengths[members]) - self.lengths[members], [len(b) for b in begins])
+            for walk in tier:
+                codes = [self.items[i][::-1] if walk.backward else self.items[i] for i in members]
+                codes = np.concatenate([*codes, np.zeros(steps, np.uint64)])
+                keys = embed(codes, walk, len(codes) - steps)
+                self.walks.append((walk, [_Keys(k[first + places], items, places) for k in keys]))
 
     def candidates(self, codes: np.ndarray) -> np.ndarray:
         """Distinct (token position, item) pairs at which an item may start."""
@@ -142,8 +151,8 @@ class BenchmarkIndex:
                     if walk.backward == backward:
                         part = ordered[first : first + count + walk.steps]
                         for table, keys in zip(tables, embed(part, walk, count)):
-                            at, items = table.matches(keys)
-                            at = at + first
+                            at, items, places = table.matches(keys)
+                            at = at + first - places
                             if backward:
                                 at = len(codes) - at - self.lengths[items]
                             found.append(np.stack([at, items], axis=1))
@@ -178,15 +187,14 @@ class BenchmarkIndex:
         # that holds its middle.
         middle = np.clip(pairs[:, 0] + self.lengths[pairs[:, 1]] // 2, 0, len(tokens.codes) - 1)
         rows = np.searchsorted(tokens.rows, middle, side="right") - 1
-        found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        starts: dict[tuple[int, int], list[int]] = {}
         for row, (at, item) in zip(rows.tolist(), pairs.tolist()):
+            starts.setdefault((row, item), []).append(at)
+        found: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        for (row, item), begins in starts.items():
             first, last = int(tokens.rows[row]), int(tokens.rows[row + 1])
-            hits = found.setdefault((row, item), [])
-            if any(d == 0 and a <= at < b for d, a, b in hits):
-                continue
-            hit = self._compare(tokens.codes[first:last], at - first, item)
-            if hit:
-                hits.append((hit[0], hit[1] + first, hit[2] + first))
+            hits = self._compare(tokens.codes[first:last], [at - first for at in begins], item)
+            found[row, item] = [(d, a + first, b + first) for d, a, b in hits]
         out = []
         for (row, item), hits in found.items():
             kept: list[tuple[int, int, int]] = []
@@ -196,15 +204,30 @@ class BenchmarkIndex:
             out += [(row, item, a, b, d) for d, a, b in kept]
         return out
 
-    def _compare(self, text: np.ndarray, at: int, item: int) -> tuple[int, int, int] | None:
-        """Edit distance and place of the item near token ``at``, if close enough."""
+    def _compare(self, text: np.ndarray, begins: list[int], item: int) -> list[tuple[int, int, int]]:
+        """Edit distances and places of the item near the tokens ``begins``, in
+        ascending order, where it is close enough."""
         pattern = self.items[item]
         n = len(pattern)
-        if at >= 0 and np.array_equal(text[at : at + n], pattern):
-            return 0, at, at + n
         edits = int(self.max_edits * n)
-        best = align(pattern, text, at, edits + 1)
-        return (best.distance, best.start, best.end) if best.distance <= edits else None
+        hits: list[tuple[int, int, int]] = []
+        groups: list[list[int]] = []
+        for at in begins:
+            if hits and at < hits[-1][2]:
+                continue
+            if at >= 0 and np.array_equal(text[at : at + n], pattern):
+                hits.append((0, at, at + n))
+            elif groups and at - groups[-1][0] <= edits:
+                groups[-1].append(at)
+            else:
+                groups.append([at])
+        # Passages that begin so close together overlap, and one wider band finds the best.
+        for group in groups:
+            spread = group[-1] - group[0]
+            best = align(pattern, text, group[0] + spread // 2, edits + 1 + (spread + 1) // 2)
+            if best.distance <= edits:
+                hits.append((best.distance, best.start, best.end))
+        return hits
 
 
 def _blocks(benchmark: DataFrame, item_id: str, text: str, size: int) -> Iterator[tuple[list, list[str]]]:

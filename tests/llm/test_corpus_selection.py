@@ -100,6 +100,20 @@ def test_benchmark_passages_with_edits(spark, make_docs, odd_docs, prose):
     assert decontamination.find_passages(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_with_other_ends(spark, make_docs, prose):
+    items = {k: prose(n, k) for k, n in enumerate((10, 11, 40, 100, 100), 20)}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id int, text string")
+    texts = []
+    for k, item in items.items():
+        words = item.split()
+        cut = max(1, len(words) // 20)
+        inner = " ".join(words[cut:-cut])
+        texts += [(k, f"{prose(30, 70)} {inner} {prose(30, 71)}", "en", "web"), (k, f"{'other ' * cut}{inner}{' other' * cut}", "en", "web")]
+    found = decontamination.find_passages(make_docs(texts), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((k, k) for k in items for _ in range(2))
+    assert decontamination.drop_contaminated(make_docs(texts), benchmark).count() == 0
+
+
 def test_language_of_held_out_texts(spark, mid_dir, odd_docs):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
