@@ -44,6 +44,38 @@ def _digits(match: Column) -> Column:
     return F.regexp_replace(match, "[^0-9]", "")
 
 
+def cards_within(least: int, most: int) -> Callable[[Column], Column]:
+    """Card numbers of ``least`` to ``most`` digits that are whole groups of a run
+    of digit groups, as an array of begin and end in the run.
+
+    The longest valid number at the first group that starts one is taken, then
+    the search goes on behind it.  A run that is a card number of 16 to 19 digits
+    as a whole has no others within.
+    """
+
+    def search(groups: Column) -> Column:
+        def step(state: Column, place: Column) -> Column:
+            sizes = F.sequence(F.lit(most), F.lit(1), F.lit(-1))
+            numbers = F.transform(sizes, lambda n: F.array_join(F.slice(groups, place, n), " "))
+            valid = F.filter(numbers, lambda c: F.length(_digits(c)).between(least, most) & luhn_valid(_digits(c)))
+            size = F.when(state.at >= state.free, F.length(F.get(valid, F.lit(0))))
+            after = (state.at + F.length(F.get(groups, place - 1)) + 1).alias("at")
+
+            def taken(size: Column) -> Column:
+                part = F.struct(state.at.alias("begin"), (state.at + size).alias("end"))
+                return F.when(size.isNull(), F.struct(after, state.free.alias("free"), state.found.alias("found"))).otherwise(
+                    F.struct(after, (state.at + size).alias("free"), F.concat(state.found, F.array(part)).alias("found"))
+                )
+
+            return let(size, taken)
+
+        none = F.array().cast("array<struct<begin:int,end:int>>")
+        start = F.struct(F.lit(0).alias("at"), F.lit(0).alias("free"), none.alias("found"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step, lambda state: state.found)
+
+    return lambda run: F.when(~CARD.confirm(run), let(F.split(run, "[ -]"), search))
+
+
 def _no_check(match: Column) -> Column:
     return F.lit(True)
 
@@ -55,7 +87,7 @@ class Kind:
     ``pattern`` proposes spans; texts without ``needs`` are not searched.
     ``confirm`` is the checksum or range test.  The score is ``score``, raised
     by 0.3 after one of the ``context`` words; spans below ``least`` are left
-    out.
+    out.  With ``parts``, the spans are those that it finds within a match.
     """
 
     name: str
@@ -65,6 +97,7 @@ class Kind:
     context: str
     needs: str = "[0-9]"
     least: float = 0.5
+    parts: Callable[[Column], Column] | None = None
 
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9][0-9]?)"
@@ -102,21 +135,27 @@ PHONE = Kind(
     r"phone|\btel|call|mobile|fax",
     needs="[+]",
 )
+# Countries by the length of their account numbers, with those that use the form
+# without being registered.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}+" for n, c in IBAN_COUNTRIES.items())
 IBAN = Kind(
     "iban",
-    r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])",
+    rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_IBAN})(?![A-Za-z0-9])",
     lambda m: mod97_valid(F.replace(m, F.lit(" "), F.lit(""))),
     0.8,
     r"iban|account|konto|compte|cuenta",
 )
-SHORT_CARD = Kind(
-    "short_card",
-    r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,}+",
-    lambda m: F.length(_digits(m)).between(13, 15) & luhn_valid(_digits(m)),
-    0.3,
-    CARD.context,
-)
-KINDS: tuple[Kind, ...] = (EMAIL, IP, CARD, PHONE, IBAN, SHORT_CARD)
+_DIGIT_GROUPS = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,}+"
+SHORT_CARD = Kind("short_card", _DIGIT_GROUPS, _no_check, 0.3, CARD.context, parts=cards_within(13, 15))
+# A card number with other digits, such as its expiry date, right beside it.
+CARD_AMONG_DIGITS = Kind("card_among_digits", _DIGIT_GROUPS, _no_check, 0.3, CARD.context, parts=cards_within(16, 19))
+KINDS: tuple[Kind, ...] = (EMAIL, IP, CARD, PHONE, IBAN, SHORT_CARD, CARD_AMONG_DIGITS)
 
 
 def _spans(text: Column, kind: Kind) -> Column:
@@ -137,14 +176,17 @@ def _spans(text: Column, kind: Kind) -> Column:
             begin = state.at + F.length(x.before)
             near = F.lower(F.right(x.before, F.lit(CONTEXT_CHARS))).rlike(kind.context)
             score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(near, 0.3).otherwise(0.0))
-            span = F.struct(
-                F.lit(kind.name).alias("kind"), begin.alias("start"), (begin + F.length(x.match)).alias("end"), score.alias("score")
-            )
+
+            def span(first: Column, last: Column) -> Column:
+                return F.struct(F.lit(kind.name).alias("kind"), first.alias("start"), last.alias("end"), score.alias("score"))
+
             good = F.coalesce(kind.confirm(x.match), F.lit(False)) & (score >= kind.least)
-            return F.struct(
-                (begin + F.length(x.match)).alias("at"),
-                F.when(good, F.concat(state.found, F.array(span))).otherwise(state.found).alias("found"),
-            )
+            if kind.parts:
+                parts = F.coalesce(F.when(good, kind.parts(x.match)), F.array().cast("array<struct<begin:int,end:int>>"))
+                found = F.concat(state.found, F.transform(parts, lambda p: span(begin + p.begin, begin + p.end)))
+            else:
+                found = F.when(good, F.concat(state.found, F.array(span(begin, begin + F.length(x.match))))).otherwise(state.found)
+            return F.struct((begin + F.length(x.match)).alias("at"), found.alias("found"))
 
         return F.aggregate(pairs, start, step, lambda state: state.found)
 

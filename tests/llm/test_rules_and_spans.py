@@ -75,6 +75,22 @@ def test_personal_data_positions(make_docs):
         assert found.get("iban") == ("DE89 3704 0044 0532 0130 00" if row.doc_id == 4 else None)
 
 
+def test_numbers_end_before_what_follows(make_docs):
+    # Made-up text with the usual sample numbers of banks and card issuers.
+    texts = {
+        "IBAN DE89 3704 0044 0532 0130 00 BIC: COBADEFF": ["DE89 3704 0044 0532 0130 00"],
+        "to GB82 WEST 1234 5698 7654 32 Thanks": ["GB82 WEST 1234 5698 7654 32"],
+        "DE89370400440532013000 NO93 8601 1117 947 5 EUR": ["DE89370400440532013000", "NO93 8601 1117 947"],
+        "card 3782 822463 10005 12/26": ["3782 822463 10005"],
+        "cards 3782 822463 10005 3714 496353 98431": ["3782 822463 10005", "3714 496353 98431"],
+        "é card 4111 1111 1111 1111 12/26": ["4111 1111 1111 1111"],
+        "card 3782 822463 10006 12/26": [],
+    }
+    for row in personal_data.find_personal_data(make_docs(list(texts))).collect():
+        text = list(texts)[row.doc_id]
+        assert [text[s.start : s.end] for s in row.spans] == texts[text]
+
+
 def test_context_raises_the_score(make_docs):
     near, far = personal_data.find_personal_data(make_docs(["my phone: +4930123456", "it was +4930123456"])).orderBy("doc_id").collect()
     assert near.spans[0].score > far.spans[0].score
