@@ -31,7 +31,7 @@ _ASSIGN = re.compile(rb"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]
 _ACCESS = re.compile(rb"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(rb"(?<![0-9a-f])[0-9a-f]{32,}")
 _IDENTIFIER = re.compile(rb"(?:client_id|access_key_id|user(?:name)?|login|account)[\"']?\x20*[:=]\x20*[\"']?([a-z0-9+/_.@=-]{4,})")
-_BARE = re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,128}={0,2}(?![A-Za-z0-9+/_=-])")
+_BARE = re.compile(rb"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{24,}+={0,2}(?![A-Za-z0-9+/_=-])")
 _ENDPOINT = re.compile(rb"(?:https?|s3|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s\"'<>]+")
 _RANDOM = tuple(re.compile(p) for p in (rb"[0-9]", rb"[A-Z]", rb"[a-z]"))
 

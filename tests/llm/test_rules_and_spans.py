@@ -111,6 +111,13 @@ def test_weak_parts_count_only_together(make_docs):
     assert texts[1][second.spans[1].start : second.spans[1].end] == bare
 
 
+def test_long_bare_secret(make_docs):
+    # Made-up credentials that open nothing.
+    bare = "Zx9Kq2Lm8Vt4Rw7Yp3Nc6Bd1aQ5sJe" * 10
+    row = credentials.find_secrets(make_docs([f"client_id = robot77 then {bare}== here"])).first()
+    assert [(s.kind, s.end - s.start) for s in row.spans] == [("identifier", 19), ("bare_secret", 302)]
+
+
 def test_licenses_with_edits(make_docs, prose):
     whole = dict(licenses.NOTICES)["BSD-3-Clause"]
     texts = [f"{prose(50)} {whole}: more", f"é {whole.replace('source and', 'source or any')}", prose(80), "the license of the work"]
