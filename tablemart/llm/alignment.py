@@ -67,3 +67,23 @@ def align(pattern: np.ndarray, text: np.ndarray, at: int, band: int) -> Alignmen
         else:
             c -= 1
     return Alignment(distance, matched, at if start is None else start, at if end is None else end)
+
+
+def least_distances(pattern: np.ndarray, text: np.ndarray, starts: np.ndarray, band: int) -> np.ndarray:
+    """Distances that :func:`align` finds around each of ``starts``, computed side by side."""
+    n, width = len(pattern), 2 * band + 1
+    places = np.arange(width, dtype=np.int32)
+    far = np.int32(1 << 29)
+    position = np.asarray(starts)[:, None] - band + np.arange(n + width)
+    inside = (position >= 0) & (position < len(text))
+    padded = text[np.clip(position, 0, len(text) - 1)]
+    valid = (position >= 0) & (position <= len(text))
+    cost = np.where(valid[:, :width], np.int32(0), far)
+    for i in range(1, n + 1):
+        here = slice(i - 1, i - 1 + width)
+        step = cost + np.where(inside[:, here], padded[:, here] != pattern[i - 1], far)
+        step[:, :-1] = np.minimum(step[:, :-1], cost[:, 1:] + 1)
+        cost = np.minimum.accumulate(np.minimum(step, far) - places, axis=1) + places
+        cost[~valid[:, i : i + width]] = far
+    least = cost.min(axis=1)
+    return np.where(least < far, least, n)

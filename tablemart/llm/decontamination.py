@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tablemart.llm.alignment import align
+from tablemart.llm.alignment import align, least_distances
 from tablemart.llm.columns import column, union_all
-from tablemart.llm.tokens import Tokens, characters_before, lower_bytes, mix, text_slices, tokenize, tokenize_text
+from tablemart.llm.tokens import Tokens, characters_before, lower_bytes, mix, ngram_codes, text_slices, tokenize, tokenize_text
 
 MAX_EDITS = 0.2  # edits per token of an item
 BLOCK_ITEMS = 20_000  # benchmark items that a task holds at once
@@ -56,7 +56,7 @@ def make_walks(steps: int, walks: int = 6, keys: int = 4, sampled: int = 5, seed
 STRIDE = 2  # tokens between the places of an item from which walks begin
 # Items are embedded by the longest walk that they can hold.
 TIERS = (make_walks(12), make_walks(8))
-MIN_TOKENS = 8
+MIN_TOKENS = 8  # shorter items are found by pieces that no edit touches
 
 
 def embed(codes: np.ndarray, walk: Walk, count: int) -> list[np.ndarray]:
@@ -123,6 +123,7 @@ class BenchmarkIndex:
         for number, codes in enumerate(self.items):
             self.holds[_pair(codes, np.array([number], np.uint64))] = True
         self.walks: list[tuple[Walk, list[_Keys]]] = []
+        self.pieces = self._short_items()
         longer = 1 << 60
         for tier in TIERS:
             steps = tier[0].steps
@@ -140,9 +141,27 @@ class BenchmarkIndex:
                 keys = embed(codes, walk, len(codes) - steps)
                 self.walks.append((walk, [_Keys(k[first + places], items, places) for k in keys]))
 
+    def _short_items(self) -> list[tuple[int, _Keys]]:
+        """Keys of items too short for a walk, by number of tokens in the key.
+
+        An item is cut into one piece more than it may have edits, so one piece
+        stays whole; without edits the piece is the item.
+        """
+        pieces: dict[int, list[tuple[int, int, int]]] = {}
+        for item in np.flatnonzero((self.lengths > 0) & (self.lengths < MIN_TOKENS)).tolist():
+            codes = self.items[item]
+            count = min(int(self.max_edits * len(codes)) + 1, len(codes))
+            cuts = np.linspace(0, len(codes), count + 1).astype(int).tolist()
+            for a, b in zip(cuts, cuts[1:]):
+                pieces.setdefault(b - a, []).append((int(ngram_codes(codes[a:b], b - a)[0]) & 0xFFFFFFFF, item, a))
+        return [(n, _Keys(*(np.array(c, t) for c, t in zip(zip(*p), (np.uint32, np.int64, np.int64))))) for n, p in pieces.items()]
+
     def candidates(self, codes: np.ndarray) -> np.ndarray:
         """Distinct (token position, item) pairs at which an item may start."""
         found = [np.zeros((0, 2), np.int64)]
+        for n, table in self.pieces:
+            at, items, places = table.matches(ngram_codes(codes, n).astype(np.uint32))
+            found.append(np.stack([at - places, items], axis=1))
         for backward in (False, True):
             ordered = np.concatenate([codes[::-1] if backward else codes, np.zeros(64, np.uint64)])
             for first in range(0, len(codes), _CHUNK):
@@ -174,6 +193,19 @@ class BenchmarkIndex:
             keep[first : first + len(at)] = shared >= width - (self.max_edits * self.lengths[items]).astype(int)
         return keep
 
+    def _close(self, codes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """Which candidate windows are within the item's edits, if the text around
+        them, also of other rows, may be used."""
+        keep = np.zeros(len(pairs), bool)
+        order = np.argsort(pairs[:, 1], kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(pairs[order, 1])) + 1) if len(pairs) else ():
+            item = pairs[group[0], 1]
+            edits = int(self.max_edits * self.lengths[item])
+            for first in range(0, len(group), 256):
+                part = group[first : first + 256]
+                keep[part] = least_distances(self.items[item], codes, pairs[part, 0], edits + 1) <= edits
+        return keep
+
     def search(self, tokens: Tokens) -> list[tuple[int, int, int, int, int]]:
         """Row, item, first and last+1 token and edit distance of each passage.
 
@@ -181,6 +213,7 @@ class BenchmarkIndex:
         """
         pairs = self.candidates(tokens.codes)
         pairs = pairs[self._plausible(tokens.codes, pairs)]
+        pairs = pairs[self._close(tokens.codes, pairs)]
         if not len(pairs):
             return []
         # A window that begins before its row or after it belongs to the row
@@ -253,8 +286,8 @@ def find_passages(
     points, end exclusive) and distance (token edits).
 
     An item matches where at most ``max_edits`` of its tokens differ; case and
-    punctuation are ignored.  Items of fewer than eight tokens can't be told
-    from everyday phrases and match nothing.  The benchmark is searched in
+    punctuation are ignored.  This holds for items of any length, so one of a few
+    everyday words is found wherever these stand.  The benchmark is searched in
     blocks of bounded size, each in one pass over the documents, without a
     shuffle.
 

@@ -7,8 +7,10 @@ Python string is made per token.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +68,39 @@ class Tokens:
 _LETTERS = np.array([c if c >= 128 or chr(c).isalnum() else 0 for c in range(256)], np.uint8)
 
 
+# Scripts written without spaces between words: Thai and Lao, Myanmar, Khmer, Tai,
+# Javanese, kana and bopomofo, Han and Yi.
+_UNSPACED = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x1950, 0x19DF), (0x1A20, 0x1AAF), (0x2E80, 0x312F), (0x31A0, 0x31FF),
+    (0x3400, 0xA4CF), (0xA980, 0xA9FF), (0xAA60, 0xAA7F), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x1AFF0, 0x1B16F), (0x20000, 0x3FFFF),
+)
+_JOINERS = "\u200c\u200d"  # shape letters inside a word
+_SEPARATOR, _LETTER, _ALONE = range(3)
+
+
+@cache
+def _character_classes() -> np.ndarray:
+    """By code point: separator, letter of a word, or a token of its own."""
+    kinds = [_LETTER if unicodedata.category(chr(c))[0] in "LMN" else _SEPARATOR for c in range(0x40000)]
+    classes = np.array(kinds, np.uint8)
+    for first, last in _UNSPACED:
+        classes[first : last + 1] *= _ALONE
+    classes[[ord(c) for c in _JOINERS]] = _LETTER
+    return classes
+
+
+def _wide_characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First byte, number of bytes and class of each non-ASCII character."""
+    at = np.flatnonzero(data >= 0xC0)
+    lead = data[at]
+    size = 2 + (lead >= 0xE0).astype(np.int64) + (lead >= 0xF0)
+    point = lead.astype(np.int64) & (0x7F >> size)
+    for k in range(1, 4):
+        more = size > k
+        point[more] = point[more] << 6 | data[at[more] + k] & 0x3F
+    return at, size, _character_classes().take(point, mode="clip")
+
+
 def mix(codes: np.ndarray, seed: int = 0) -> np.ndarray:
     """Scramble 64-bit codes (the finaliser of splitmix64)."""
     x = codes + np.uint64((seed * 0x9E3779B97F4A7C15 + 0x632BE59BD9B4E019) % 2**64)
@@ -75,14 +110,20 @@ def mix(codes: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def tokenize(data: np.ndarray, offsets: np.ndarray) -> Tokens:
-    """Tokens are runs of ASCII letters and digits and of non-ASCII characters;
-    everything else separates them.  ``data`` is in lower case."""
+    """Tokens are runs of letters and digits of any alphabet, and the single
+    characters of scripts that are written without spaces; punctuation, symbols
+    and spaces separate them.  ``data`` is in lower case."""
     letters = _LETTERS[data]
+    at, size, kinds = _wide_characters(data)
+    for k in range(4):
+        letters[at[(kinds == _SEPARATOR) & (size > k)] + k] = 0
     inside = letters != 0
     edge = np.empty(len(data) + 1, bool)
     edge[0] = edge[-1] = True
     np.not_equal(inside[1:], inside[:-1], out=edge[1:-1])
     edge[offsets] = True  # no token spans two rows
+    alone = kinds == _ALONE
+    edge[at[alone]] = edge[at[alone] + size[alone]] = True
     cuts = np.flatnonzero(edge)
     keep = inside[cuts[:-1]]
     starts, ends = cuts[:-1][keep], cuts[1:][keep]

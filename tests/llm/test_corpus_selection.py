@@ -8,7 +8,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from tablemart.llm import decontamination, language_id, mixing, sharding, simhash
-from tablemart.llm.alignment import align
+from tablemart.llm.alignment import align, least_distances
 from tablemart.llm.components import connected_components
 
 
@@ -75,6 +75,8 @@ def test_alignment_counts_edits():
     pattern = np.concatenate([text[20:30], [999], text[31:40], text[41:50]]).astype(np.uint64)
     best = align(pattern, text, 19, 4)
     assert (best.distance, best.matched, best.start, best.end) == (2, 28, 20, 50)
+    starts = np.arange(-10, 110, 3)
+    assert least_distances(pattern, text, starts, 4).tolist() == [align(pattern, text, at, 4).distance for at in starts]
 
 
 def test_benchmark_passages_with_edits(spark, make_docs, odd_docs, prose):
@@ -114,6 +116,29 @@ def test_benchmark_passages_with_other_ends(spark, make_docs, prose):
     assert decontamination.drop_contaminated(make_docs(texts), benchmark).count() == 0
 
 
+def test_benchmark_passages_of_any_script_and_length(spark, make_docs):
+    items = [
+        "河流穿过古老的城市,商人在桥边出售银器",
+        "แม่น้ำไหลผ่านเมืองเก่า",
+        'the "old river" runs past a mill and then on to the sea',
+        "silver thunder mirror",
+        "seven candles burned in our garden tonight",
+    ]
+    texts = [
+        "昨天我们读到河流穿过古老的城市，商人在桥边出售银器。然后回家",
+        "วันนี้แม่น้ำไหลผ่านเมืองเก่าและ",
+        "so “the old river” runs\u00a0past a mill—and then on… to the sea",
+        "a Silver thunder, mirror!",
+        "seven candles burned in the garden tonight",
+        "silver thunder and a mirror 河流穿过",
+    ]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = {r.doc_id: r for r in decontamination.find_passages(make_docs(texts), benchmark).collect()}
+    assert {k: (r.item_id, r.distance) for k, r in found.items()} == {0: (0, 0), 1: (1, 0), 2: (2, 0), 3: (3, 0), 4: (4, 1)}
+    assert texts[0][found[0].start : found[0].end] == "河流穿过古老的城市，商人在桥边出售银器"
+    assert [r.doc_id for r in decontamination.drop_contaminated(make_docs(texts), benchmark).collect()] == [5]
+
+
 def test_language_of_held_out_texts(spark, mid_dir, odd_docs):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
