@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,13 @@ from pyspark.sql import functions as F
 from tablemart.llm.alignment import align
 from tablemart.llm.tokens import CodeFilter, Tokens, characters_before, lower_bytes, ngram_codes, text_slices, tokenize, tokenize_text
 
+def _header(work: str, name: str, version: str) -> str:
+    return (
+        f"This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+        f"as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version"
+    )
+
+
 # Notices by which texts state their license, by SPDX identifier.  Several
 # wordings of one license are separate entries.
 NOTICES: tuple[tuple[str, str], ...] = (
@@ -40,7 +48,27 @@ NOTICES: tuple[tuple[str, str], ...] = (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met",
     ),
+    ("GPL-2.0", _header("program", "General Public License", "2")),
+    ("GPL-3.0", _header("program", "General Public License", "3")),
+    ("LGPL-2.1", _header("library", "Lesser General Public License", "2.1")),
+    ("LGPL-3.0", _header("library", "Lesser General Public License", "3")),
+    ("AGPL-3.0", _header("program", "Affero General Public License", "3")),
+    ("CC0-1.0", "Released under CC0 1.0 Universal"),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+    ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0"),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0"),
+)
+# Whole texts of the short licenses (of the Unlicense, its grant); the name of each
+# file is the identifier.
+TEXTS = tuple((p.stem, p.read_text("utf-8")) for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt")))
+# Names and versions that tell licenses of like wording apart.  Those among the
+# first words of a template must stand unchanged in a match.
+TELLING = (
+    "Apache License", "MIT License", "Mozilla Public License", "GNU General Public License", "GNU Lesser General Public License",
+    "GNU Affero General Public License", "version 2", "version 2.0", "version 2.1", "version 3", "v. 2.0",
+    "BY 4.0", "BY-SA 4.0", "BY-NC 4.0", "BY-ND 4.0", "BY-NC-SA 4.0", "BY-NC-ND 4.0",
 )
+_FIRST_TOKENS = 60
 
 NGRAM = 3  # tokens in a fingerprint
 WINDOW = 2  # of so many fingerprints in a row at least one is kept
@@ -61,12 +89,19 @@ def winnow(codes: np.ndarray, n: int = NGRAM, window: int = WINDOW) -> tuple[np.
     return at, grams[at]
 
 
+def _holds(codes: np.ndarray, phrase: np.ndarray) -> bool:
+    n = len(phrase)
+    return len(codes) >= n and bool((np.lib.stride_tricks.sliding_window_view(codes, n) == phrase).all(axis=1).any())
+
+
 class TemplateIndex:
     """Inverted index from fingerprints to places in the templates."""
 
     def __init__(self, templates: list[str], min_coverage: float = MIN_COVERAGE):
         self.templates = [tokenize_text(t).codes for t in templates]
         self.min_coverage = min_coverage
+        phrases = [tokenize_text(t).codes for t in TELLING]
+        self.telling = [[p for p in phrases if _holds(codes[:_FIRST_TOKENS], p)] for codes in self.templates]
         self.places: dict[int, list[tuple[int, int]]] = {}
         for number, codes in enumerate(self.templates):
             for at, gram in zip(*winnow(codes)):
@@ -87,14 +122,19 @@ class TemplateIndex:
         for (row, template), begins in starts.items():
             first, last = int(tokens.rows[row]), int(tokens.rows[row + 1])
             pattern = self.templates[template]
+            row_codes = tokens.codes[first:last]
+            # Most rows lack too many of a template's tokens to hold it.
+            if len(row_codes) < self.min_coverage * len(pattern) or np.isin(pattern, row_codes).mean() < self.min_coverage:
+                continue
             band = 2 + len(pattern) // 10
             before = None
             for begin in sorted(begins):
                 if before is not None and begin - before <= band // 2:
                     continue  # the band around the last start covers this one
                 before = begin
-                best = align(pattern, tokens.codes[first:last], begin - first, band)
-                if best.matched >= self.min_coverage * len(pattern):
+                best = align(pattern, row_codes, begin - first, band)
+                told = all(_holds(row_codes[best.start : best.end], p) for p in self.telling[template])
+                if told and best.matched >= self.min_coverage * len(pattern):
                     found.setdefault(row, []).append((-best.matched, best.distance, template, best.start + first, best.end + first))
         out = []
         for row, matches in found.items():
@@ -108,7 +148,7 @@ class TemplateIndex:
 
 def find_licenses(
     docs: DataFrame,
-    templates: tuple[tuple[str, str], ...] | Mapping[str, str] = NOTICES,
+    templates: tuple[tuple[str, str], ...] | Mapping[str, str] = NOTICES + TEXTS,
     text: str = "text",
     doc_id: str = "doc_id",
     min_coverage: float = MIN_COVERAGE,

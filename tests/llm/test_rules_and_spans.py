@@ -126,6 +126,23 @@ def test_licenses_with_edits(make_docs, prose):
     assert texts[0][rows[0].start : rows[0].end] == whole
 
 
+def test_licenses_are_told_apart(make_docs):
+    header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    texts = [
+        ("GPL-2.0", header.format("General Public License", "2")),
+        ("GPL-3.0", header.format("General Public License", "3")),
+        ("LGPL-2.1", header.format("Lesser General Public License", "2.1")),
+        ("AGPL-3.0", header.format("Affero General Public License", "3")),
+        ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0"),
+        ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+        *licenses.TEXTS,
+    ]
+    found = licenses.find_licenses(make_docs([f"Here: {t}" for _, t in texts])).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(k, name) for k, (name, _) in enumerate(texts)]
+    other = licenses.find_licenses(make_docs([header.format("General Public License", "9"), "Licensed under CC BY-XY 4.0"]))
+    assert other.count() == 0
+
+
 def test_every_rule_is_found_by_its_token(spark):
     urls = [
         "https://A.example.net/en/1?q", "http://net/x", "ftp://fr.org/fr/", "http://example.com/de/1#a", "http://www.cheap-pills.org/", "http://x.net", None,
