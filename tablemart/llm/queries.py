@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemart.llm import (
+    archives,
     credentials,
     decontamination,
+    divergence,
     language_id,
     licenses,
     mixing,
@@ -18,6 +20,7 @@ from tablemart.llm import (
     simhash,
     url_rules,
 )
+from tablemart.session import Workspace
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -117,3 +120,16 @@ def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License texts in documents with coverage and position."""
     return licenses.find_licenses(_table(spark, data_dir, "documents"))
+
+
+def source_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language and source: the other sources by how much their words
+    differ, and the terms that the source uses more than its language does."""
+    return divergence.source_divergence(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages written to WARC archives, as the archives give them back."""
+    index = archives.write_archives(_table(spark, data_dir, "pages"), Workspace(spark, "archives").path("pages"))
+    records = archives.read_records(index, payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
