@@ -17,17 +17,18 @@ from pyspark.sql import functions as F
 #   an unterminated quoted field, which runs to the end of the line;
 #   a run of non-comma characters.
 # The line is matched with a comma put in front, so every field, even an
-# empty first one, has its own non-empty match.  The quoted part is an atomic,
-# unrolled loop: it never backtracks into a doubled quote and long quoted
-# fields do not make the regex engine recurse.
-_QUOTED = r'"(?>[^"]*(?:""[^"]*)*)'
-CSV_FIELD_PATTERN = rf',({_QUOTED}"[^,]*|{_QUOTED}\z|[^,]*)'
-_TERMINATED = rf'^{_QUOTED}"'
+# empty first one, has its own non-empty match.  The quoted part is a possessive
+# repetition, which Java's regex engine runs as a loop: it never goes back into a
+# doubled quote, and neither long fields nor many quotes make it recurse.
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+CSV_FIELD_PATTERN = rf',("{_QUOTED_TEXT}"[^,]*+|"{_QUOTED_TEXT}\z|[^,]*+)'
+_TERMINATED = rf'\A"{_QUOTED_TEXT}"'
 # Groups of a terminated quoted field: the quoted text, then the text after it.
-_QUOTED_PARTS = r'(?s)\A"((?>[^"]*(?:""[^"]*)*))"(.*)\z'
+_QUOTED_PARTS = rf'(?s)\A"({_QUOTED_TEXT})"(.*)\z'
 
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# The end is \z, as $ would allow a line break behind the number.
+INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 NAN_TEXT = "NaN"
 
 

@@ -47,30 +47,37 @@ def round_money(value: Column | str, scale: int = 2) -> Column:
 
 
 # Money is summed as exact decimals: the total of a group then does not depend
-# on how its rows are partitioned or ordered, and half-cent averages round the
-# way they read (20.135 -> 20.14), not the way their binary double happens to
-# fall.  Values that no such decimal holds (NaN, infinities, 1e20 and above) are
-# summed as doubles and added to the exact sum, so every value counts once.
-MONEY_DECIMAL = "decimal(28,8)"
+# on how its rows are partitioned or ordered, and half cents round the way the
+# prices read (9509.783 * 3615 is 34377865.545, so 34377865.55), not the way a
+# binary product happens to fall.  A price counts to twelve decimals.  Values that
+# no such decimal holds (NaN, infinities, 1e11 and above) are summed as doubles
+# and added to the exact sum, so every value counts once.
+MONEY_DECIMAL = "decimal(23,12)"
 
 
-def money_sum_parts(value: Column | str) -> dict[str, Column]:
+def money_sum_parts(value: Column | str, times: Column | str | None = None) -> dict[str, Column]:
     """Mergeable aggregate parts of a money column: sum of the values that are
-    exact decimals, sum of all others, and count of non-NULL values."""
+    exact decimals, sum of all others, and count of non-NULL values.
+
+    With ``times``, a column of whole numbers, each value is multiplied by it
+    exactly; rounding the product first could lose half a cent.
+    """
     v = _col(value)
     exact = v.try_cast(MONEY_DECIMAL)
+    if times is not None:
+        v, exact = sale_amount(v, times), exact * _col(times).cast("int")
     return {"dec_sum": F.sum(exact), "dbl_sum": F.sum(F.when(exact.isNull(), v)), "n": F.count(v)}
 
 
-def money_total(value: Column | str, scale: int = 2) -> Column:
+def money_total(value: Column | str, times: Column | str | None = None, scale: int = 2) -> Column:
     """Aggregate: sum rounded half up to ``scale`` decimals, NULL for no value."""
-    p = money_sum_parts(value)
+    p = money_sum_parts(value, times)
     return money_total_from_parts(p["dec_sum"], p["dbl_sum"], scale)
 
 
-def money_mean(value: Column | str, scale: int = 2) -> Column:
+def money_mean(value: Column | str, times: Column | str | None = None, scale: int = 2) -> Column:
     """Aggregate: average of the non-NULL values, rounded half up."""
-    p = money_sum_parts(value)
+    p = money_sum_parts(value, times)
     return money_mean_from_parts(p["dec_sum"], p["dbl_sum"], p["n"], scale)
 
 

@@ -17,6 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tablemart.functions.csvtext import INTEGER_PATTERN
+
 _INT = re.compile(r"[+-]?[0-9]+")
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 _SPACES = " \t"
@@ -85,8 +87,8 @@ def spec_columns(spec: Column | str, keys: Sequence[str] = ("year", "month")) ->
 
     def value_of(v: Column) -> Column:
         t = F.trim(v, F.lit(_SPACES))
-        unq = F.when(t.rlike("^'.*'$") & (F.length(t) >= 2), F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t)
-        return F.when(unq.rlike("^[+-]?[0-9]+$"), unq.try_cast("int"))
+        unq = F.when(t.rlike(r"(?s)\A'.*'\z") & (F.length(t) >= 2), F.substring(t, F.lit(2), F.length(t) - 2)).otherwise(t)
+        return F.when(unq.rlike(INTEGER_PATTERN), unq.try_cast("int"))
 
     typed = F.transform(pairs, lambda e: F.struct(e["k"].alias("k"), value_of(e["v"]).alias("n")))
     wanted = [k.lower() for k in keys]

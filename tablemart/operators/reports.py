@@ -32,7 +32,7 @@ def category_stats(enriched: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("product_count"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
             money_mean("price").alias("avg_price"),
-            money_total("total_sale_amount").alias("total_revenue"),
+            money_total("price", "quantity").alias("total_revenue"),
         )
         .orderBy(F.asc_nulls_first("category"))
     )
@@ -44,8 +44,8 @@ def region_stats(enriched: DataFrame) -> DataFrame:
         enriched.groupBy("region")
         .agg(
             F.count(F.lit(1)).alias("sale_count"),
-            money_total("total_sale_amount").alias("total_revenue"),
-            money_mean("total_sale_amount").alias("avg_sale_amount"),
+            money_total("price", "quantity").alias("total_revenue"),
+            money_mean("price", "quantity").alias("avg_sale_amount"),
         )
         .orderBy(F.asc_nulls_first("region"))
     )
@@ -55,7 +55,7 @@ def pair_stats(enriched: DataFrame) -> DataFrame:
     """Per (category, region) pair that occurs: rows and revenue, in any order."""
     return enriched.groupBy("category", "region").agg(
         F.count(F.lit(1)).alias("sale_count"),
-        money_total("total_sale_amount").alias("total_revenue"),
+        money_total("price", "quantity").alias("total_revenue"),
     )
 
 
@@ -71,8 +71,8 @@ def daily_region_revenue(enriched: DataFrame) -> DataFrame:
     """
     return enriched.groupBy("sale_date", "region").agg(
         F.count(F.lit(1)).alias("sale_count"),
-        money_total("total_sale_amount").alias("total_revenue"),
-        money_mean("total_sale_amount").alias("avg_sale_amount"),
+        money_total("price", "quantity").alias("total_revenue"),
+        money_mean("price", "quantity").alias("avg_sale_amount"),
     )
 
 
@@ -88,7 +88,7 @@ def price_band_counts(enriched: DataFrame) -> DataFrame:
     """Per price band: rows and revenue."""
     return enriched.groupBy("price_category").agg(
         F.count(F.lit(1)).alias("row_count"),
-        money_total("total_sale_amount").alias("total_revenue"),
+        money_total("price", "quantity").alias("total_revenue"),
     )
 
 
@@ -97,7 +97,7 @@ def region_price_band_stats(enriched: DataFrame) -> DataFrame:
     return enriched.groupBy("region", "price_category").agg(
         F.count(F.lit(1)).alias("sale_count"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        money_total("total_sale_amount").alias("total_revenue"),
+        money_total("price", "quantity").alias("total_revenue"),
     )
 
 
@@ -113,7 +113,7 @@ def monthly_category_revenue(enriched: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("sale_count"),
             F.sum("quantity").cast("bigint").alias("total_quantity"),
-            money_total("total_sale_amount").alias("total_revenue"),
+            money_total("price", "quantity").alias("total_revenue"),
         )
     )
 
@@ -231,5 +231,5 @@ def sales_returns(enriched: DataFrame) -> DataFrame:
     return returns.groupBy("category").agg(
         F.count(F.lit(1)).alias("return_rows"),
         (-F.sum("quantity")).cast("bigint").alias("returned_units"),
-        money_total(-F.col("total_sale_amount")).alias("refund_amount"),
+        money_total(-F.col("price"), "quantity").alias("refund_amount"),
     )

@@ -54,7 +54,7 @@ def rounded_revenue_by_product(enriched: DataFrame) -> DataFrame:
     """Per (product_name, category): revenue as an exact decimal sum rounded
     to cents, and units."""
     return enriched.groupBy("product_name", "category").agg(
-        money_total("total_sale_amount").alias("total_revenue"),
+        money_total("price", "quantity").alias("total_revenue"),
         F.sum("quantity").cast("bigint").alias("total_quantity"),
     )
 

@@ -47,7 +47,7 @@ def pair_totals(enriched: DataFrame) -> DataFrame:
     gives exactly what a direct aggregation would.
     """
     price = money_sum_parts("price")
-    amount = money_sum_parts("total_sale_amount")
+    amount = money_sum_parts("price", "quantity")
     return enriched.groupBy(*DETAIL_KEYS).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum("quantity").alias("qty"),
@@ -275,7 +275,7 @@ def sales_report(spark: SparkSession, database: str, category: str = "Electronic
 
     detail = t("sales_transformed")
     products = detail.groupBy("product_name", "category").agg(
-        money_total("total_sale_amount").alias("total_revenue"), F.sum("quantity").cast("bigint").alias("total_quantity")
+        money_total("price", "quantity").alias("total_revenue"), F.sum("quantity").cast("bigint").alias("total_quantity")
     )
     return {
         "category_stats": t("sales_category_stats").orderBy(F.asc_nulls_first("category")),

@@ -70,7 +70,7 @@ def start_sales_etl_stream(
 
 def pair_totals_stream(rows: DataFrame) -> DataFrame:
     """Running sale count and mergeable revenue parts per (category, region)."""
-    amount = money_sum_parts(F.col("price") * F.col("quantity").cast("double"))
+    amount = money_sum_parts("price", "quantity")
     return rows.groupBy("category", "region").agg(
         F.count(F.lit(1)).alias("sale_count"), *[c.alias(f"revenue_{k}") for k, c in amount.items()]
     )

@@ -90,7 +90,7 @@ def test_numeric_text(spark):
     cases = [(" 42 ", 42, 42.0), ("+7", 7, 7.0), ("-0", 0, -0.0), ("1e2", None, 100.0), ("3.0", None, 3.0),
              ("abc", None, None), ("$12.50", None, None), ("12,50", None, None), ("NaN", None, "nan"),
              ("٣", None, None), ("9223372036854775808", None, 9.223372036854776e18), ("1e400", None, None),
-             (".5", None, 0.5), ("", None, None)]
+             (".5", None, 0.5), ("", None, None), ("5\n", None, None), ("5\r", None, None), ("5.0\n", None, None)]
     df = spark.createDataFrame([(c[0],) for c in cases], "t string").select(
         parse_integer_text(F.col("t"), "bigint").alias("i"), parse_decimal_text(F.col("t")).alias("d")
     )
@@ -113,7 +113,7 @@ def test_parse_spec_rules():
 
 _spec_part = st.one_of(
     st.sampled_from(["year", "month", "Year", " MONTH ", "yr", "day", ""]).flatmap(
-        lambda k: st.sampled_from(["2024", "07", "'3'", " 12 ", "x", "", "1=1", "-5", "99999999999"]).map(lambda v: f"{k}={v}")
+        lambda k: st.sampled_from(["2024", "07", "'3'", " 12 ", "x", "", "1=1", "-5", "99999999999", "7\n", "'7'\n", "'7\n'"]).map(lambda v: f"{k}={v}")
     ),
     st.sampled_from(["junk", "", "="]),
 )

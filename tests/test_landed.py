@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from tablemart.plans import jobs
 from tablemart.sources import landed
 from tablemart.sources.files import read_table_files
 
@@ -118,3 +119,17 @@ def test_ingest_writes_both_parts_once(spark, tmp_path):
     _, exp_bad = brute_force(LINES)
     assert sorted(map(tuple, landed.read_quarantine(spark, out).collect())) == sorted(exp_bad)
     assert landed.read_good(spark, out).count() == landed.clean_landed_records(df).count()
+
+
+def test_lines_with_very_many_quotes(spark, tmp_path):
+    """Long runs of doubled quotes, closed and not, parse like any other field."""
+    many = '""' * 200_000  # made-up text for the test
+    lines = ["header", f'1,"{many}",c,2.5,3,2024-01-01,N', f'2,a,c,2.5,3,2024-01-01,"{many}', f'3,"{many}"x,c']
+    rows = [(i, "f", i, line, None) for i, line in enumerate(lines, 1)]
+    schema = "line_id long, file_path string, line_no int, line string, landed_at timestamp"
+    spark.createDataFrame(rows, schema).write.parquet(str(tmp_path / "landed_lines.parquet"))
+    parsed = {r.line_no: r for r in jobs.read_sales_csv(spark, str(tmp_path)).collect()}
+    quotes = '"' * 200_000
+    assert (parsed[2].product_name, parsed[2].price) == (quotes, 2.5)
+    assert (parsed[3].region, parsed[4].product_name, parsed[4].price) == (quotes, quotes + "x", None)
+    assert [(r.line_no, r.reason) for r in jobs.quarantine_bad_csv_rows(spark, str(tmp_path)).collect()] == [(4, "field_count")]
