@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Hive's default text layout: fields separated by Ctrl-A, NULL written as \N,
-# no quoting.  An empty string is written as an empty field and reads back NULL.
+# no quoting; tablemart.functions.escapes has what text can't hold.  An empty string is written as an empty field and reads back NULL.
 TEXTFILE_OPTIONS = {
     "sep": "\u0001",
     "nullValue": "\\N",
@@ -121,6 +121,33 @@ def drop_table(spark: SparkSession, database: str, table: str, purge_data: bool
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def replace_tables(spark: SparkSession, database: str, fresh: Mapping[str, str], purge_data: bool = False) -> None:
+    """Give complete new tables the names of the tables that they replace:
+    ``fresh`` maps each name to the table that gets it.
+
+    Earlier tables are only renamed until all new ones have their names, and
+    dropped then as :func:`drop_table` does.  If a step fails, every table gets
+    back the name it had.
+    """
+    aside, renamed = uuid.uuid4().hex[:12], []
+
+    def rename(table: str, new: str) -> None:
+        spark.sql(f"ALTER TABLE {qualified(database, table)} RENAME TO {qualified(database, new)}")
+
+    replaced = [t for t in fresh if table_exists(spark, database, t)]
+    try:
+        for table, new in fresh.items():
+            for step in [(table, f"{table}_{aside}")] * (table in replaced) + [(new, table)]:
+                rename(*step)
+                renamed.append(step)
+    except Exception:
+        for table, new in reversed(renamed):
+            rename(new, table)
+        raise
+    for table in replaced:
+        drop_table(spark, database, f"{table}_{aside}", purge_data)
+
+
 def create_table(
     spark: SparkSession,
     database: str,
@@ -228,7 +255,12 @@ def register_external(
 
 
 def recover_partitions(spark: SparkSession, database: str, table: str) -> None:
-    """Add partition folders found on storage, then refresh the file listing."""
+    """Add partition folders found on storage, then refresh the file listing.
+
+    This lists all folders of the table, to find those that others have added.
+    Rows appended by :func:`tablemart.operators.partitions.append_rows` need no
+    recovery: that write registers the partitions it adds, and lists no others.
+    """
     spark.catalog.recoverPartitions(f"{database}.{table}")
     spark.catalog.refreshTable(f"{database}.{table}")
 

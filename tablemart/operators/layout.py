@@ -20,8 +20,3 @@ def partition_layout(clustered: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("_pid").cast("int").alias("partitions_holding"))
     )
-
-
-def partition_count(df: DataFrame) -> int:
-    """Number of partitions of a DataFrame's plan (metadata only)."""
-    return df.rdd.getNumPartitions()

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from tablemart.functions.dates import parse_iso_date
 from tablemart.operators import catalog
-from tablemart.operators.partitions import append_rows
+from tablemart.operators.partitions import append_rows, table_rows
 from tablemart.sources.files import write_files
 
 
@@ -41,10 +41,9 @@ def migrate_table(
     lacks is NULL.  Partitions stay.  A value that its new type can't hold
     becomes NULL, and its old row is written to the folder ``rejects`` with
     the names of such columns.  The old table is dropped only once the new one
-    is complete, so a failure leaves it as it was.
+    is complete and has its name, so a failure leaves it as it was.
     """
-    name = catalog.qualified(database, table)
-    old = spark.table(name)
+    old = table_rows(spark, database, table)
     parts = catalog.partition_columns(spark, database, table)
     fields = {f.name.lower(): f for f in old.schema.fields if f.name not in parts}
     new = catalog.parse_columns(spark, columns)
@@ -62,9 +61,8 @@ def migrate_table(
     try:
         catalog.create_table(spark, database, fresh, new, partitions, storage=storage, location=folder, if_exists="error")
         append_rows(spark, database, fresh, old.select(*[_converted(o, n).alias(n.name) for o, n in pairs], *parts))
+        catalog.replace_tables(spark, database, {table: fresh}, purge_data=True)
     except Exception:
         catalog.drop_table(spark, database, fresh, purge_data=True)
         raise
-    catalog.drop_table(spark, database, table, purge_data=True)
-    spark.sql(f"ALTER TABLE {catalog.qualified(database, fresh)} RENAME TO {name}")
-    return spark.table(name)
+    return table_rows(spark, database, table)

@@ -10,11 +10,13 @@ the caller's session settings are never touched.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tablemart.functions.escapes import escape_text, unescape_text
 from tablemart.functions.specs import InvalidPartitionSpec, parse_spec, render_spec, spec_predicate
 from tablemart.operators.catalog import (
     CatalogError,
@@ -24,16 +26,27 @@ from tablemart.operators.catalog import (
     partition_columns,
     qualified,
     quote_ident,
+    table_storage,
     table_type,
 )
 
 
+def _text_as(spark: SparkSession, database: str, table: str, df: DataFrame, form: Callable[[Column], Column]) -> DataFrame:
+    """``df`` with ``form`` applied to text in data columns of a text table, whose
+    files hold line breaks and field ends in an escaped form."""
+    if table_storage(spark, database, table) != "textfile":
+        return df
+    keys = partition_columns(spark, database, table)
+    text = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in keys]
+    return df.withColumns({c: form(F.col(quote_ident(c))) for c in text})
+
+
 def _source_select(spark: SparkSession, database: str, table: str, df: DataFrame) -> DataFrame:
     cols = data_columns(spark, database, table)
     missing = [c for c in cols if c not in df.columns]
     if missing:
         raise CatalogError(f"input lacks data columns {missing} of {database}.{table}")
-    return df.select(*cols)
+    return _text_as(spark, database, table, df.select(*cols), escape_text)
 
 
 def validate_spec(spark: SparkSession, database: str, table: str, spec: str | Mapping) -> dict[str, int]:
@@ -71,7 +84,7 @@ def append_partition(spark: SparkSession, database: str, table: str, spec, df: D
 
 def partition_rows(spark: SparkSession, database: str, table: str, values: Mapping[str, int]) -> DataFrame:
     """Rows of one partition; the scan reads only that partition's folder."""
-    return spark.table(qualified(database, table)).where(spec_predicate(values))
+    return table_rows(spark, database, table).where(spec_predicate(values))
 
 
 def partition_row_count(spark: SparkSession, database: str, table: str, values: Mapping[str, int]) -> int:
@@ -89,10 +102,13 @@ def load_partition(
     """Load staged rows into one partition and return its row count after.
 
     The staged data is read, never moved or deleted.  An invalid spec raises
-    before anything is written.
+    before anything is written.  Rows that replace a partition are counted as
+    they are written; after an append the partition is counted.
     """
-    values = write_partition(spark, database, table, spec, source, overwrite)
-    return partition_row_count(spark, database, table, values)
+    written = Observation()
+    counted = source.observe(written, F.count(F.lit(1)).alias("rows"))
+    values = write_partition(spark, database, table, spec, counted, overwrite)
+    return written.get["rows"] if overwrite else partition_row_count(spark, database, table, values)
 
 
 def load_partition_file(
@@ -136,14 +152,16 @@ def overwrite_partitions(spark: SparkSession, database: str, table: str, df: Dat
             "create it with tablemart.operators.catalog.create_table"
         )
     cols = data_columns(spark, database, table) + partition_columns(spark, database, table)
-    src = df.select(*cols).hint("rebalance", *partition_columns(spark, database, table))
+    src = _text_as(spark, database, table, df.select(*cols), escape_text)
+    src = src.hint("rebalance", *partition_columns(spark, database, table))
     src.write.insertInto(qualified(database, table), overwrite=True)
 
 
 def append_rows(spark: SparkSession, database: str, table: str, df: DataFrame) -> None:
     """Append rows, each into the partition its own columns name."""
     cols = data_columns(spark, database, table) + partition_columns(spark, database, table)
-    src = df.select(*cols).hint("rebalance", *partition_columns(spark, database, table))
+    src = _text_as(spark, database, table, df.select(*cols), escape_text)
+    src = src.hint("rebalance", *partition_columns(spark, database, table))
     src.write.insertInto(qualified(database, table), overwrite=False)
 
 
@@ -175,7 +193,9 @@ def empty_partitions(spark: SparkSession, database: str, table: str, specs: list
 
 
 def table_rows(spark: SparkSession, database: str, table: str) -> DataFrame:
-    return spark.table(qualified(database, table))
+    """All rows of a table.  SQL on a text table sees its text as stored, with
+    escapes in place of line breaks and backslashes; here it is as written."""
+    return _text_as(spark, database, table, spark.table(qualified(database, table)), unescape_text)
 
 
 def partition_counts(spark: SparkSession, database: str, table: str) -> DataFrame:

@@ -9,6 +9,8 @@ scanned for them once and shuffled once, however large it is.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -20,6 +22,7 @@ from tablemart import schemas
 from tablemart.functions.money import money_mean_from_parts, money_sum_parts, money_total_from_parts
 from tablemart.operators import catalog
 from tablemart.operators.enrich import enrich_sales, published_detail
+from tablemart.operators.ranking import number_rows
 from tablemart.sources.files import read_json, write_files
 
 DETAIL_KEYS = ("category", "region")
@@ -107,6 +110,7 @@ def run_sales_etl(
     output: str,
     cluster: str = "rebalance",
     max_records_per_file: int | None = None,
+    written: Callable[[str], None] = lambda name: None,
 ) -> EtlOutputs:
     """Enrich ``sales`` and replace the four JSON outputs under ``output``.
 
@@ -114,6 +118,8 @@ def run_sales_etl(
     ``<output>_category_stats``, ``<output>_region_stats`` and
     ``<output>_category_region_stats`` (the last partitioned by category).
     Every output folder is replaced whole, so no stale folder survives.
+    ``written`` is called with the :class:`EtlOutputs` name of each output that
+    is complete, from the thread that wrote it; an error it raises ends the run.
     """
     out = etl_outputs(output)
     enriched = enrich_sales(sales)
@@ -128,13 +134,16 @@ def run_sales_etl(
             cluster=cluster,
             max_records_per_file=max_records_per_file,
         )
+        written("detail")
 
     def write_summaries() -> None:
         pairs = pair_totals(enriched).persist()
         try:
             by_cat, by_region, by_pair = summaries_from_pairs(pairs)
             write_files(by_cat, out.category_stats, fmt="json", mode="overwrite")
+            written("category_stats")
             write_files(by_region, out.region_stats, fmt="json", mode="overwrite")
+            written("region_stats")
             write_files(
                 by_pair.select("region", "sale_count", "total_revenue", "category"),
                 out.category_region_stats,
@@ -142,6 +151,7 @@ def run_sales_etl(
                 mode="overwrite",
                 partition_by=["category"],
             )
+            written("category_region_stats")
         finally:
             pairs.unpersist()
 
@@ -172,19 +182,42 @@ PUBLISHED_TABLES = (
 )
 
 
-def publish_sales_tables(spark: SparkSession, output: str, database: str) -> list[str]:
-    """Register the job's four outputs as external JSON tables.
+def publish_sales_tables(spark: SparkSession, output: str, database: str, suffix: str = "") -> list[str]:
+    """Register the job's four outputs as external JSON tables, with ``suffix``
+    added to their names.
 
     Earlier definitions are dropped (their files stay) and re-created over
     the same folders; partitioned tables get their folders discovered.
     """
     names = []
-    for table, schema, parts, suffix in PUBLISHED_TABLES:
-        catalog.register_external(spark, database, table, schema, output.rstrip("/") + suffix, partition_by=parts)
-        names.append(table)
+    for table, schema, parts, folder in PUBLISHED_TABLES:
+        catalog.register_external(spark, database, table + suffix, schema, output.rstrip("/") + folder, partition_by=parts)
+        names.append(table + suffix)
     return names
 
 
+def publish_sales_run(
+    spark: SparkSession, sales: DataFrame, folder: str, database: str, written: Callable[[str], None] = lambda name: None
+) -> EtlOutputs:
+    """Run the sales job and publish its four outputs together.
+
+    Each run writes to a new folder in ``folder``, and the tables turn to it only
+    once everything in it is complete.  A run that fails raises and leaves all
+    four tables as they were.  The files of earlier runs stay, for readers that
+    have begun on them.  ``written`` is that of :func:`run_sales_etl`.
+    """
+    run = uuid.uuid4().hex[:12]
+    out = run_sales_etl(spark, sales, f"{folder.rstrip('/')}/run-{run}/sales", written=written)
+    try:
+        names = publish_sales_tables(spark, out.detail, database, suffix=f"_{run}")
+        catalog.replace_tables(spark, database, {t.removesuffix(f"_{run}"): t for t in names})
+    except Exception:
+        for table, *_ in PUBLISHED_TABLES:
+            catalog.drop_table(spark, database, f"{table}_{run}")
+        raise
+    return out
+
+
 def published_table_report(spark: SparkSession, database: str) -> DataFrame:
     """Per published table: partitioned?, readable partitions and rows."""
     parts_out = []
@@ -238,14 +271,14 @@ def inspect_table(spark: SparkSession, database: str, table: str, n: int = 5) ->
 
 def inspection_summary(spark: SparkSession, database: str, tables: list[str], n: int = 5) -> DataFrame:
     """One row per table: rows, columns, partition columns, registered
-    partitions and how many rows a preview of ``n`` rows reads."""
+    partitions and ``n`` sample rows as JSON."""
     from tablemart.operators.topk import preview_rows
 
     frames = []
     for table in tables:
         cols = catalog.describe_columns(spark, database, table)
         has_parts = any(c["is_partition"] for c in cols)
-        preview = len(preview_rows(spark.table(catalog.qualified(database, table)), n).collect())
+        sample = preview_rows(spark.table(catalog.qualified(database, table)), n).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).collect()
         n_parts = catalog.show_partitions(spark, database, table).count() if has_parts else 0
         frames.append(
             spark.table(catalog.qualified(database, table)).agg(
@@ -254,7 +287,7 @@ def inspection_summary(spark: SparkSession, database: str, tables: list[str], n:
                 F.lit(len(cols)).alias("column_count"),
                 F.lit(sum(1 for c in cols if c["is_partition"])).alias("partition_column_count"),
                 F.lit(n_parts).cast("bigint").alias("partition_count"),
-                F.lit(preview).cast("bigint").alias("preview_rows"),
+                F.array(*[F.lit(r[0]) for r in sample]).cast("array<string>").alias("sample_rows"),
             )
         )
     out = frames[0]
@@ -292,45 +325,23 @@ def ranked_report_sections(report: dict[str, DataFrame]) -> DataFrame:
     """All sections of :func:`sales_report` as one frame, ranked within each:
     summaries by their keys, top-k lists by value.  ``quantity`` is the number
     of sales where a summary has no units."""
-    from pyspark.sql import Window
-
-    sales = report["top_sales_in_category"]
-    prods = report["top_products_by_revenue"]
-    w_sales = Window.orderBy(F.desc_nulls_last("total_sale_amount"), *[F.asc_nulls_first(c) for c in ("product_name", "price", "quantity", "region")])
-    w_prods = Window.orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_first("product_name"), F.asc_nulls_first("category"))
-    a = sales.select(
-        F.lit("top_sales_in_category").alias("section"),
-        F.row_number().over(w_sales).cast("int").alias("rank"),
-        "product_name",
-        F.lit(None).cast("string").alias("category"),
-        "region",
-        F.col("total_sale_amount").alias("amount"),
-        F.col("quantity").cast("bigint").alias("quantity"),
-    )
-    b = prods.select(
-        F.lit("top_products_by_revenue").alias("section"),
-        F.row_number().over(w_prods).cast("int").alias("rank"),
-        "product_name",
-        "category",
-        F.lit(None).cast("string").alias("region"),
-        F.col("total_revenue").alias("amount"),
-        F.col("total_quantity").alias("quantity"),
-    )
-
-    def summary(name: str, keys: tuple[str, ...], quantity: str) -> DataFrame:
-        order = [F.asc_nulls_first(c) for c in (*keys, quantity, "total_revenue")]
-        return report[name].select(
-            F.lit(name).alias("section"),
-            F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
-            F.lit(None).cast("string").alias("product_name"),
-            *[F.col(k) if k in keys else F.lit(None).cast("string").alias(k) for k in DETAIL_KEYS],
-            F.col("total_revenue").alias("amount"),
-            F.col(quantity).alias("quantity"),
+    amounts = {"top_sales_in_category": "total_sale_amount"}
+    quantities = {"region_stats": "sale_count", "category_region_stats": "sale_count", "top_sales_in_category": "quantity"}
+    frames = []
+    for name, rows in report.items():
+        # The category of the top sales is the same for all, so it is left out.
+        keys = {"product_name", *DETAIL_KEYS} & set(rows.columns)
+        columns = [F.col(k) if k in keys else F.lit(None).cast("string").alias(k) for k in ("product_name", *DETAIL_KEYS)]
+        amount, quantity = F.col(amounts.get(name, "total_revenue")), F.col(quantities.get(name, "total_quantity"))
+        by_value = F.when(F.lit(name.startswith("top_")), amount)
+        tie = F.struct("price", "quantity") if "price" in rows.columns else F.lit(None).cast("struct<price: double, quantity: int>")
+        frames.append(
+            rows.select(
+                F.lit(name).alias("section"), *columns, amount.alias("amount"), quantity.cast("bigint").alias("quantity"),
+                by_value.alias("by_value"), tie.alias("tie"),
+            )
         )
-
-    summaries = [
-        summary("category_stats", ("category",), "total_quantity"),
-        summary("region_stats", ("region",), "sale_count"),
-        summary("category_region_stats", DETAIL_KEYS, "sale_count"),
-    ]
-    return reduce(DataFrame.unionByName, [*summaries, a, b])
+    order = [F.desc_nulls_last("by_value"), *[F.asc_nulls_first(c) for c in ("product_name", "category", "tie", "region", "quantity", "amount")]]
+    return number_rows(reduce(DataFrame.unionByName, frames), order, "section").select(
+        "section", F.col("rank").cast("int"), "product_name", *DETAIL_KEYS, "amount", "quantity"
+    )

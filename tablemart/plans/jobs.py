@@ -233,8 +233,9 @@ def land_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_by_partition_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hash-cluster enriched sales on (category, region); report the layout."""
     keys = list(etl.DETAIL_KEYS)
-    clustered = layout.cluster_by_keys(enriched_sales(spark, data_dir), keys)
-    log.info("clustered sales on %s into %s partitions", keys, layout.partition_count(clustered))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clustered = layout.cluster_by_keys(enriched_sales(spark, data_dir), keys, partitions)
+    log.info("sales are clustered on %s into %s partitions", keys, partitions)
     return layout.partition_layout(clustered, keys)
 
 
@@ -301,9 +302,8 @@ def save_as_partitioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _published(spark: SparkSession, data_dir: str, label: str) -> tuple[Workspace, str, etl.EtlOutputs]:
     ws = Workspace(spark, label)
-    out = etl.run_sales_etl(spark, sale_rows(spark, data_dir), ws.path("sales"))
     db = ws.create_database("sales")
-    etl.publish_sales_tables(spark, out.detail, db)
+    out = etl.publish_sales_run(spark, sale_rows(spark, data_dir), ws.path("sales"), db)
     return ws, db, out
 
 
@@ -631,8 +631,7 @@ def publish_twice_is_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = sale_rows(spark, data_dir)
     exchanged = sales.withColumns({"category": F.col("region"), "region": F.col("category")})
     for rows in (exchanged, sales, sales):
-        out = etl.run_sales_etl(spark, rows, ws.path("sales"))
-        etl.publish_sales_tables(spark, out.detail, db)
+        etl.publish_sales_run(spark, rows, ws.path("sales"), db)
     return etl.published_partition_counts(spark, db)
 
 

@@ -1,4 +1,4 @@
--- Per published table: rows, columns, partition columns, partitions, preview size.
+-- Per published table: rows, columns, partition columns, partitions.
 WITH detail AS (
     SELECT 'sales_transformed' AS table_name, count(*) AS row_count, 9 AS column_count, 2 AS partition_column_count,
            (SELECT count(*) FROM (SELECT DISTINCT nullif(category, ''), nullif(region, '') FROM sale_rows)) AS partition_count
@@ -16,5 +16,5 @@ WITH detail AS (
 )
 SELECT table_name, CAST(row_count AS BIGINT) AS row_count, CAST(column_count AS INTEGER) AS column_count,
        CAST(partition_column_count AS INTEGER) AS partition_column_count, CAST(partition_count AS BIGINT) AS partition_count,
-       CAST(least(row_count, 5) AS BIGINT) AS preview_rows
+       CAST(least(row_count, 5) AS BIGINT) AS sample_size
 FROM all_tables

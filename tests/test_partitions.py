@@ -102,3 +102,23 @@ def test_seed_overwrites_only_input_partitions(spark, slices):
     assert len(first) == len(again) == 15 + 2
     ids = [r.id for r in again]
     assert ids == sorted(ids)
+
+
+@pytest.mark.parametrize("storage", ["textfile", "orc"])
+def test_any_text_survives(spark, storage):
+    texts = ["a\nb", "\r\n", "\\N", "\\", "\\n", "a\\\\nb\\", "x\u0001y", "\\1\u0000\\0", '"q"', " s ", "#c", None, "\n"]
+    rows = _rows(spark, [(i, t, 1.5, t, 2024, 1 + i % 2) for i, t in enumerate(texts)])
+    db, t = f"texts_{storage}", "sales_data_sample"
+    monthly.create_monthly_table(spark, db, t, storage=storage)
+    monthly.fill_by_partition(spark, db, t, rows)
+    assert {r.id: (r.product, r.sale_date) for r in table_rows(spark, db, t).collect()} == {i: (t, t) for i, t in enumerate(texts)}
+    append_partition(spark, db, t, "year=2024,month=5", rows)
+    assert sorted(str(r.product) for r in table_rows(spark, db, t).where("month = 5").collect()) == sorted(map(str, texts))
+
+
+def test_an_overwrite_is_counted_as_it_is_written(spark, slices, monkeypatch):
+    db, t = "counted", "sales_data_sample"
+    monthly.create_monthly_table(spark, db, t)
+    monkeypatch.setattr("tablemart.operators.partitions.partition_row_count", None)
+    for rows in (slices, slices.where("month = 3"), slices.limit(0), slices.where("false")):
+        assert load_partition(spark, db, t, "year=2024,month=1", rows, overwrite=True) == rows.count()
