@@ -48,7 +48,19 @@ def sure_spans(text: bytes, lower: bytes) -> dict[str, list[Span]]:
     }
 
 
+def _joined(spans: list[Span]) -> list[Span]:
+    """The same places as sorted, disjoint spans: a secret can lie in another."""
+    out: list[Span] = []
+    for start, end in sorted(spans):
+        if out and start < out[-1][1]:
+            out[-1] = (out[-1][0], max(end, out[-1][1]))
+        else:
+            out.append((start, end))
+    return out
+
+
 def _overlaps(span: Span, others: list[Span]) -> bool:
+    """Whether the span shares a character with one of sorted, disjoint ones."""
     at = bisect_left(others, (span[1], 0))
     return at > 0 and others[at - 1][1] > span[0]
 
@@ -66,14 +78,14 @@ def linked_spans(text: bytes, lower: bytes, sure: dict[str, list[Span]], scope:
     A bare secret needs an identifier (weak or sure) nearby.  An identifier
     needs a secret, bare or assigned, and an endpoint needs both.
     """
-    taken = sorted(s for spans in sure.values() for s in spans)
+    taken = _joined([s for spans in sure.values() for s in spans])
     names = [s for s in (m.span() for m in _IDENTIFIER.finditer(lower)) if not _overlaps(s, taken)]
-    identifiers = sorted(names + sure["access"])
+    identifiers = _joined(names + sure["access"])
     if not identifiers:
         return {kind: [] for kind in WEAK}
     bare = [m.span() for m in _BARE.finditer(text) if all(p.search(m.group()) for p in _RANDOM)]
     bare = [s for s in bare if not _overlaps(s, taken)]
-    secrets = sorted(bare + sure["assign"] + sure["hex"])
+    secrets = _joined(bare + sure["assign"] + sure["hex"])
     return {
         "identifier": [s for s in names if _near(s, secrets, scope)],
         "bare_secret": [s for s in bare if _near(s, identifiers, scope)],

@@ -83,8 +83,8 @@ def mix_sources(
     ``buckets`` ranges of it per source and then within each range, so that a
     source of any size is spread over many tasks.  Equal input gives equal
     output.  A NULL source is a source; a NULL text has size 0 and is taken 0
-    times; rows equal in id, text and source are taken alike.  Other columns
-    are not read.
+    times; rows equal in id, text and source follow each other in the shuffle.
+    Other columns are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select(
@@ -106,7 +106,7 @@ def mix_sources(
         .join(targets, "source_key")
         .drop("bucket_size")
     )
-    earlier = Window.partitionBy("source_key", "bucket").orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("source_key", "bucket").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     drawn_before = F.col("words_before") + F.coalesce(F.sum("size").over(earlier), F.lit(0))
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     extra = F.round(F.col("target")).cast("long") - F.col("whole") * F.col("source_size")
@@ -125,10 +125,13 @@ def repeat_documents(docs: DataFrame, seed: int = 7, **options) -> DataFrame:
 
     Texts stay whole: the one document of a source that is taken in part is
     written if half of it or more is due.  Documents without words are left out.
+    Of rows equal in id, text and source one is repeated for all.
     """
-    place, copies = free_name(docs, "place"), free_name(docs, "copies")
-    mix = mix_sources(docs, seed=seed, **options)
-    mix = mix.select(F.col("place").alias(place), F.round(F.try_divide("taken", "size")).cast("int").alias(copies))
-    mix = mix.where(F.col(copies) > 0).dropDuplicates([place])
+    place, copies, rows = (free_name(docs, n) for n in ("place", "copies", "rows"))
+    mix = mix_sources(docs, seed=seed, **options).groupBy("place")
+    mix = mix.agg(F.round(F.try_divide(F.sum("taken"), F.max("size"))).cast("int").alias(copies), F.count(F.lit(1)).alias(rows))
+    mix = mix.withColumnRenamed("place", place).where(F.col(copies) > 0).checkpoint()
     out = docs.withColumn(place, _place(seed, "doc_id", "text", "source")).join(mix, place)
+    if not mix.where(F.col(rows) > 1).isEmpty():
+        out = out.where(F.col(rows) == 1).unionByName(out.where(F.col(rows) > 1).dropDuplicates([place]))
     return out.withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*[column(docs, c) for c in docs.columns])

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablemart.llm.columns import let
 
 CONTEXT_CHARS = 40  # characters before a span that are searched for context words
+BLOCK_MATCHES = 256  # matches of a text that are confirmed together
 
 
 def _characters(text: Column) -> Column:
@@ -158,6 +159,21 @@ CARD_AMONG_DIGITS = Kind("card_among_digits", _DIGIT_GROUPS, _no_check, 0.3, CAR
 KINDS: tuple[Kind, ...] = (EMAIL, IP, CARD, PHONE, IBAN, SHORT_CARD, CARD_AMONG_DIGITS)
 
 
+def _blocks(pairs: Column) -> Column:
+    """Matches in groups of :data:`BLOCK_MATCHES`.  Adding a span copies those
+    found before it, so a text with very many is handled a block at a time."""
+    last = F.floor((F.size(pairs) - 1) / BLOCK_MATCHES).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(pairs, b * BLOCK_MATCHES + 1, BLOCK_MATCHES))
+
+
+def _starts(blocks: Column) -> Column:
+    """Position in the text at which each block begins."""
+    lengths = F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda n, x: n + F.length(x.before) + F.length(x.match)))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+    ends = lambda s, n: F.struct((s.at + n).alias("at"), F.concat(s.starts, F.array(s.at)).alias("starts"))
+    return F.aggregate(lengths, start, ends, lambda s: s.starts)
+
+
 def _spans(text: Column, kind: Kind) -> Column:
     """Confirmed spans of one kind with score, by position.
 
@@ -170,7 +186,6 @@ def _spans(text: Column, kind: Kind) -> Column:
         pieces = F.split(text, kind.pattern)
         pairs = F.zip_with(matches, pieces, lambda m, p: F.struct(m.alias("match"), p.alias("before")))
         pairs = F.filter(pairs, lambda x: x.match.isNotNull())
-        start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
 
         def step(state: Column, x: Column) -> Column:
             begin = state.at + F.length(x.before)
@@ -188,7 +203,10 @@ def _spans(text: Column, kind: Kind) -> Column:
                 found = F.when(good, F.concat(state.found, F.array(span(begin, begin + F.length(x.match))))).otherwise(state.found)
             return F.struct((begin + F.length(x.match)).alias("at"), found.alias("found"))
 
-        return F.aggregate(pairs, start, step, lambda state: state.found)
+        def confirmed(block: Column, at: Column) -> Column:
+            return F.aggregate(block, F.struct(at.alias("at"), empty.alias("found")), step, lambda state: state.found)
+
+        return let(pairs, lambda p: let(_blocks(p), lambda b: F.flatten(F.zip_with(b, _starts(b), confirmed))))
 
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
     return F.when(text.rlike(kind.needs), let(matches, lambda m: F.when(F.size(m) > 0, scored(m)).otherwise(empty))).otherwise(empty)

@@ -13,6 +13,7 @@ from tablemart.llm.columns import free_name
 from tablemart.session import ensure_checkpoint_dir
 
 SLOT_BUCKETS = 1024  # parts of a shard that are numbered separately
+FIRST_SHARDS = 40
 
 
 @dataclass(frozen=True)
@@ -25,10 +26,18 @@ class Shard:
     weight: float = 1.0
 
 
-def even_tree(shards: int, regions: int = 5, racks: int = 2) -> tuple[Shard, ...]:
-    """``shards`` equal shards, numbered from 0, in runs over regions and racks."""
-    groups = regions * racks
-    return tuple(Shard(s * groups // shards // racks, s * groups // shards % racks, s) for s in range(shards))
+def even_tree(shards: int, regions: int = 5, racks: int = 2, founded: int = FIRST_SHARDS) -> tuple[Shard, ...]:
+    """The tree of ``shards`` equal shards, numbered from 0.
+
+    The first ``founded`` ones stand in runs over regions and racks.  Later ones
+    are added by :func:`grow`, so from there on the tree for one more shard takes
+    documents only into that shard.
+    """
+    first = min(shards, founded)
+    tree = tuple(Shard(s * regions * racks // first // racks, s * regions * racks // first % racks, s) for s in range(first))
+    for _ in range(shards - first):
+        tree = grow(tree)
+    return tree
 
 
 def grow(tree: Sequence[Shard], weight: float = 1.0) -> tuple[Shard, ...]:
