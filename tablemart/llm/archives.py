@@ -28,6 +28,7 @@ from tablemart.session import ensure_checkpoint_dir
 
 FRAME_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30
+TASK_BYTES = 1 << 25  # text of records that one task reads back
 # Equal payloads from this size on are stored once.
 MIN_REVISIT_BYTES = 100
 # Payloads with at least this share of all repeated pages are joined apart.
@@ -243,5 +244,8 @@ def read_records(index: DataFrame, payloads: bool = True) -> DataFrame:
     big, text = pa.int64(), pa.string()
     types = {"page_id": big, "url": text, "record_type": text, "refers_to": big, "payload_bytes": big, "payload_digest": text, "payload": pa.binary()}
     schema = pa.schema(list(types.items()))
-    wanted = index.select("archive", "frame", "start", "length").repartition("archive", "frame").sortWithinPartitions("archive", "frame")
+    wanted = index.select("archive", "frame", "start", "length")
+    # Rows of the index are small, so the tasks are counted by what they will read.
+    tasks = 1 + (wanted.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
+    wanted = wanted.repartition(tasks, "archive", "frame").sortWithinPartitions("archive", "frame")
     return wanted.mapInArrow(read, _RECORDS)

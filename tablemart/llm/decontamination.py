@@ -57,6 +57,9 @@ STRIDE = 2  # tokens between the places of an item from which walks begin
 # Items are embedded by the longest walk that they can hold.
 TIERS = (make_walks(12), make_walks(8))
 MIN_TOKENS = 8  # shorter items are found by pieces that no edit touches
+# A short item says nothing about a document if all documents together would hold
+# it this often by chance.
+CHANCE = 0.1
 
 
 def embed(codes: np.ndarray, walk: Walk, count: int) -> list[np.ndarray]:
@@ -331,8 +334,50 @@ def find_passages(
     return union_all(found) if found else docs.sparkSession.createDataFrame([], schema)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, block_items: int = BLOCK_ITEMS) -> DataFrame:
-    """Documents that hold no passage of the benchmark, with their own columns."""
+def _telling(docs: DataFrame, texts: list[str], chance: float) -> list[str]:
+    """The items that no document is likely to hold by chance.
+
+    Items of :data:`MIN_TOKENS` tokens always are.  For shorter ones the tokens
+    of all documents are counted: the expected number of places is that of all
+    tokens times the share of each of the item's tokens.
+    """
+    codes = [tokenize_text(t).codes for t in texts]
+    short = [c for c in codes if 0 < len(c) < MIN_TOKENS]
+    if not short:
+        return texts
+    wanted = np.unique(np.concatenate(short))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, tokens = np.zeros(len(wanted) + 1, np.int64), 0
+        for batch in batches:
+            for part in text_slices(batch):
+                there = tokenize(*lower_bytes(part.column("text"))).codes
+                at = np.searchsorted(wanted, there)
+                same = wanted[np.minimum(at, len(wanted) - 1)] == there
+                found += np.bincount(at[same], minlength=len(found))
+                tokens += len(there)
+        found[-1] = tokens
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(found))), pa.array(found)], ["token", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n")).collect()
+    n = {r.token: r.n for r in counted}
+    total = max(n.get(len(wanted), 0), 1)
+
+    def expected(item: np.ndarray) -> float:
+        return total * float(np.prod([n.get(int(t), 0) / total for t in np.searchsorted(wanted, item)]))
+
+    return [t for t, c in zip(texts, codes) if len(c) >= MIN_TOKENS or len(c) and expected(c) < chance]
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, block_items: int = BLOCK_ITEMS, chance: float = CHANCE
+) -> DataFrame:
+    """Documents that hold no passage of the benchmark, with their own columns.
+
+    An item of a few common words, such as a one-word answer, stands in many
+    texts that know nothing of the benchmark.  Only items that all documents
+    together hold less than ``chance`` times by chance count as passages.
+    """
 
     def cleaner(index: BenchmarkIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -345,6 +390,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, max_edits: float =
 
         return run
 
+    given = docs
     for _, texts in _blocks(benchmark, "item_id", "text", block_items):
-        docs = docs.mapInArrow(cleaner(BenchmarkIndex(texts, max_edits)), docs.schema)
+        docs = docs.mapInArrow(cleaner(BenchmarkIndex(_telling(given, texts, chance), max_edits)), docs.schema)
     return docs.select(*[column(docs, c) for c in docs.columns])

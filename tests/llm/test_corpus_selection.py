@@ -139,6 +139,17 @@ def test_benchmark_passages_of_any_script_and_length(spark, make_docs):
     assert [r.doc_id for r in decontamination.drop_contaminated(make_docs(texts), benchmark).collect()] == [5]
 
 
+def test_everyday_items_leave_clean_documents(spark, make_docs, prose):
+    items = [(0, "Yes"), (1, "in the end"), (2, "quartz zebra"), (3, ""), (4, prose(30, 3))]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    walk = "I said yes to the long walk along the river, and in the end"
+    usual = "the way in which an end came " * 80  # makes its words common
+    docs = make_docs([walk, f"{usual} the end, yes", f"{walk}, we saw a quartz zebra {prose(400, 60)}", f"so {prose(30, 3)}"])
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [0, 1]
+    assert [r.doc_id for r in decontamination.drop_contaminated(make_docs([walk]), benchmark).collect()] == [0]
+    assert {r.item_id for r in decontamination.find_passages(docs, benchmark).collect()} == {0, 1, 2, 4}
+
+
 def test_language_of_held_out_texts(spark, mid_dir, odd_docs):
     docs = spark.read.parquet(f"{mid_dir}/documents.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
