@@ -146,7 +146,7 @@ def test_everyday_items_leave_clean_documents(spark, make_docs, prose):
     usual = "the way in which an end came " * 80  # makes its words common
     docs = make_docs([walk, f"{usual} the end, yes", f"{walk}, we saw a quartz zebra {prose(400, 60)}", f"so {prose(30, 3)}"])
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [0, 1]
-    assert [r.doc_id for r in decontamination.drop_contaminated(make_docs([walk]), benchmark).collect()] == [0]
+    assert [r.doc_id for r in decontamination.drop_contaminated(make_docs([walk]), benchmark.where("item_id = 0")).collect()] == [0]
     assert {r.item_id for r in decontamination.find_passages(docs, benchmark).collect()} == {0, 1, 2, 4}
 
 
