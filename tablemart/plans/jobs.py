@@ -10,6 +10,7 @@ place for the returned DataFrame to read.
 
 from __future__ import annotations
 
+import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,13 @@ from pyspark.sql import functions as F
 from tablemart import schemas
 from tablemart.functions.csvtext import csv_fields
 from tablemart.functions.specs import parse_spec, spec_predicate
-from tablemart.operators import catalog, dedupe, layout, reports, topk
+from tablemart.operators import catalog, dedupe, history, layout, reports, topk
 from tablemart.operators.dedupe import latest_versions
 from tablemart.operators.enrich import enrich_sales as _enrich
 from tablemart.operators.enrich import filter_equals, published_detail
 from tablemart.operators.migrate import migrate_table
 from tablemart.operators.partitions import load_partition, partition_counts, table_rows
+from tablemart.operators.profile import profile_table
 from tablemart.operators.upsert import upsert_into_table
 from tablemart.plans import clean, definitions, etl, monthly, refresh
 from tablemart.session import Workspace
@@ -176,6 +178,26 @@ def top_sales_per_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk.top_sales_per_region(enriched_sales(spark, data_dir))
 
 
+def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products ranked by revenue and classed by the share of it that they bring."""
+    return history.product_abc_classes(sale_rows(spark, data_dir))
+
+
+def monthly_revenue_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per sale month as it was known at the end of every later month."""
+    return history.monthly_revenue_as_known(sale_rows(spark, data_dir))
+
+
+def forecast_daily_sales(spark: SparkSession, data_dir: str, month: datetime.date = datetime.date(2025, 12, 1)) -> DataFrame:
+    """Expected and actual sales per category and day of a month."""
+    return history.forecast_daily_sales(sale_rows(spark, data_dir), month)
+
+
+def profile_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps, extremes and most frequent value of every column of the sales rows."""
+    return profile_table(sale_rows(spark, data_dir))
+
+
 # ------------------------------------------------------- current versions
 def upsert_sale_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sale versions into a current-state table keyed by sale_id."""
@@ -613,16 +635,24 @@ def insert_literal_rows(spark: SparkSession, data_dir: str, rows: dict[tuple[int
     return monthly.seed_monthly_table(spark, db, SAMPLE_TABLE, literals)
 
 
+def dated_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    log_schema = "request_id BIGINT, requested_at TIMESTAMP, file_path STRING, year INT, month INT, overwrite BOOLEAN"
+    return spark.read.schema(log_schema).parquet(table_path(data_dir, "dated_loads"))
+
+
 def load_requests_late_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply a log of dated loads to an empty monthly table by request time."""
-    log_schema = "request_id BIGINT, requested_at TIMESTAMP, file_path STRING, year INT, month INT, overwrite BOOLEAN"
-    loads = spark.read.schema(log_schema).parquet(table_path(data_dir, "dated_loads"))
     _ws, db = _monthly_table(spark, "dated")
-    rows = monthly.rows_after_loads(loads, read_table_files(spark, data_dir, "load_files"))
+    rows = monthly.rows_after_loads(dated_loads(spark, data_dir), read_table_files(spark, data_dir, "load_files"))
     monthly.fill_by_partition(spark, db, SAMPLE_TABLE, rows)
     return table_rows(spark, db, SAMPLE_TABLE)
 
 
+def double_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that several loads have left in the monthly table, with those loads."""
+    return monthly.double_loaded_files(dated_loads(spark, data_dir), read_table_files(spark, data_dir, "load_files"))
+
+
 def publish_twice_is_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales job three times into the same places, first with
     category and region exchanged, and count the rows of every partition."""

@@ -250,17 +250,37 @@ def existing_partition_counts(spark: SparkSession, targets: Mapping[tuple[str, s
     return out.select("target", *PARTITION_KEYS, "n")
 
 
-def rows_after_loads(loads: DataFrame, files: DataFrame) -> DataFrame:
-    """Rows of an empty monthly table after a log of whole-file loads.
+def standing_loads(loads: DataFrame) -> DataFrame:
+    """The loads of an empty monthly table whose rows are still stored at the end.
 
     Loads apply by ``requested_at``, then ``request_id``.  An overwrite undoes
     all earlier loads of its partition, so what remains is the last overwrite
-    and the appends after it; a file without rows adds none.
+    and the appends after it.
     """
     order = F.struct("requested_at", "request_id")
     last = loads.where("overwrite").groupBy(*PARTITION_KEYS).agg(F.max(order).alias("last_overwrite"))
-    live = loads.join(last, list(PARTITION_KEYS), "left").where(F.col("last_overwrite").isNull() | (order >= F.col("last_overwrite")))
-    return live.select("file_path", *PARTITION_KEYS).join(files, "file_path").select(*[f.name for f in schemas.MONTHLY.fields])
+    joined = loads.join(last, list(PARTITION_KEYS), "left")
+    return joined.where(F.col("last_overwrite").isNull() | (order >= F.col("last_overwrite"))).drop("last_overwrite")
+
+
+def rows_after_loads(loads: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of an empty monthly table after a log of whole-file loads; a file
+    without rows adds none."""
+    live = standing_loads(loads).select("file_path", *PARTITION_KEYS)
+    return live.join(files, "file_path").select(*[f.name for f in schemas.MONTHLY.fields])
+
+
+def double_loaded_files(loads: DataFrame, files: DataFrame) -> DataFrame:
+    """Files whose rows are stored more than once, as several loads of them
+    stand: these loads, their partitions and the rows beyond one copy."""
+    standing = standing_loads(loads).groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("standing_loads"),
+        F.sort_array(F.collect_list("request_id")).alias("request_ids"),
+        F.count_distinct(*PARTITION_KEYS).alias("partition_count"),
+    )
+    sizes = files.groupBy("file_path").agg(F.count(F.lit(1)).alias("file_rows"))
+    repeated = standing.where("standing_loads > 1").join(sizes, "file_path")
+    return repeated.withColumn("surplus_rows", F.col("file_rows") * (F.col("standing_loads") - 1))
 
 
 def _split_name(phys: str) -> tuple[str, str]:
