@@ -44,3 +44,24 @@ def test_odd_rows_pass_every_stage(spark, odd_docs, folder):
 
 def test_no_documents_give_no_corpus(spark, odd_docs, folder):
     assert corpus_pipeline.run(spark, folder(odd_docs.limit(0))).count() == 0
+
+
+def test_a_failed_run_goes_on_where_it_stopped(spark, make_docs, prose, folder, tmp_path, monkeypatch):
+    path, stages, ran = folder(make_docs([prose(120 + k, 30 + k) for k in range(8)])), str(tmp_path / "stages"), []
+
+    def watched(name, stage):
+        def run(*given):
+            ran.append(name)
+            if name == "source mixing" and ran.count(name) == 1:
+                raise OSError("made-up failure of the test")
+            return stage(*given)
+
+        return name, run
+
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*s) for s in corpus_pipeline.STAGES])
+    with pytest.raises(OSError):
+        corpus_pipeline.run(spark, path, stages)
+    first = corpus_pipeline.run(spark, path, stages)
+    assert ran == names[:4] + names[3:]
+    assert sorted(r.doc_id for r in first.collect()) == list(range(8))
