@@ -1,16 +1,19 @@
 """A training corpus from raw documents, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept and
-the data folder.  Its result is stored before the next one reads it, so a
-failure costs one stage at most.
+the data folder.  Its result is stored before the next one reads it.  A run that
+is given the folder of one that failed goes on at the stage that it failed in.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemart.llm import decontamination, mixing, quality_rules, sharding, simhash
 from tablemart.session import Workspace
+from tablemart.sources.files import finished_write
 
 SHARDS = 40
 
@@ -49,12 +52,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
-    work = Workspace(spark, "corpus")
+def run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of ``data_dir``.
+
+    Stages are stored in ``folder``, by default a new one; those that are
+    complete there are read and not run again, so use one folder for one corpus.
+    """
+    folder = folder or Workspace(spark, "corpus").path("stages")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        path = work.path(f"stage{number}")
-        stage(spark, docs, data_dir).write.parquet(path)
+        path = finished_write(spark, f"{folder}/stage{number}-*")
+        if path is None:
+            # What a failed attempt has left is neither read nor in the way.
+            path = f"{folder}/stage{number}-{uuid.uuid4().hex[:12]}"
+            stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -60,6 +60,8 @@ def check_definition(spark: SparkSession, d: Definition) -> tuple[T.StructType,
         return "no data columns"
     if not parts.fields:
         return "no partition columns"
+    if any(f.metadata or not f.nullable for f in data.fields + parts.fields):
+        return "a column has more than a name and a type"
     names = [f.name.lower() for f in data.fields + parts.fields]
     if len(set(names)) != len(names):
         return "a column name occurs twice"

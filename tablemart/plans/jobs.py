@@ -441,7 +441,8 @@ def create_tables_from_definitions(spark: SparkSession, data_dir: str) -> DataFr
 def list_databases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Databases after the table definitions are applied."""
     ws = _apply_definitions(spark, data_dir, "listdb")
-    names = sorted({"default"} | {ws.logical(p) for p in ws.databases()})
+    own = {ws.logical(r.namespace) for r in catalog.show_databases(spark).collect()} - {None}
+    names = sorted({"default"} | own)
     return spark.createDataFrame([(n,) for n in names], "namespace STRING")
 
 

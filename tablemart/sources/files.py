@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 # CSV options under which every string survives a write and read unchanged,
@@ -142,6 +142,13 @@ def write_files(
     return path
 
 
+def finished_write(spark: SparkSession, pattern: str) -> str | None:
+    """A folder that matches the pattern and whose write is complete, if any."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return min((f.getPath().getParent().toString() for f in found or []), default=None)
+
+
 def land_csv(df: DataFrame, path: str, mode: str = "error", max_records_per_file: int = 1_000_000) -> str:
     """Land rows as a headed CSV dataset (one header line per file).
 
@@ -157,6 +164,8 @@ def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructTyp
 
     Values are matched by position; each is cast to its column's type (so an
     integer literal lands in a DOUBLE column), as ``INSERT ... VALUES`` does.
+    A value that its column can't hold is an error, whatever the session's
+    settings.
     """
     from pyspark.sql import functions as F
 
@@ -165,4 +174,10 @@ def from_rows(spark: SparkSession, rows: Sequence[Sequence], schema: T.StructTyp
     as_text = T.StructType([T.StructField(n, T.StringType()) for n in names])
     text_rows = [tuple(None if v is None else str(v) for v in r) for r in rows]
     df = spark.createDataFrame(text_rows, as_text)
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
+
+    def typed(f: T.StructField) -> Column:
+        value = F.col(f.name).try_cast(f.dataType)
+        unfit = F.raise_error(F.concat(F.lit(f"no {f.dataType.simpleString()} for column {f.name}: "), F.col(f.name)))
+        return F.when(F.col(f.name).isNotNull() & value.isNull(), unfit.cast(f.dataType)).otherwise(value).alias(f.name)
+
+    return df.select(*[typed(f) for f in target.fields])

@@ -118,6 +118,8 @@ def test_definitions_validity(spark, tmp_path):
         (10, "d_thré", "g", "id INT", "year INT", None, None, None, "me"),
         (11, "d_three", "h", "bigint", "year INT", None, None, None, "me"),
         (12, "d_three", "h", "a:int", "year INT", None, None, None, "me"),
+        (13, "d_three", "h", "id BIGINT NOT NULL", "year INT", None, None, None, "me"),
+        (14, "d_three", "h", "id BIGINT", "year INT COMMENT 'x'", None, None, None, "me"),
     ]
     defs = spark.createDataFrame(
         rows,
@@ -127,7 +129,7 @@ def test_definitions_validity(spark, tmp_path):
     outcomes = definitions.create_tables_from_definitions(
         spark, defs, database_of=lambda n: "defs_" + n.strip().lower(), location_of=lambda p: str(tmp_path / p)
     )
-    assert [o.applied for o in outcomes] == [True, False, False, False, False, True, True] + [False] * 5
+    assert [o.applied for o in outcomes] == [True, False, False, False, False, True, True] + [False] * 7
     assert not spark.catalog.databaseExists("defs_d_three")
     cols = catalog.describe_columns(spark, "defs_d_one", "a")
     assert [(c["column_name"], c["data_type"], c["is_partition"]) for c in cols] == [
@@ -146,6 +148,20 @@ def test_from_rows_coerces_literals(spark):
     assert [tuple(r) for r in df.collect()] == [(1, "a", 3.0, "2024-01-01", 2024, 1), (2, None, 1.5, None, 2024, 2)]
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_from_rows_refuses_values_that_do_not_fit(spark, ansi):
+    from tablemart.sources.files import from_rows
+
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        for value in ("x", 2**40, "1.5.2"):
+            with pytest.raises(Exception, match="no int for column n"):
+                from_rows(spark, [(1,), (value,)], "n INT").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
 def test_save_as_table_replaces_and_exposes_view(spark, detail):
     first = catalog.save_as_table(spark, detail, "sat_db", "sales_transformed", partition_by=["category", "region"])
     again = catalog.save_as_table(spark, detail, "sat_db", "sales_transformed", partition_by=["category", "region"])
