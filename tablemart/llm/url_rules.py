@@ -55,10 +55,20 @@ SITE_RULES: tuple[UrlRule, ...] = (
     UrlRule("||example.com/de/", "block", 1),
     UrlRule("||org/fr/", "allow", 1),
 )
-# Words in host names of sites without useful text.
-SPAM_RULES: tuple[UrlRule, ...] = tuple(
-    UrlRule(p, "block")
-    for p in ("||cheap-pills.", "||casino-win.", "||free-bets.", "||spam-farm.", "||ads-track.", "||adult-x.", "/click-here/", "*.casino/")
+# Words by which sites of unwanted kinds name themselves.
+UNWANTED_WORDS = {
+    "gambling": ("casino", "casinos", "poker", "slots", "jackpot", "bets", "betting"),
+    "pills": ("pills", "viagra", "cialis"),
+    "adult": ("porn", "xxx", "escorts"),
+    "advertising": ("ads", "adserver", "adtracker", "popups"),
+    "link farms": ("spam", "linkfarm", "backlinks"),
+}
+# A word counts as a whole label of the host or as a part between hyphens.
+WORD_FORMS = ("||{}.", "||{}-", "-{}.", "-{}-", "-{}/", ".{}/")
+SPAM_RULES: tuple[UrlRule, ...] = (
+    *(UrlRule(form.format(word), "block") for words in UNWANTED_WORDS.values() for word in words for form in WORD_FORMS),
+    UrlRule("||adult-x", "block"),
+    UrlRule("/click-here/", "block"),
 )
 
 

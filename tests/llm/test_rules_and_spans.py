@@ -156,6 +156,21 @@ def test_every_rule_is_found_by_its_token(spark):
         assert (r.rule, r.verdict) == ((best.name, best.verdict) if best else (None, "allow"))
 
 
+def test_unwanted_sites_by_kind(spark):
+    urls = {
+        "https://www.royal-casino.de/": "block",
+        "http://best-poker-rooms.io/a": "block",
+        "http://ads.news.com/x": "block",
+        "http://pills-24.biz": "block",
+        "http://news.com/pills": "allow",
+        "http://adsl.example.de/": "allow",
+        "http://adult-education.uk/": "allow",
+        "http://issue-tracker.dev/": "allow",
+    }
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    assert {list(urls)[r.page_id]: r.verdict for r in url_rules.judge_urls(pages).collect()} == urls
+
+
 @pytest.mark.parametrize(
     "operator", [personal_data.find_personal_data, credentials.find_secrets, lambda d: quality_rules.quality_ledger(d)[0]]
 )
