@@ -27,7 +27,7 @@ from tablemart.operators.migrate import migrate_table
 from tablemart.operators.partitions import load_partition, partition_counts, table_rows
 from tablemart.operators.profile import profile_table
 from tablemart.operators.upsert import upsert_into_table
-from tablemart.plans import clean, definitions, etl, monthly, refresh
+from tablemart.plans import archive, clean, definitions, etl, monthly, refresh
 from tablemart.session import Workspace
 from tablemart.sources import landed
 from tablemart.sources.files import from_rows, land_csv, read_csv, read_json, read_table_files, table_path, write_files
@@ -697,6 +697,17 @@ def migrate_table_definition(
     return migrate_table(spark, db, SAMPLE_TABLE, columns, ws.path("unconverted"), renamed, storage)
 
 
+def archive_closed_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Move a year of the monthly table to an archive; all rows of both tables."""
+    ws, db = _monthly_table(spark, "archive")
+    monthly.fill_by_partition(spark, db, SAMPLE_TABLE, monthly_rows(spark, data_dir))
+    archive_db = ws.create_database("archive")
+    archived = archive.archive_year(spark, db, SAMPLE_TABLE, year, archive_db, ws.path("archive"))
+    both = [(SAMPLE_TABLE, table_rows(spark, db, SAMPLE_TABLE)), (archived, table_rows(spark, archive_db, archived))]
+    here, there = (rows.select(F.lit(name).alias("table_name"), *schemas.MONTHLY.fieldNames()) for name, rows in both)
+    return here.unionByName(there)
+
+
 def list_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Partitions of both monthly tables after the loads, with row counts."""
     db, _ = _loaded_tables(spark, data_dir, "listparts")
