@@ -104,6 +104,22 @@ def summaries_from_pairs(pairs: DataFrame) -> tuple[DataFrame, DataFrame, DataFr
     return by_cat, by_region, by_pair
 
 
+def write_summaries(enriched: DataFrame, out: EtlOutputs, written: Callable[[str], None] = lambda name: None) -> None:
+    """Replace the three summaries with those of the enriched sales."""
+    pairs = pair_totals(enriched).persist()
+    try:
+        by_cat, by_region, by_pair = summaries_from_pairs(pairs)
+        write_files(by_cat, out.category_stats, fmt="json", mode="overwrite")
+        written("category_stats")
+        write_files(by_region, out.region_stats, fmt="json", mode="overwrite")
+        written("region_stats")
+        stored = by_pair.select("region", "sale_count", "total_revenue", "category")
+        write_files(stored, out.category_region_stats, fmt="json", mode="overwrite", partition_by=["category"])
+        written("category_region_stats")
+    finally:
+        pairs.unpersist()
+
+
 def run_sales_etl(
     spark: SparkSession,
     sales: DataFrame,
@@ -136,29 +152,10 @@ def run_sales_etl(
         )
         written("detail")
 
-    def write_summaries() -> None:
-        pairs = pair_totals(enriched).persist()
-        try:
-            by_cat, by_region, by_pair = summaries_from_pairs(pairs)
-            write_files(by_cat, out.category_stats, fmt="json", mode="overwrite")
-            written("category_stats")
-            write_files(by_region, out.region_stats, fmt="json", mode="overwrite")
-            written("region_stats")
-            write_files(
-                by_pair.select("region", "sale_count", "total_revenue", "category"),
-                out.category_region_stats,
-                fmt="json",
-                mode="overwrite",
-                partition_by=["category"],
-            )
-            written("category_region_stats")
-        finally:
-            pairs.unpersist()
-
     # The detail and the summaries are independent jobs: submit them together
     # so the small summary stages run while the detail is being written.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        for f in [pool.submit(write_detail), pool.submit(write_summaries)]:
+        for f in [pool.submit(write_detail), pool.submit(write_summaries, enriched, out, written)]:
             f.result()
     return out
 

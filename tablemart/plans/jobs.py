@@ -27,7 +27,7 @@ from tablemart.operators.migrate import migrate_table
 from tablemart.operators.partitions import load_partition, partition_counts, table_rows
 from tablemart.operators.profile import profile_table
 from tablemart.operators.upsert import upsert_into_table
-from tablemart.plans import archive, clean, definitions, etl, monthly, refresh
+from tablemart.plans import archive, clean, definitions, etl, monthly, refresh, withdraw
 from tablemart.session import Workspace
 from tablemart.sources import landed
 from tablemart.sources.files import from_rows, land_csv, read_csv, read_json, read_table_files, table_path, write_files
@@ -666,6 +666,15 @@ def publish_twice_is_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.published_partition_counts(spark, db)
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str, delivery: str = "landing/sales/dt=2024-12") -> DataFrame:
+    """Publish the current sales, then take back what some landed files brought."""
+    ws = Workspace(spark, "withdraw")
+    db, sales = ws.create_database("sales"), sale_rows(spark, data_dir)
+    out = etl.publish_sales_run(spark, dedupe.latest_versions(sales), ws.path("sales"), db)
+    withdraw.withdraw_delivery(spark, sales, db, "sales_transformed", out, delivery)
+    return etl.read_detail(spark, out.detail)
+
+
 def publish_clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the current, usable sales with one spelling per category and region."""
     ws = Workspace(spark, "clean")
