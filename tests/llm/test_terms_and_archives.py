@@ -109,7 +109,9 @@ def pages(spark):
     return spark.createDataFrame([(*r, "made", 1, "k") for r in rows], "page_id bigint, url string, html string, digest string, size int, key string")
 
 
-def test_pages_survive_archiving(pages, tmp_path):
+@pytest.mark.parametrize("hot_share", [1000, 1])
+def test_pages_survive_archiving(pages, tmp_path, monkeypatch, hot_share):
+    monkeypatch.setattr(archives, "HOT_SHARE", hot_share)  # with 1, no repeated payload counts as hot
     index = archives.write_archives(pages, str(tmp_path / "pages"))
     got = archives.read_records(index).collect()
     rows = [(r.page_id, (r.html or "").encode()) for r in pages.collect()]
