@@ -69,6 +69,26 @@ def align(pattern: np.ndarray, text: np.ndarray, at: int, band: int) -> Alignmen
     return Alignment(distance, matched, at if start is None else start, at if end is None else end)
 
 
+def bridge(pattern: np.ndarray, text: np.ndarray, open_end: bool = False) -> tuple[int, int, int]:
+    """Edits, unchanged tokens and text tokens used to turn the whole pattern into
+    the text, or with ``open_end`` into the text up to the place that fits best."""
+    n, width = len(pattern), len(text)
+    if np.array_equal(pattern, text[:n] if open_end else text):
+        return 0, n, n
+    if not n or not width:
+        return n + width, 0, width
+    edit = 1 << 32  # fewest edits first, then most unchanged tokens
+    moves = np.arange(width + 1) * edit
+    cost = moves.copy()
+    for token in pattern:
+        step = cost + edit
+        step[1:] = np.minimum(step[1:], cost[:-1] + np.where(text == token, -1, edit))
+        cost = np.minimum.accumulate(step - moves) + moves
+    end = int(np.argmin(cost)) if open_end else width
+    matched = int(-cost[end] % edit)
+    return (int(cost[end]) + matched) // edit, matched, end
+
+
 def least_distances(pattern: np.ndarray, text: np.ndarray, starts: np.ndarray, band: int) -> np.ndarray:
     """Distances that :func:`align` finds around each of ``starts``, computed side by side."""
     n, width = len(pattern), 2 * band + 1

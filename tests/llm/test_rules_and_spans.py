@@ -4,10 +4,12 @@ plain statements of the same results."""
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tablemart.llm import credentials, licenses, personal_data, quality_rules, url_rules
+from tablemart.llm.alignment import bridge
 
 
 def _repeated_words(words, window=8):
@@ -126,6 +128,46 @@ def test_licenses_with_edits(make_docs, prose):
     assert texts[0][rows[0].start : rows[0].end] == whole
 
 
+def test_whole_licenses_with_gaps_and_repeats(make_docs, prose):
+    """Whole texts, with a part left out and another put in, twice in one text,
+    and a short notice very often."""
+    apache, gpl = dict(licenses.TEXTS)["Apache-2.0"], dict(licenses.TEXTS)["GPL-3.0"]
+    cut = gpl[:9000] + gpl[12000:20000] + prose(40) + gpl[20000:]
+    notice = "Licensed under CC BY 4.0"
+    texts = [f"{prose(50)} {apache.strip()} {prose(90)} {apache.strip()}", cut, gpl[:20000], "; ".join([notice] * 3000)]
+    found = {}
+    for r in licenses.find_licenses(make_docs(texts)).collect():
+        found.setdefault(r.doc_id, []).append(r)
+    assert set(found) == {0, 1, 3}
+    assert [(r.license, r.coverage, r.distance) for r in found[0]] == [("Apache-2.0", 1.0, 0)] * 2
+    assert len({texts[0][r.start : r.end].split("END OF TERMS")[0] for r in found[0]}) == 1
+    assert [r.license for r in found[1]] == ["GPL-3.0"] and 0.85 < found[1][0].coverage < 0.95
+    assert [texts[3][r.start : r.end] for r in found[3]] == [notice] * 3000
+
+
+def test_license_tags(make_docs):
+    texts = ["// SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: MIT-0\nimport os", "SPDX-License-Identifier: Apache-1.1", "-- SPDX-License-Identifier: GPL-2.0-or-later"]
+    found = licenses.find_licenses(make_docs(texts)).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "MIT"), (1, "MIT-0"), (3, "GPL-2.0")}
+
+
+def test_bridged_gaps_have_least_edits():
+    """Against the plain recurrence for edits, then unchanged tokens."""
+    random = np.random.default_rng(5)
+    for _ in range(200):
+        a, b = (random.integers(0, 4, random.integers(0, 8)).astype(np.uint64) for _ in range(2))
+        row = [(j, 0) for j in range(len(b) + 1)]
+        for i, x in enumerate(a):
+            new = [(i + 1, 0)]
+            for j, y in enumerate(b):
+                edits, same = row[j]
+                over = [(row[j + 1][0] + 1, row[j + 1][1]), (new[j][0] + 1, new[j][1])]
+                new.append(min((edits + (x != y), same - (x == y)), *over))
+            row = new
+        assert bridge(a, b)[:2] == (row[-1][0], -row[-1][1])
+        assert bridge(a, b, open_end=True)[:2] == (lambda best: (best[0], -best[1]))(min(row))
+
+
 def test_licenses_are_told_apart(make_docs):
     header = "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
     texts = [
