@@ -18,14 +18,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 
 from tablemart.llm.alignment import align, least_distances
 from tablemart.llm.columns import column, union_all
 from tablemart.llm.tokens import Tokens, characters_before, lower_bytes, mix, ngram_codes, text_slices, tokenize, tokenize_text
+from tablemart.session import ensure_checkpoint_dir
 
 MAX_EDITS = 0.2  # edits per token of an item
-BLOCK_ITEMS = 20_000  # benchmark items that a task holds at once
+BLOCK_BYTES = 6_000_000  # of benchmark text that a task holds at once, about 10,000 items of 100 words
 _CHUNK = 1 << 14  # windows embedded at once, so that the arrays stay in cache
 
 
@@ -95,8 +95,8 @@ class _Keys:
 
     def __post_init__(self):
         order = np.argsort(self.keys, kind="stable")
-        self.keys, self.items, self.places = self.keys[order], self.items[order], self.places[order]
-        bits = min(24, max(16, len(self.keys).bit_length() + 6))
+        self.keys, self.items, self.places = self.keys[order], self.items[order].astype(np.int32), self.places[order].astype(np.int32)
+        bits = min(22, max(16, len(self.keys).bit_length() + 6))
         self.table = np.zeros(1 << bits, bool)
         self.table[self.keys & np.uint32(len(self.table) - 1)] = True
 
@@ -108,7 +108,7 @@ class _Keys:
         at = np.repeat(maybe, count)
         within = np.arange(len(at)) - np.repeat(np.cumsum(count) - count, count)
         entry = np.repeat(first, count) + within
-        return at, self.items[entry], self.places[entry]
+        return at, self.items[entry].astype(np.int64), self.places[entry]
 
 
 def _pair(codes: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -266,14 +266,11 @@ class BenchmarkIndex:
         return hits
 
 
-def _blocks(benchmark: DataFrame, item_id: str, text: str, size: int) -> Iterator[tuple[list, list[str]]]:
-    """The benchmark in blocks of about ``size`` items."""
-    items = benchmark.select(F.col(item_id).alias("i"), F.col(text).alias("t")).where("t IS NOT NULL")
-    blocks = -(-items.count() // size)
-    part = F.pmod(F.xxhash64("t"), F.lit(max(blocks, 1)))
-    for block in range(blocks):
-        rows = items.where(part == block).collect()
-        yield [r.i for r in rows], [r.t for r in rows]
+def _blocks(benchmark: DataFrame, text: str, size: int) -> list[DataFrame]:
+    """The distinct texts ``t`` of the benchmark with a ``key``, in blocks of about ``size`` bytes."""
+    texts = benchmark.select(F.sha2(F.col(text), 256).alias("key"), F.col(text).alias("t")).where("t IS NOT NULL").distinct()
+    blocks = -(-(texts.agg(F.sum(F.octet_length("t"))).first()[0] or 0) // size)
+    return [texts.where(F.pmod(F.xxhash64("t"), F.lit(blocks)) == block) for block in range(blocks)]
 
 
 def find_passages(
@@ -283,7 +280,7 @@ def find_passages(
     doc_id: str = "doc_id",
     item_id: str = "item_id",
     max_edits: float = MAX_EDITS,
-    block_items: int = BLOCK_ITEMS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Benchmark passages in documents: doc_id, item_id, start and end (code
     points, end exclusive) and distance (token edits).
@@ -291,20 +288,19 @@ def find_passages(
     An item matches where at most ``max_edits`` of its tokens differ; case and
     punctuation are ignored.  This holds for items of any length, so one of a few
     everyday words is found wherever these stand.  The benchmark is searched in
-    blocks of bounded size, each in one pass over the documents, without a
-    shuffle.
+    blocks of bounded size, each in one pass over the documents that shuffles
+    none of them.  With more than one block, each pass runs and stores what it
+    found before the next begins, so that no more than one is held at a time.
 
     A document gives a row for each passage and none if it is clean, empty or
     NULL; repeated documents and repeated items give a row each.  Other columns
     are not read.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    ids = rows.schema["doc_id"].dataType.simpleString(), benchmark.schema[item_id].dataType.simpleString()
-    schema = f"doc_id {ids[0]}, item_id {ids[1]}, start bigint, end bigint, distance int"
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, key string, start bigint, end bigint, distance int"
 
-    item_type = to_arrow_type(benchmark.schema[item_id].dataType)
-
-    def searcher(items: list, index: BenchmarkIndex):
+    def searcher(keys: list[str], index: BenchmarkIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in text_slices(batch):
@@ -317,21 +313,29 @@ def find_passages(
                         spans.append(characters_before(data, int(offsets[row]), edges).tolist())
                     columns = [
                         part.column("doc_id").take(pa.array([h[0] for h in hits], pa.int64())),
-                        pa.array([items[h[1]] for h in hits], item_type),
+                        pa.array([keys[h[1]] for h in hits]),
                         pa.array([s[0] for s in spans], pa.int64()),
                         pa.array([s[1] for s in spans], pa.int64()),
                         pa.array([h[4] for h in hits], pa.int32()),
                     ]
                     if hits:
-                        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start", "end", "distance"])
+                        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "key", "start", "end", "distance"])
 
         return run
 
-    found = [
-        rows.mapInArrow(searcher(items, BenchmarkIndex(texts, max_edits)), schema)
-        for items, texts in _blocks(benchmark, item_id, text, block_items)
-    ]
-    return union_all(found) if found else docs.sparkSession.createDataFrame([], schema)
+    blocks = _blocks(benchmark, text, block_bytes)
+    found = [docs.sparkSession.createDataFrame([], schema)] if not blocks else []
+    for block in blocks:
+        items = block.collect()
+        hits = rows.mapInArrow(searcher([i.key for i in items], BenchmarkIndex([i.t for i in items], max_edits)), schema)
+        found.append(_stored(hits) if len(blocks) > 1 else hits)
+    named = benchmark.select(F.sha2(F.col(text), 256).alias("key"), F.col(item_id).alias("item_id"))
+    return union_all(found).join(named, "key").select("doc_id", "item_id", "start", "end", "distance")
+
+
+def _stored(found: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(found.sparkSession)
+    return found.checkpoint()
 
 
 def _telling(docs: DataFrame, texts: list[str], chance: float) -> list[str]:
@@ -370,27 +374,40 @@ def _telling(docs: DataFrame, texts: list[str], chance: float) -> list[str]:
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, block_items: int = BLOCK_ITEMS, chance: float = CHANCE
+    docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS, block_bytes: int = BLOCK_BYTES, chance: float = CHANCE
 ) -> DataFrame:
     """Documents that hold no passage of the benchmark, with their own columns.
 
     An item of a few common words, such as a one-word answer, stands in many
     texts that know nothing of the benchmark.  Only items that all documents
     together hold less than ``chance`` times by chance count as passages.
+
+    A benchmark of one block is searched in the pass that returns the documents.
+    For a larger one, the texts that hold a passage are stored block by block
+    and their documents left out by a join.
     """
 
-    def cleaner(index: BenchmarkIndex):
+    def sift(index: BenchmarkIndex, clean: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for part in text_slices(batch):
                     hits = index.search(tokenize(*lower_bytes(part.column("text"))))
-                    keep = np.ones(part.num_rows, bool)
-                    keep[[h[0] for h in hits]] = False
+                    keep = np.full(part.num_rows, clean)
+                    keep[[h[0] for h in hits]] = not clean
                     yield part.filter(pa.array(keep))
 
         return run
 
-    given = docs
-    for _, texts in _blocks(benchmark, "item_id", "text", block_items):
-        docs = docs.mapInArrow(cleaner(BenchmarkIndex(_telling(given, texts, chance), max_edits)), docs.schema)
-    return docs.select(*[column(docs, c) for c in docs.columns])
+    blocks = _blocks(benchmark, "text", block_bytes)
+    texts = docs.select(F.sha2("text", 256).alias("key"), "text")
+    found = []
+    for block in blocks:
+        index = BenchmarkIndex(_telling(docs, [i.t for i in block.collect()], chance), max_edits)
+        if len(blocks) == 1:
+            clean = docs.mapInArrow(sift(index, True), docs.schema)
+            return clean.select(*[column(clean, c) for c in clean.columns])
+        found.append(_stored(texts.mapInArrow(sift(index, False), texts.schema).select("key").distinct()))
+    if not found:
+        return docs
+    found = union_all(found)
+    return docs.join(found, F.sha2(docs["text"], 256) == found["key"], "left_anti")

@@ -88,7 +88,7 @@ def test_benchmark_passages_with_edits(spark, make_docs, odd_docs, prose):
 
     texts = [f"{prose(30, 70)} {edited(t)} {prose(30, 71)}" for t in items] + [prose(500, 90)]
     benchmark = spark.createDataFrame([*enumerate(items), (98, "the end"), (99, None)], "item_id int, text string")
-    found = decontamination.find_passages(make_docs(texts), benchmark, block_items=15).collect()
+    found = decontamination.find_passages(make_docs(texts), benchmark, block_bytes=5000).collect()
     right = {r.doc_id for r in found if r.doc_id == r.item_id}
     assert len(right) >= 0.9 * len(items) and {r.doc_id for r in found} == right
     exact = decontamination.find_passages(make_docs([f"é {items[3]}!"]), benchmark).first()
@@ -102,6 +102,34 @@ def test_benchmark_passages_with_edits(spark, make_docs, odd_docs, prose):
     assert decontamination.find_passages(odd_docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_of_many_blocks(spark, make_docs, odd_docs, prose):
+    """The same passages and documents as in one block, also for repeated items."""
+    items = [(k % 7, prose(30, k % 6)) for k in range(12)] + [(None, prose(30, 8)), (8, "quartz zebra"), (9, None), (9, "")]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    texts = [(k, f"{prose(40, 70 + k)} {prose(30, k)}" if k % 2 else prose(60, 80 + k), "en", "web") for k in range(10)]
+    docs = make_docs([*texts, texts[1], texts[2], (None, None, None, None), (None, prose(30, 8), None, None)])
+    for rows in (docs, odd_docs):
+        for search in (decontamination.find_passages, decontamination.drop_contaminated):
+            whole, parts = search(rows, benchmark), search(rows, benchmark, block_bytes=300)
+            assert whole.columns == parts.columns
+            assert sorted(map(str, whole.collect())) == sorted(map(str, parts.collect()))
+    found = decontamination.find_passages(docs, benchmark, block_bytes=300).where("doc_id = 3").collect()
+    assert sorted(r.item_id for r in found) == sorted(k for k, t in items if t == prose(30, 3))
+    # Documents 1, 3 and 5 hold items; 7 and 9 end in texts that are none.
+    kept = [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()]
+    assert sorted(kept, key=str) == [0, 2, 2, 4, 6, 7, 8, 9, None]
+
+
+def test_index_of_a_full_block_is_bounded(prose):
+    """A block of items of 100 words takes less than 300 MB in a task."""
+    size = len(prose(100))
+    texts = [prose(100, k) for k in range(decontamination.BLOCK_BYTES // size // 10)]
+    index = decontamination.BenchmarkIndex(texts)
+    keys = [k for _, tables in index.walks for k in tables]
+    entries = sum(k.keys.nbytes + k.items.nbytes + k.places.nbytes for k in keys)
+    assert 10 * entries + len(keys) * (1 << 22) < 300e6
+
+
 def test_benchmark_passages_with_other_ends(spark, make_docs, prose):
     items = {k: prose(n, k) for k, n in enumerate((10, 11, 40, 100, 100), 20)}
     benchmark = spark.createDataFrame(list(items.items()), "item_id int, text string")
