@@ -237,15 +237,18 @@ def keep_first_of_each(docs: DataFrame, **options) -> DataFrame:
     """One document of each component of near-duplicates, the one with the
     smallest doc_id, with the columns of ``docs``.
 
-    Of rows that share this doc_id one stays.  Documents without a doc_id can't
-    be told apart by it and all stay.
+    Different texts may share a doc_id: they are documents of their own, told
+    apart by a hash of the text, and each stays if it is the first of its
+    component.  Of rows equal in both one stays.  Documents without a doc_id
+    can't be told apart and all stay.
     """
-    ids = near_duplicates(docs, **options).where("doc_id IS NOT NULL").checkpoint()
-    firsts = ids.where("doc_id = component_id").groupBy("doc_id").agg((F.count(F.lit(1)) > 1).alias("repeated"))
-    key, repeated = free_name(docs, "kept_id"), free_name(docs, "repeated")
-    firsts = firsts.select(F.col("doc_id").alias(key), F.col("repeated").alias(repeated))
-    kept = docs.join(firsts, docs["doc_id"] == firsts[key])
-    out = kept.where(~F.col(repeated)).drop(key, repeated).unionByName(docs.where(F.col("doc_id").isNull()))
+    name, repeated = free_name(docs, "document"), free_name(docs, "repeated")
+    document = F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    docs = docs.withColumn(name, F.when(F.col("doc_id").isNotNull(), document))
+    ids = near_duplicates(docs, doc_id=name, **options).where("doc_id IS NOT NULL").checkpoint()
+    firsts = ids.where("doc_id = component_id").groupBy("doc_id").agg((F.count(F.lit(1)) > 1).alias(repeated))
+    kept = docs.join(firsts.withColumnRenamed("doc_id", name), name)
+    out = kept.where(~F.col(repeated)).drop(name, repeated).unionByName(docs.where(F.col(name).isNull()).drop(name))
     if firsts.where(F.col(repeated)).isEmpty():
         return out
-    return out.unionByName(kept.where(F.col(repeated)).drop(repeated).dropDuplicates([key]).drop(key))
+    return out.unionByName(kept.where(F.col(repeated)).dropDuplicates([name]).drop(name, repeated))

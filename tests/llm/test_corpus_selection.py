@@ -64,6 +64,13 @@ def test_one_document_of_each_group_stays(make_docs, odd_docs, prose):
     assert simhash.near_duplicates(odd_docs.limit(0)).count() == 0
 
 
+def test_different_texts_may_share_an_id(make_docs, prose):
+    texts = [prose(300, k) for k in (0, 4, 9)]
+    rows = [(1, texts[0], "en", "a"), (1, texts[1], "en", "a"), (1, texts[1], "en", "a"), (1, texts[2], "en", "a"), (2, texts[0], "en", "b")]
+    kept = simhash.keep_first_of_each(make_docs(rows)).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted((1, t) for t in texts)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 101), (7, 7)], "a bigint, b bigint")
     got = {r.node: r.root for r in connected_components(links).collect()}
