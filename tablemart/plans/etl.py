@@ -23,9 +23,11 @@ from tablemart.functions.money import money_mean_from_parts, money_sum_parts, mo
 from tablemart.operators import catalog
 from tablemart.operators.enrich import enrich_sales, published_detail
 from tablemart.operators.ranking import number_rows
-from tablemart.sources.files import read_json, write_files
+from tablemart.sources.files import cluster_for_write, read_json, write_files
 
 DETAIL_KEYS = ("category", "region")
+# Compressed JSON lines take about a sixth of the space; readers need no option.
+DETAIL_OPTIONS = {"compression": "gzip"}
 SUMMARY_SUFFIXES = ("_category_stats", "_region_stats", "_category_region_stats")
 
 
@@ -120,6 +122,29 @@ def write_summaries(enriched: DataFrame, out: EtlOutputs, written: Callable[[str
         pairs.unpersist()
 
 
+def write_detail(
+    sales: DataFrame,
+    path: str,
+    cluster: str | None = "rebalance",
+    max_records_per_file: int | None = None,
+    options: dict | None = None,
+) -> None:
+    """Enrich ``sales`` and write them as the published detail.
+
+    Rows are arranged for the write first and enriched then, as the derived
+    columns need not travel.
+    """
+    write_files(
+        published_detail(enrich_sales(cluster_for_write(sales, DETAIL_KEYS, cluster))),
+        path,
+        fmt="json",
+        mode="overwrite",
+        partition_by=DETAIL_KEYS,
+        max_records_per_file=max_records_per_file,
+        options={**DETAIL_OPTIONS, **(options or {})},
+    )
+
+
 def run_sales_etl(
     spark: SparkSession,
     sales: DataFrame,
@@ -130,7 +155,7 @@ def run_sales_etl(
 ) -> EtlOutputs:
     """Enrich ``sales`` and replace the four JSON outputs under ``output``.
 
-    Detail: ``<output>`` partitioned by category then region.  Summaries:
+    Detail: ``<output>``, gzip files partitioned by category then region.  Summaries:
     ``<output>_category_stats``, ``<output>_region_stats`` and
     ``<output>_category_region_stats`` (the last partitioned by category).
     Every output folder is replaced whole, so no stale folder survives.
@@ -138,24 +163,15 @@ def run_sales_etl(
     is complete, from the thread that wrote it; an error it raises ends the run.
     """
     out = etl_outputs(output)
-    enriched = enrich_sales(sales)
-
-    def write_detail() -> None:
-        write_files(
-            published_detail(enriched),
-            out.detail,
-            fmt="json",
-            mode="overwrite",
-            partition_by=DETAIL_KEYS,
-            cluster=cluster,
-            max_records_per_file=max_records_per_file,
-        )
+
+    def detail() -> None:
+        write_detail(sales, out.detail, cluster, max_records_per_file)
         written("detail")
 
     # The detail and the summaries are independent jobs: submit them together
     # so the small summary stages run while the detail is being written.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        for f in [pool.submit(write_detail), pool.submit(write_summaries, enriched, out, written)]:
+        for f in [pool.submit(detail), pool.submit(write_summaries, enrich_sales(sales), out, written)]:
             f.result()
     return out
 

@@ -35,6 +35,30 @@ def test_a_failed_run_leaves_all_tables(spark, small_dir, tmp_path, output):
         assert {t.name for t in spark.catalog.listTables(db)} == set(before)
 
 
+def _detail_bytes(folder):
+    return sum(p.stat().st_size for p in folder.glob("run-*/sales/category=*/region=*/part-*"))
+
+
+def _sales(spark, n):
+    """Made-up sales of one category and region."""
+    made = ("id AS sale_id", "concat('pen ', id % 7) AS product_name", "'A' AS category", "id % 100 / 4D AS price", "int(id % 9) AS quantity")
+    rest = ("'2024-01-05' AS sale_date", "'N' AS region", "'a.csv' AS source_file", "timestamp'2025-01-01' AS loaded_at")
+    return spark.range(n).selectExpr(*made, *rest)
+
+
+def _text_bytes(sales):
+    line = F.to_json(F.struct(*etl.published_detail(etl.enrich_sales(sales)).drop(*etl.DETAIL_KEYS).columns))
+    return etl.published_detail(etl.enrich_sales(sales)).agg(F.sum(F.octet_length(line) + 1)).first()[0]
+
+
+def test_repeated_runs_store_their_detail_compressed(spark, tmp_path):
+    sales = _sales(spark, 5000)
+    for _ in range(2):
+        etl.publish_sales_run(spark, sales, str(tmp_path), "compressed")
+    assert 0 < _detail_bytes(tmp_path) < 2 * _text_bytes(sales) / 3
+    assert spark.table("compressed.sales_transformed").count() == 5000
+
+
 def test_tables_keep_their_names_if_one_cannot_be_replaced(spark):
     for name, value in (("a", 1), ("b", 2), ("new_a", 3)):
         catalog.save_as_table(spark, spark.range(value), "replacing", name, view=False)
