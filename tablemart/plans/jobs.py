@@ -670,7 +670,10 @@ def withdraw_delivery(spark: SparkSession, data_dir: str, delivery: str = "landi
     """Publish the current sales, then take back what some landed files brought."""
     ws = Workspace(spark, "withdraw")
     db, sales = ws.create_database("sales"), sale_rows(spark, data_dir)
-    out = etl.publish_sales_run(spark, dedupe.latest_versions(sales), ws.path("sales"), db)
+    # Stored, as publishing reads its sales twice, and without the column that isn't published.
+    current = dedupe.latest_versions(sales.drop("source_file"))
+    stored = write_files(current, ws.path("current"), fmt="parquet")
+    out = etl.publish_sales_run(spark, spark.read.schema(current.schema).parquet(stored), ws.path("sales"), db)
     withdraw.withdraw_delivery(spark, sales, db, "sales_transformed", out, delivery)
     return etl.read_detail(spark, out.detail)
 

@@ -1,10 +1,12 @@
 """A withdrawn delivery leaves the published sales as if it had never arrived."""
 
+import datetime
 import os
 from collections import Counter
 
 import pytest
 
+from tablemart import schemas
 from tablemart.operators.dedupe import latest_versions
 from tablemart.plans import etl, jobs, withdraw
 
@@ -37,3 +39,21 @@ def test_published_sales_without_a_delivery(spark, request, tmp_path, folder):
     assert all(after[f] == t for f, t in before.items() if f in after)
     withdraw.withdraw_delivery(spark, sales, db, "sales_transformed", out, "no such file")
     assert _files(out.detail) == after
+
+
+def test_withdrawal_reads_the_sales_once(spark, tmp_path):
+    def sale(k, day, file, region):
+        return (k, "pen", "A", 2.0, 1, "2024-01-05", region, file, datetime.datetime(2025, 1, day, tzinfo=datetime.timezone.utc))
+
+    rows = [sale(k, 1, "a.csv", "N") for k in range(20)] + [sale(k, 2, "b.csv", "S") for k in range(15, 25)]
+    sales, read = spark.createDataFrame(rows, schemas.SALE_ROWS), spark.sparkContext.accumulator(0)
+    out = etl.publish_sales_run(spark, latest_versions(sales), str(tmp_path / "runs"), "withdrawn_once")
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    withdraw.withdraw_delivery(spark, sales.mapInArrow(counted, sales.schema), "withdrawn_once", "sales_transformed", out, "b.")
+    assert read.value == len(rows)
+    assert sorted((r.sale_id, r.region) for r in etl.read_detail(spark, out.detail).collect()) == [(k, "N") for k in range(20)]
