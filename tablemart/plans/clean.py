@@ -25,12 +25,15 @@ def unusable_reason() -> Column:
 def unify_spelling(df: DataFrame, column: str) -> DataFrame:
     """Trim a text column and give values that differ only in case the spelling
     that most rows have (of equally frequent ones, the first in code point
-    order).  Empty text becomes NULL."""
+    order).  Empty text becomes NULL.
+
+    For columns of few different values, such as those that name folders: every
+    task gets the list of spellings, so that no row has to move."""
     trimmed = F.trim(F.col(column))
     rows = df.withColumn(column, F.when(trimmed != "", trimmed)).withColumn("_lower", F.lower(column))
     counts = rows.where(F.col(column).isNotNull()).groupBy("_lower", column).agg(F.count(F.lit(1)).alias("n"))
     chosen = counts.groupBy("_lower").agg(F.min_by(column, F.struct(-F.col("n"), F.col(column))).alias("_spelling"))
-    return rows.join(chosen, "_lower", "left").withColumn(column, F.col("_spelling")).select(*df.columns)
+    return rows.join(F.broadcast(chosen), "_lower", "left").withColumn(column, F.col("_spelling")).select(*df.columns)
 
 
 def publish_clean_sales(spark: SparkSession, sales: DataFrame, output: str) -> EtlOutputs:

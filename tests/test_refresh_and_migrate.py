@@ -126,6 +126,18 @@ def test_clean_publishing_unifies_spellings_and_sets_sales_aside(spark, tmp_path
     assert reasons == {6: "bad_date", 7: "missing_quantity", 8: "missing_price", 9: "bad_price"}
 
 
+def test_unified_spellings_leave_rows_where_they_are(spark):
+    rows = spark.range(0, 40, 1, 4).selectExpr("if(id % 4 = 0, 'TOYS', 'Toys ') AS category", "spark_partition_id() AS part")
+    rows = rows.localCheckpoint()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = clean.unify_spelling(rows, "category").selectExpr("category", "part", "spark_partition_id() AS now").collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(got) == 40 and all(r.category == "Toys" and r.part == r.now for r in got)
+
+
 def test_compaction_keeps_lines_and_limits_files(spark, tmp_path):
     rows = spark.range(400).selectExpr("concat('line ', id) AS value", "if(id % 4 = 0, 'x/y=1', '007') AS k")
     source, target = str(tmp_path / "source"), str(tmp_path / "target")
