@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,22 @@ def _as_text(value: Column, kind: T.DataType) -> Column:
     return value.cast("string")
 
 
+def _profile_column(df: DataFrame, position: int, field: T.StructField) -> DataFrame:
+    value, kind = F.col("value"), field.dataType
+    is_text = isinstance(kind, T.StringType)
+    counted = df.select(F.col(quote_ident(field.name)).alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    blank = F.coalesce(F.sum(F.when(F.trim(value) == "", F.col("n"))), F.lit(0)) if is_text else F.lit(None).cast("bigint")
+    top = F.max(F.when(value.isNotNull(), F.struct("n", _as_text(value, kind).alias("value"))))
+    return counted.agg(
+        F.coalesce(F.sum(F.when(value.isNull(), F.col("n"))), F.lit(0)).alias("null_count"), blank.alias("blank_count"),
+        F.count(value).alias("distinct_count"), top.alias("top"), F.min(value).alias("least"), F.max(value).alias("greatest"),
+    ).select(
+        F.lit(position).alias("position"), F.lit(field.name).alias("column_name"), "null_count", "blank_count", "distinct_count",
+        F.col("top.value").alias("top_value"), F.coalesce("top.n", F.lit(0)).alias("top_count"),
+        _as_text(F.col("least"), kind).alias("least_value"), _as_text(F.col("greatest"), kind).alias("greatest_value"),
+    )
+
+
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column of atomic type: position (from 1), column_name,
     null_count, blank_count (empty or only spaces; NULL for other types than
@@ -26,25 +44,8 @@ def profile_table(df: DataFrame) -> DataFrame:
     greatest_value.
 
     Counts are exact.  Equal values are counted in each task before they are
-    brought together, so a very frequent one costs no more than others.
+    brought together, so a very frequent one costs no more than others.  Each
+    column is read and counted by itself, so a task holds the different values
+    of one column only, however many the table has.
     """
-    rows, fields = F.count(F.lit(1)), df.schema.fields
-    singles, values = [], []
-    for position, field in enumerate(fields, 1):
-        value, is_text = F.col(quote_ident(field.name)), isinstance(field.dataType, T.StringType)
-        blank = F.count(F.when(F.trim(value) == "", 1)) if is_text else F.lit(None).cast("bigint")
-        singles.append(
-            F.struct(
-                F.lit(position).alias("position"), F.lit(field.name).alias("column_name"), (rows - F.count(value)).alias("null_count"),
-                blank.alias("blank_count"), _as_text(F.min(value), field.dataType).alias("least_value"),
-                _as_text(F.max(value), field.dataType).alias("greatest_value"),
-            )
-        )
-        values.append(F.struct(F.lit(position).alias("position"), _as_text(value, field.dataType).alias("value")))
-    summary = df.agg(F.array(*singles).alias("columns")).select(F.inline("columns"))
-    counted = df.select(F.inline(F.array(*values))).where("value IS NOT NULL").groupBy("position", "value").agg(rows.alias("n"))
-    frequent = counted.groupBy("position").agg(F.count(F.lit(1)).alias("distinct_count"), F.max(F.struct("n", "value")).alias("top"))
-    return summary.join(frequent, "position", "left").select(
-        "position", "column_name", "null_count", "blank_count", F.coalesce("distinct_count", F.lit(0)).alias("distinct_count"),
-        F.col("top.value").alias("top_value"), F.coalesce("top.n", F.lit(0)).alias("top_count"), "least_value", "greatest_value",
-    )
+    return reduce(DataFrame.unionByName, [_profile_column(df, i, f) for i, f in enumerate(df.schema.fields, 1)])

@@ -3,11 +3,13 @@ repeated loads, each against plain Python over the same rows."""
 
 import datetime
 import math
+import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from tablemart.operators.profile import profile_table
 from tablemart.plans import jobs
 
 UTC = datetime.timezone.utc
@@ -119,6 +121,14 @@ def test_profile(spark, data_dir, sales):
             assert (r.least_value, r.greatest_value) == (min(counts, key=str.encode), max(counts, key=str.encode))
 
 
+def test_profile_reads_one_column_at_a_time(spark, tmp_path):
+    spark.range(9).selectExpr("id AS a", "id % 2 AS b", "if(id = 3, NULL, '') AS c").write.parquet(str(tmp_path / "t"))
+    got = profile_table(spark.read.parquet(str(tmp_path / "t")))
+    assert [tuple(r)[1:7] for r in got.orderBy("position").collect()] == [("a", 0, None, 9, "8", 1), ("b", 0, None, 2, "0", 5), ("c", 1, 8, 1, "", 8)]
+    read = re.findall(r"ReadSchema: struct<([^>]*)>", got._jdf.queryExecution().toString())
+    assert read and all("," not in columns for columns in read)
+
+
 def test_repeated_loads(spark, data_dir):
     loads = sorted(jobs.dated_loads(spark, data_dir).collect(), key=lambda r: (r.requested_at, r.request_id))
     stored = defaultdict(list)
