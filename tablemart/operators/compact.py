@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemart.sources.files import write_files
@@ -12,28 +14,25 @@ from tablemart.sources.files import write_files
 FILE_BYTES = 64 << 20
 
 
-def _folder() -> Column:
-    return F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
-
-
 def compact_lines(spark: SparkSession, source: str, target: str, keys: Sequence[str], file_bytes: int = FILE_BYTES) -> str:
     """Copy a dataset of text lines (such as JSON) under ``key=value`` folders
     into ``target``, with at most one file per started ``file_bytes`` in each
     folder, and return ``target``.
 
-    Lines are copied as they are.  The source is only read, so its rows stay
-    readable whatever happens; switch readers, or a table's location, to the
-    target afterwards.
+    Lines are copied as they are, into files of plain text; those of the source
+    may be compressed.  The source is only read, so its rows stay readable
+    whatever happens; switch readers, or a table's location, to the target
+    afterwards.
     """
-    files = spark.read.format("binaryFile").option("basePath", source).load(source)
-    sizes = files.select(_folder(), F.col("_metadata.file_size").alias("size"))
-    pieces = sizes.groupBy("folder").agg(F.ceil(F.sum("size") / file_bytes).alias("pieces"))
     schema = "value STRING, " + ", ".join(f"`{k}` STRING" for k in keys)
     lines = spark.read.schema(schema).option("basePath", source).text(source)
-    lines = lines.select("value", *keys, _folder(), F.xxhash64("_metadata.file_path", "value").alias("hash"))
-    piece = F.pmod("hash", F.greatest("pieces", F.lit(1)))
-    merged = lines.join(pieces, "folder").repartition("folder", piece).select("value", *keys)
-    return write_files(merged, target, fmt="text", partition_by=keys)
+    sizes = lines.groupBy(*keys).agg(F.sum(F.octet_length("value") + 1).alias("size"))
+    # One row for each folder, so every task can have the list and lines move only once.
+    pieces = F.broadcast(sizes.select(*[F.col(k).alias(f"_{k}") for k in keys], F.ceil(F.col("size") / file_bytes).alias("_pieces")))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    spread = F.pmod(F.xxhash64("_metadata.file_path", "value"), "_pieces")
+    placed = lines.join(pieces, same).select("value", *keys, F.when(F.col("_pieces") > 1, spread).alias("_piece"))
+    return write_files(placed.repartition(*keys, "_piece").drop("_piece"), target, fmt="text", partition_by=keys)
 
 
 def folder_files(dataset: DataFrame, keys: Sequence[str], *totals) -> DataFrame:

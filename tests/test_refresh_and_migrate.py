@@ -138,6 +138,19 @@ def test_unified_spellings_leave_rows_where_they_are(spark):
     assert len(got) == 40 and all(r.category == "Toys" and r.part == r.now for r in got)
 
 
+def test_compaction_of_compressed_lines_goes_by_their_text(spark, tmp_path):
+    rows = spark.range(400).selectExpr("concat('line ', id, repeat(' and more', 9)) AS value", "'a' AS k")
+    rows.coalesce(1).write.partitionBy("k").text(str(tmp_path / "source"), compression="gzip")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # which puts small files together again
+    try:
+        target = compact_lines(spark, str(tmp_path / "source"), str(tmp_path / "target"), ["k"], 10000)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    merged = spark.read.schema("value STRING, k STRING").text(target)
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, rows.collect()))
+    assert 1 < folder_files(merged, ["k"]).first().file_count <= 5  # about 43,000 bytes of text
+
+
 def test_compaction_keeps_lines_and_limits_files(spark, tmp_path):
     rows = spark.range(400).selectExpr("concat('line ', id) AS value", "if(id % 4 = 0, 'x/y=1', '007') AS k")
     source, target = str(tmp_path / "source"), str(tmp_path / "target")
