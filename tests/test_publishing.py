@@ -59,6 +59,18 @@ def test_repeated_runs_store_their_detail_compressed(spark, tmp_path):
     assert spark.table("compressed.sales_transformed").count() == 5000
 
 
+def test_a_failed_run_leaves_little_behind(spark, tmp_path):
+    sales = _sales(spark, 5000)
+
+    def fail(name):
+        if name == "detail":
+            raise OSError("made-up failure of the test")
+
+    with pytest.raises(OSError):
+        etl.publish_sales_run(spark, sales, str(tmp_path), "left_behind", written=fail)
+    assert 0 < _detail_bytes(tmp_path) < _text_bytes(sales) / 3
+
+
 def test_tables_keep_their_names_if_one_cannot_be_replaced(spark):
     for name, value in (("a", 1), ("b", 2), ("new_a", 3)):
         catalog.save_as_table(spark, spark.range(value), "replacing", name, view=False)
