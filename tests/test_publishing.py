@@ -10,6 +10,14 @@ from tablemart.operators.ranking import number_rows
 from tablemart.plans import etl
 
 
+@pytest.fixture(autouse=True)
+def no_earlier_views(spark):
+    """Temporary views belong to the session, so the listing of every database has them."""
+    for t in spark.catalog.listTables():
+        if t.isTemporary:
+            spark.catalog.dropTempView(t.name)
+
+
 def _content(spark, db):
     return {t: sorted(map(repr, spark.table(f"{db}.{t}").collect())) for t, *_ in etl.PUBLISHED_TABLES}
 
